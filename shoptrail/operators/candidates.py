@@ -34,7 +34,7 @@ def transition_candidates(events: DataFrame, history: DataFrame, k: int = 50) ->
     """The items that most often directly follow each history's last item."""
     successors = top_k(transitions(events), ["aid_x"], best_first(item="aid_y"), k)
     last_items = materialize(top_k(history, ["session"], latest_first(), 1).selectExpr("session", "aid AS aid_x"))
-    hot = find_hot_keys(last_items, ["aid_x"], fan_out=F.lit(k))
+    hot = find_hot_keys(last_items, ["aid_x"], fan_out=k)
     joined = spread_join(last_items, successors, ["aid_x"], spread_by="session", hot=hot)
     return joined.selectExpr("session", "aid_y AS aid", "score", "rank")
 

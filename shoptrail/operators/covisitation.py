@@ -1,37 +1,38 @@
 """Type-weighted item co-visitation: the matrix, its increments, and retrieval from it.
 
 Any two events of a session, on items x and y, add the product of their type weights to ``M[x, y]`` and
-``M[y, x]``. Events are never paired, though. With ``weight`` the sum of a session's event weights on an
-item and ``squares`` the sum of their squares, that session adds::
+``M[y, x]``. No pairs are formed, though. With ``weight`` the sum of a session's event weights on an item and
+``squares`` the sum of their squares, the session adds to row x::
 
-    weight(x) * weight(y)        to M[x, y]
-    weight(x) ** 2 - squares(x)  to M[x, x]
+    weight(x) * (its vector of item weights),  less squares(x) on the diagonal
 
-So the work is one product per cell that a session touches, and only half of that by symmetry.
+So each of a session's items carries that one vector to its row, where the vectors are summed (the
+"stripes" of Lin and Dyer, 2010). Events of a type without a weight are left out.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_objective, type_weight
-from shoptrail.operators.ordering import best_first, top_k
-from shoptrail.operators.skew import max_group_rows
-from shoptrail.operators.sparse import top_products
-from shoptrail.runtime import materialize, task_count
+from shoptrail.operators import sparse
+from shoptrail.operators.ordering import top_k
+from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join
+from shoptrail.operators.top_products import top_products
+from shoptrail.runtime import concurrently, materialize, task_count
 
 log = logging.getLogger(__name__)
 
-# Each factored session adds a matrix row to most queries. Further wide sessions are expanded in tiles.
+# Each factored session adds a matrix row to most queries. Further wide sessions are expanded in pieces.
 MAX_FACTORED_SESSIONS = 16
 
-# Products stream into a sum, so a task can take more of them than it can take rows of a sorted group.
-_PRODUCTS_PER_GROUP_ROW = 10
+# A session's work is quadratic in its items, so it counts as wide at a hundredth of the usual limit.
+_WIDE_SESSION_FACTOR = 100
 
 
 def session_item_weights(events: DataFrame) -> DataFrame:
@@ -56,80 +57,76 @@ def history_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("session", "aid").agg(F.count("*").alias("n_events"))
 
 
-def _tile_width(items: DataFrame) -> int:
-    return math.isqrt(_PRODUCTS_PER_GROUP_ROW * max_group_rows(items.sparkSession))
+def _find_skew(items: DataFrame) -> list[HotKeys]:
+    """The sessions with very many items, and the items in very many sessions."""
+    factors = {"session": _WIDE_SESSION_FACTOR, "aid": 1}
+    return concurrently(items.sparkSession, lambda key: find_hot_keys(items, [key], factors[key]), factors)
 
 
-def _wide_sessions(items: DataFrame) -> DataFrame:
-    """``session, width`` of the sessions that touch too many cells for one task."""
-    widths = items.groupBy("session").agg(F.count("*").alias("width"))
-    return widths.where(F.col("width") > _tile_width(items))
+def _with_session_lists(items: DataFrame, wide: HotKeys, **sources: Column) -> DataFrame:
+    """Give each item parallel lists of some columns over its whole session; nulls are skipped.
 
-
-def _meet_in_session(items: DataFrame, leading: Column, tiled: bool) -> DataFrame:
-    """Join each ``leading`` item, as ``x``, with the items of its session, as ``y``.
-
-    With ``tiled``, the square of a wide session is cut into tiles that go to different tasks.
+    The items of a ``wide`` session get those lists in several pieces, and are spread over the tasks.
     """
-    keys, x, y = ["session"], items, items
-    if tiled:
-        keys += ["x_tile", "y_tile"]
-        items = items.join(_wide_sessions(items), "session", "left")
-        n_tiles = F.coalesce(F.ceil(F.col("width") / _tile_width(items)), F.lit(1))
-        own, each = F.pmod(F.xxhash64("aid"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-        x = items.withColumn("x_tile", own).withColumn("y_tile", each)
-        y = items.withColumn("y_tile", own).withColumn("x_tile", each)
-    tasks = task_count(items.sparkSession)
-    x, y = x.where(leading).repartition(tasks, *keys), y.repartition(tasks, *keys)
-    return x.alias("x").join(y.alias("y").hint("merge"), keys)
-
-
-def _symmetric_cells(products: DataFrame, score: Column) -> DataFrame:
-    """Sum ``score`` over one triangle of the matrix, and mirror the sums after the shuffle."""
-    low, high = F.least("x.aid", "y.aid").alias("low"), F.greatest("x.aid", "y.aid").alias("high")
-    return (
-        products.where(score > 0)
-        .groupBy(low, high)
-        .agg(F.sum(score).alias("score"))
-        .selectExpr("stack(2, low, high, true, high, low, low != high) AS (aid_x, aid_y, is_new)", "score")
-        .where("is_new")
-        .drop("is_new")
-    )
+    lists = {name: F.collect_list(source) for name, source in sources.items()}
+    ordinary = items.where(~wide.is_hot()).repartition(task_count(items.sparkSession), "session")
+    ordinary = ordinary.withColumns({name: each.over(Window.partitionBy("session")) for name, each in lists.items()})
+    if not wide:
+        return ordinary
+    items = items.where(wide.is_hot())
+    pieces = items.groupBy("session", wide.piece("aid")).agg(*(each.alias(name) for name, each in lists.items()))
+    pieces = pieces.select("session", *lists)
+    return ordinary.unionByName(spread_join(items, pieces, ["session"], spread_by="aid", hot=wide))
 
 
-def _own_square() -> Column:
-    """What events would add to the diagonal if they were paired with themselves."""
-    return F.when(F.col("x.aid") == F.col("y.aid"), F.col("x.squares")).otherwise(0)
+def _strips(items: DataFrame, wide: HotKeys, popular: HotKeys) -> DataFrame:
+    terms = _with_session_lists(items, wide, aids=F.col("aid"), values=F.col("weight"))
+    terms = terms.selectExpr("aid AS row", "weight", "-squares AS diagonal", "aids", "values")
+    return sparse.sum_rows(terms, popular.on("row"))
 
 
-def _matrix(items: DataFrame, tiled: bool) -> DataFrame:
-    products = _meet_in_session(items, F.lit(True), tiled).where(F.col("x.aid") <= F.col("y.aid"))
-    return _symmetric_cells(products, F.col("x.weight") * F.col("y.weight") - _own_square())
+def _as_matrix(strips: DataFrame) -> DataFrame:
+    return sparse.to_cells(strips).toDF("aid_x", "aid_y", "score")
 
 
 def covisitation_matrix(events: DataFrame) -> DataFrame:
     """``aid_x, aid_y, score`` for every non-zero cell. No time window or session length limits it."""
     items = materialize(session_item_weights(events))
-    return _matrix(items, tiled=not _wide_sessions(items).isEmpty())
+    return _as_matrix(_strips(items, *_find_skew(items)))
 
 
 def matrix_increments(stored: DataFrame, added: DataFrame) -> DataFrame:
     """What new events add to the matrix, their pairs with their sessions' earlier events included.
 
-    Both arguments are :func:`session_item_weights`. Only cells that involve a new event are computed.
+    Both arguments are :func:`session_item_weights`. Row x gains ``added(x) * all + before(x) * added``, so
+    cells between two earlier events are not computed again.
     """
     earlier = stored.join(added.select("session").distinct(), "session", "left_semi")
-    earlier = earlier.withColumns({"before": F.col("weight"), "squares": F.lit(0)})
     items = materialize(
-        added.withColumn("before", F.lit(0))
-        .unionByName(earlier)
+        added.selectExpr("session", "aid", "0 AS before", "weight AS added", "squares")
+        .union(earlier.selectExpr("session", "aid", "weight", "0", "0"))
         .groupBy("session", "aid")
-        .agg(*(F.sum(name).alias(name) for name in ("weight", "before", "squares")))
+        .agg(*(F.sum(name).alias(name) for name in ("before", "added", "squares")))
+    )
+    wide, popular = _find_skew(items)
+    is_new = F.col("added") > 0
+    listed = _with_session_lists(
+        items,
+        wide,
+        all_aids=F.col("aid"),
+        all_values=F.col("before") + F.col("added"),
+        new_aids=F.when(is_new, F.col("aid")),
+        new_values=F.when(is_new, F.col("added")),
     )
-    products = _meet_in_session(items, F.col("squares") > 0, tiled=not _wide_sessions(items).isEmpty())
-    once = (F.col("y.squares") == 0) | (F.col("x.aid") <= F.col("y.aid"))
-    growth = F.col("x.weight") * F.col("y.weight") - F.col("x.before") * F.col("y.before") - _own_square()
-    return _symmetric_cells(products.where(once), growth)
+    both = "stack(2, added, -squares, all_aids, all_values, before, 0L, new_aids, new_values)"
+    terms = listed.selectExpr("aid AS row", f"{both} AS (weight, diagonal, aids, values)").where("weight > 0")
+    return _as_matrix(sparse.sum_rows(terms, popular.on("row")))
+
+
+def _stacked(**kinds: DataFrame) -> DataFrame:
+    """Union tables whose ``row`` keys could clash, by prefixing each key with its table's name."""
+    named = (rows.withColumn("row", F.concat(F.lit(f"{kind}:"), F.col("row").cast("string"))) for kind, rows in kinds.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 @dataclass(frozen=True)
@@ -140,29 +137,51 @@ class Covisitation:
     of its item weights, so the widest sessions are kept as those weights and never expanded.
 
     Attributes:
-        cells: ``aid_x, aid_y, score`` over all other sessions.
+        strips: The matrix over all other sessions; see :mod:`shoptrail.operators.sparse`.
         factors: :func:`session_item_weights` of the widest sessions; ``None`` if no session is wide.
-        is_stored: Whether ``cells`` can be read repeatedly without being computed again.
     """
 
-    cells: DataFrame
+    strips: DataFrame
     factors: DataFrame | None = None
-    is_stored: bool = False
 
     @classmethod
     def fit(cls, events: DataFrame) -> Covisitation:
         """Learn co-visitation from an event log."""
-        items = materialize(session_item_weights(events))
-        wide = _wide_sessions(items).orderBy(F.desc("width"), "session").take(MAX_FACTORED_SESSIONS + 1)
-        if not wide:
-            return cls(_matrix(items, tiled=False))
-        is_factored = F.col("session").isin([row.session for row in wide[:MAX_FACTORED_SESSIONS]])
-        cells = _matrix(items.where(~is_factored), tiled=len(wide) > MAX_FACTORED_SESSIONS)
-        return cls(cells, items.where(is_factored))
-
-    def materialized(self) -> Covisitation:
-        """The same model with its cells computed once, for retrieving from it several times."""
-        return self if self.is_stored else Covisitation(materialize(self.cells), self.factors, is_stored=True)
+        return cls.from_weights(materialize(session_item_weights(events)))
+
+    @classmethod
+    def from_weights(cls, items: DataFrame) -> Covisitation:
+        """Learn co-visitation from stored or materialized :func:`session_item_weights`."""
+        wide, popular = _find_skew(items)
+        widest, wide = wide.split_off(MAX_FACTORED_SESSIONS)
+        strips = _strips(items.where(~widest.is_hot()), wide, popular)
+        return cls(strips, items.where(widest.is_hot()) if widest else None)
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The rows that queries read, computed on first use.
+
+        A factored session is one more row. It would pair its events with themselves, so each of its items
+        also gets a row with one negative cell that takes this off again.
+        """
+        if self.factors is None:
+            return materialize(self.strips)
+        sessions = sparse.pack_long_rows(self.factors.selectExpr("session AS row", "aid", "weight AS score"))
+        squares = self.factors.groupBy("aid").agg(F.sum("squares").alias("squares"))
+        squares = squares.selectExpr(
+            "aid AS row", "0L AS strip", "array(aid) AS aids", "array(-squares) AS scores", "true AS is_last"
+        )
+        return materialize(_stacked(item=self.strips, session=sessions, squares=squares))
+
+    def _queries(self, counts: DataFrame) -> DataFrame:
+        """A history reads its items' rows, and each factored session in proportion to their overlap."""
+        items = counts.selectExpr("session AS query", "aid AS row", "n_events AS weight")
+        if self.factors is None:
+            return items
+        factors = self.factors.selectExpr("session", "aid AS row", "weight AS factor")
+        sessions = items.join(factors, "row").groupBy("query", F.col("session").alias("row"))
+        overlaps = sessions.agg(F.sum(F.col("weight") * F.col("factor")).alias("weight"))
+        return _stacked(item=items, session=overlaps, squares=items)
 
     def recommend(self, history: DataFrame, k: int = 50, error: float = 0.0) -> DataFrame:
         """``session, aid, score, rank``: the ``k`` items most co-visited with each session's events.
@@ -174,46 +193,20 @@ class Covisitation:
 
     def recommend_from_counts(self, counts: DataFrame, k: int = 50, error: float = 0.0) -> DataFrame:
         """:meth:`recommend` for histories that are already reduced to :func:`history_counts`."""
-        queries = materialize(counts.selectExpr("session AS query", "aid AS row", "n_events AS weight"))
-        cells = self.materialized().cells.selectExpr("aid_x AS row", "aid_y AS aid", "score")
-        if self.factors is None:
-            best = top_products(queries, cells, ["row"], k, error=error)
-        else:
-            best = self._top_with_factors(queries, cells, k, error)
-        return best.withColumnRenamed("query", "session")
-
-    def _top_with_factors(self, queries: DataFrame, cells: DataFrame, k: int, error: float) -> DataFrame:
-        """Treat each factored session as one more matrix row, weighted by its overlap with the query."""
-        factors = self.factors.selectExpr("session", "aid AS row", "weight AS factor", "squares")
-        shared = queries.join(factors, "row")
-        overlaps = shared.groupBy("query", F.col("session").alias("row")).agg(
-            F.sum(F.col("weight") * F.col("factor")).alias("weight")
-        )
-        own_squares = shared.groupBy("query", F.col("row").alias("aid")).agg(
-            F.sum(F.col("weight") * F.col("squares")).alias("amount")
-        )
-        session_rows = self.factors.selectExpr("session AS row", "aid", "weight AS score")
-
-        def stacked(by_item: DataFrame, by_session: DataFrame) -> DataFrame:
-            by_session = by_session.withColumn("is_session", F.lit(True))
-            return by_item.withColumn("is_session", F.lit(False)).unionByName(by_session)
-
-        return top_products(
-            materialize(stacked(queries, overlaps)),
-            stacked(cells, session_rows),
-            ["row", "is_session"],
-            k,
-            deductions=materialize(own_squares),
-            error=error,
-        )
+        return top_products(self._queries(counts), self._rows, k, error).withColumnRenamed("query", "session")
 
     def neighbors(self, k: int = 20) -> DataFrame:
         """``aid_x, aid_y, score, rank``: each item's ``k`` strongest other items."""
-        cells = self.cells
+        if self.factors is None and k < sparse.strip_length(self.strips.sparkSession):
+            # The answer is the beginning of each row's first strip.
+            leading = F.arrays_zip(*(F.slice(name, 1, k + 1).alias(name) for name in ("aids", "scores")))
+            others = F.slice(F.filter(leading, lambda cell: cell["aids"] != F.col("row")), 1, k)
+            cells = self.strips.where("strip = 0").select("row", F.posexplode(others).alias("index", "cell"))
+            return cells.selectExpr("row AS aid_x", "cell.aids AS aid_y", "cell.scores AS score", "index + 1L AS rank")
+        model = Covisitation(materialize(self.strips), self.factors)
+        items = model.strips.select("row")
         if self.factors is not None:
-            model = self.materialized()
-            items = model.cells.select("aid_x").union(self.factors.select("aid")).distinct()
-            singles = items.selectExpr("aid_x AS session", "aid_x AS aid", "1L AS n_events")
-            rows = model.recommend_from_counts(singles, k + 1)
-            cells = rows.selectExpr("session AS aid_x", "aid AS aid_y", "score")
-        return top_k(cells.where(F.col("aid_x") != F.col("aid_y")), ["aid_x"], best_first(item="aid_y"), k)
+            items = items.union(self.factors.select("aid"))
+        singles = items.distinct().selectExpr("row AS session", "row AS aid", "1L AS n_events")
+        others = model.recommend_from_counts(singles, k + 1).where("session != aid")
+        return top_k(others, ["session"], ["rank"], k).toDF("aid_x", "aid_y", "score", "rank")

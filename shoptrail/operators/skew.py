@@ -25,7 +25,8 @@ MAX_HOT_KEYS = 4096
 # A hot key is cut into pieces of a tenth of the limit, so that they spread evenly over the tasks.
 PIECES_PER_LIMIT = 10
 
-_SAMPLED_ROWS_AT_LIMIT = 400
+_PIECES_PER_TASK = 4
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -48,6 +49,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
 
+    def on(self, *columns: str) -> HotKeys:
+        """The same keys, in a table that calls their columns differently."""
+        return HotKeys(columns, self.pieces_by_hash)
+
+    def split_off(self, n_keys: int) -> tuple[HotKeys, HotKeys]:
+        """The ``n_keys`` largest keys, and the others."""
+        entries = list(self.pieces_by_hash.items())
+        return HotKeys(self.columns, dict(entries[:n_keys])), HotKeys(self.columns, dict(entries[n_keys:]))
+
     def is_hot(self) -> Column:
         """True for the rows of a hot key."""
         return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash))
@@ -68,27 +78,24 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._n_pieces() - 1))
 
 
-def find_hot_keys(frame: DataFrame, columns: Sequence[str], fan_out: Column | None = None) -> HotKeys:
-    """Find the keys with more than :func:`max_group_rows` rows.
+def find_hot_keys(frame: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
+    """Find the keys with more than :func:`max_group_rows` rows, where each row counts ``fan_out`` times.
 
-    Plain row counts are estimated from a sample, so the check reads the key columns and shuffles next to
-    nothing. With ``fan_out``, each row stands for that many rows of later work and all rows are counted.
+    The counts are estimated from a sample, so the check reads the key columns and shuffles next to nothing.
     """
     spark = frame.sparkSession
-    limit = max_group_rows(spark)
-    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit) if fan_out is None else 1.0
-    work = F.lit(1) if fan_out is None else fan_out
+    limit = max_group_rows(spark) / fan_out
+    share = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     largest = (
-        frame.select(F.xxhash64(*columns).alias("key"), work.alias("work"))
-        .sample(share, seed=0)
-        .groupBy("key")
-        .agg((F.count("*") / share).alias("rows"), (F.sum("work") / share).alias("work"))
-        .where(F.col("work") > limit)
-        .orderBy(F.desc("work"))
+        frame.sample(share, seed=0)
+        .groupBy(F.xxhash64(*columns).alias("key"))
+        .agg((F.count("*") / share).alias("rows"))
+        .where(F.col("rows") > limit)
+        .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
-    size, most = piece_rows(spark), 4 * task_count(spark)
-    return HotKeys(columns, {row.key: math.ceil(min(row.work / size, row.rows, most)) for row in largest})
+    size, most = max(1.0, limit / PIECES_PER_LIMIT), _PIECES_PER_TASK * task_count(spark)
+    return HotKeys(columns, {row.key: min(math.ceil(row.rows / size), most) for row in largest})
 
 
 def spread_join(

@@ -1,165 +1,106 @@
-"""The best ``k`` columns of each row of a sparse matrix product, without computing the product.
+"""Sparse integer matrices whose rows are sums of weighted vectors.
 
-A query is a weighted set of matrix rows, and an item scores the weighted sum of its cells in them.
-The row of a best seller spans the whole catalogue and many queries contain one, so summing everything
-would cost queries x catalogue. Thresholds avoid that (after Cao and Wang, PODC 2004):
+Spark handles a table row in about the time that it copies a hundred array elements, so a matrix is kept as
+*strips* and not as one table row per cell. Each matrix row is sorted by descending score, ties to the
+smaller id, and cut into strips of bounded length::
 
-1. The k-th cell of any one row gives a *floor* that the query's k-th score must reach.
-2. Each row is read only down to a *cut*. The cuts are chosen so that the unread cells of an item cannot
-   add up to the floor, which rules out every item that has not been seen.
-3. The few seen items that could still be among the best have their unread cells looked up.
-
-Cells are grouped into *bands* by the bit length of their score, so reading down to a cut is an equi-join.
+    row       the key of the matrix row
+    strip     the number of the strip within that row, from 0
+    aids      the columns of its cells
+    scores    their values
+    is_last   whether the row ends with this strip
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ordering import best_first, top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join, with_group_totals
-from shoptrail.runtime import materialize, task_count
+from shoptrail.functions.events import floor_div
+from shoptrail.functions.id_lists import collect_ranked
+from shoptrail.functions.kernels import Batches, map_records, runs_of, sum_by_id, unnest
+from shoptrail.operators.ordering import best_first, with_ordinal
+from shoptrail.operators.skew import HotKeys, piece_rows
+from shoptrail.runtime import task_count
 
-# Any share of the floor below 1 may stay unread; the margin absorbs floating-point error.
-_UNREAD_SHARE = 0.99
+_STRIPS_PER_PIECE = 10
 
 
-def _bit_length(value: Column) -> Column:
-    return F.length(F.bin(value))
+def strip_length(spark: SparkSession) -> int:
+    """The most cells in a strip; 1,000 by default."""
+    return math.ceil(piece_rows(spark) / _STRIPS_PER_PIECE)
 
 
-def _power_of_two(exponent: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
+def to_cells(strips: DataFrame, *keep: str) -> DataFrame:
+    """``row, aid, score``, one table row per cell, with the columns to ``keep``."""
+    return strips.select("row", *keep, F.inline(F.arrays_zip("aids", "scores")).alias("aid", "score"))
 
 
-def _row_summaries(cells: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each row's ``n_cells`` and its at most 63 ``bands``, highest first, with the depth they reach."""
-    downwards = Window.partitionBy(*on).orderBy(F.desc("band"))
+def pack_long_rows(cells: DataFrame) -> DataFrame:
+    """Strips from the ``row, aid, score`` of a bounded number of rows, each sorted across many tasks."""
+    length = strip_length(cells.sparkSession)
     return (
-        cells.groupBy(*on, _bit_length(F.col("score")).alias("band"))
-        .agg(F.count("*").alias("band_cells"))
-        .withColumn("depth", F.sum("band_cells").over(downwards))
-        .groupBy(*on)
+        with_ordinal(cells, ["row"], best_first())
+        .groupBy("row", floor_div(F.col("position") - 1, length).alias("strip"))
         .agg(
-            F.sum("band_cells").alias("n_cells"),
-            F.sort_array(F.collect_list(F.struct("depth", "band", "band_cells"))).alias("bands"),
+            collect_ranked("aid", "position").alias("aids"),
+            collect_ranked("score", "position").alias("scores"),
+            (F.max("position") == F.max("length")).alias("is_last"),
         )
     )
 
 
-def _choose_cuts(rows: DataFrame, on: Sequence[str], long_queries: HotKeys) -> DataFrame:
-    """Choose the ``bands`` above the ``cut`` that each query reads of each of its rows.
-
-    ``row_slack`` is the most that an unread cell of the row can add to a score, and ``slack`` is its sum
-    over the query. The floor is shared out in proportion to row length, because long rows save the most.
-    """
-    deep_enough = F.filter("bands", lambda band: band["depth"] >= F.col("floor_depth"))
-    row_floor = F.coalesce(F.col("weight") * _power_of_two(F.get(deep_enough, 0)["band"] - 1), F.lit(0))
-    rows = with_group_totals(
-        rows, long_queries, floor=F.max(row_floor), query_cells=F.sum("n_cells"), longest=F.max("n_cells")
-    )
-    share = _UNREAD_SHARE * F.col("n_cells") / F.col("query_cells")
-    cut = _bit_length(F.floor(F.col("floor") * share / F.col("weight")) + 1) - 1
-    cuts = rows.withColumn("cut", cut).select(
-        "query",
-        *on,
-        "weight",
-        "cut",
-        (F.col("n_cells") == F.col("longest")).alias("is_longest"),
-        (F.col("weight") * (_power_of_two(F.col("cut")) - 1)).alias("row_slack"),
-        F.filter("bands", lambda band: band["band"] > F.col("cut")).alias("bands"),
-    )
-    return with_group_totals(cuts, long_queries, slack=F.sum("row_slack"))
+def _weighted_vectors(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The ids and amounts that each batch of terms holds for each row."""
+    for batch in batches:
+        (aids, offsets), (values, _) = unnest(batch["aids"]), unnest(batch["values"])
+        rows, weights, diagonal = (
+            np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in ("row", "weight", "diagonal")
+        )
+        amounts = values * weights + diagonal * (aids == rows)
+        for row, begin, end in runs_of(batch["row"]):
+            if offsets[begin] < offsets[end]:
+                yield row, aids[offsets[begin] : offsets[end]], amounts[offsets[begin] : offsets[end]]
 
 
-def _read_above_cuts(cuts: DataFrame, cells: DataFrame, on: Sequence[str]) -> DataFrame:
-    """One ``term`` of a score per query and cell that it reads."""
-    keys = [*on, "band"]
-    reads = cuts.select("query", *on, "weight", "slack", "row_slack", F.inline("bands"))
-    hot = find_hot_keys(reads, keys, fan_out=F.col("band_cells"))
-    banded = cells.withColumn("band", _bit_length(F.col("score")))
-    return spread_join(reads, banded, keys, spread_by="query", hot=hot).select(
-        "query", "aid", (F.col("weight") * F.col("score")).alias("term"), "slack", "row_slack"
-    )
+def _sum_sorted_terms(batches: Batches, length: int) -> Iterator[tuple]:
+    for row, parts in groupby(_weighted_vectors(batches), itemgetter(0)):
+        aids = scores = np.empty(0, np.int64)
+        for _, more_aids, amounts in parts:
+            aids, scores = sum_by_id(np.concatenate([aids, more_aids]), np.concatenate([scores, amounts]))
+        order = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores)]
+        for begin in range(0, len(order), length):
+            cells = order[begin : begin + length]
+            yield row, begin // length, aids[cells], scores[cells], begin + length >= len(order)
 
 
-def _keep_contenders(bounds: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Keep the ``k`` best known scores and the items whose ``ceiling`` could still overtake them."""
-    window = Window.partitionBy(*keys).orderBy(*best_first("known")).rowsBetween(Window.unboundedPreceding, 0)
-    could_overtake = (F.col("ceiling") > F.col("known")) & (F.col("ceiling") >= F.col("kth"))
-    return (
-        bounds.withColumns({"rank": F.row_number().over(window), "kth": F.nth_value("known", k).over(window)})
-        .where((F.col("rank") <= k) | could_overtake)
-        .drop("rank", "kth")
-    )
+def sum_rows(terms: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add up terms into the strips of a matrix with no negative cell.
 
-
-def _contenders(terms: DataFrame, long_queries: HotKeys, k: int, error: float) -> DataFrame:
-    """Bound the score of each seen item and keep the contenders. Long queries are summed in pieces."""
-    keys = ["query"]
-    if long_queries:
-        keys.append("piece")
-        terms = terms.withColumn("piece", long_queries.piece("aid"))
-    ceiling = F.sum("term") + F.max("slack") - F.sum("row_slack")
-    bounds = (
-        terms.repartition(task_count(terms.sparkSession), *keys)
-        .groupBy(*keys, "aid")
-        .agg(F.sum("term").alias("known"), (ceiling - F.floor(ceiling * error)).alias("ceiling"))
+    A term adds ``weight`` times ``values`` to the columns ``aids`` of its ``row``, and ``diagonal`` to that
+    row's own column. Terms are shuffled as whole arrays, and a task sums one row at a time. The ``hot``
+    rows would overload a task, so their cells are pre-aggregated and summed one by one instead.
+    """
+    spark = terms.sparkSession
+    length, ordinary = strip_length(spark), terms.where(~hot.is_hot())
+    strips = map_records(
+        ordinary.repartition(task_count(spark), "row").sortWithinPartitions("row"),
+        lambda batches: _sum_sorted_terms(batches, length),
+        "row bigint, strip bigint, aids array<bigint>, scores array<bigint>, is_last boolean",
     )
-    contenders = _keep_contenders(bounds, keys, k).drop("piece")
-    return _keep_contenders(contenders, ["query"], k) if long_queries else contenders
-
-
-def _complete_scores(
-    contenders: DataFrame, cuts: DataFrame, cells: DataFrame, on: Sequence[str], long_queries: HotKeys
-) -> DataFrame:
-    """Add the cells below the cuts. The longest row always stays in the join, so no contender is lost."""
-    is_open = (F.col("ceiling") > F.col("known")) & (F.col("cut") > 0)
-    unread = F.when(F.col("score") < _power_of_two(F.col("cut")), F.col("weight") * F.col("score"))
-    return (
-        spread_join(cuts, contenders, ["query"], spread_by=on[0], hot=long_queries)
-        .where(is_open | F.col("is_longest"))
-        .join(cells, [*on, "aid"], "left")
-        .groupBy("query", "aid")
-        .agg((F.max("known") + F.sum(unread.otherwise(0))).alias("score"))
+    if not hot:
+        return strips
+    amount = F.col("weight") * F.col("value") + F.when(F.col("aid") == F.col("row"), F.col("diagonal")).otherwise(0)
+    cells = (
+        terms.where(hot.is_hot())
+        .select("row", "weight", "diagonal", F.inline(F.arrays_zip("aids", "values")).alias("aid", "value"))
+        .groupBy("row", "aid")
+        .agg(F.sum(amount).alias("score"))
     )
-
-
-def top_products(
-    queries: DataFrame,
-    cells: DataFrame,
-    on: Sequence[str],
-    k: int,
-    *,
-    deductions: DataFrame | None = None,
-    error: float = 0.0,
-) -> DataFrame:
-    """Each query's ``k`` best items with a positive score: ``query, aid, score, rank``.
-
-    Args:
-        queries: ``query``, the row key and a positive integer ``weight``, one row per query and row key.
-        cells: The row key, ``aid`` and a positive integer ``score``. It is read three times.
-        on: The columns of the row key.
-        k: Items to return per query.
-        deductions: ``query, aid, amount``; amounts to take off single scores.
-        error: With 0 the result is exact. Otherwise scores are completed only to within this share, and
-            the returned items hold at least ``1 - error`` of the best possible total in every query.
-    """
-    long_queries = find_hot_keys(queries, ["query"], fan_out=F.lit(k))
-    queries = queries.withColumn("floor_depth", F.lit(k))
-    if deductions is not None:
-        # Each deduction can knock one item off the top of a row, so the floor is taken further down.
-        queries = queries.join(deductions.groupBy("query").count(), "query", "left")
-        queries = queries.withColumn("floor_depth", k + F.coalesce("count", F.lit(0)))
-    cuts = materialize(_choose_cuts(queries.join(_row_summaries(cells, on), list(on)), on, long_queries))
-
-    terms = _read_above_cuts(cuts, cells, on)
-    if deductions is not None:
-        deducted = deductions.join(cuts.select("query", "slack").distinct(), "query")
-        deducted = deducted.withColumns({"term": -F.col("amount"), "row_slack": F.lit(0)})
-        terms = terms.unionByName(deducted.select(terms.columns))
-    scores = _complete_scores(_contenders(terms, long_queries, k, error), cuts, cells, on, long_queries)
-    return top_k(scores.where(F.col("score") > 0), ["query"], best_first(), k)
+    return strips.unionByName(pack_long_rows(cells.where(F.col("score") > 0)))

@@ -69,7 +69,7 @@ class LiveRecommendations(StreamingJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, model: Covisitation, k: int = 20) -> None:
         super().__init__(spark, output_dir)
-        self._model, self._k = model.materialized(), k
+        self._model, self._k = model, k
         self._histories = SumTable(spark, f"{output_dir}/histories", self._HISTORIES, ["session", "aid"])
         self._lists = UpsertTable(spark, f"{output_dir}/recommendations", schemas.RECOMMENDATIONS, ["session"])
 
