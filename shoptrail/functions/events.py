@@ -60,10 +60,8 @@ def decay(age_ms: Column, half_life_s: float | None) -> Column:
 
 
 def session_draw(seed: int) -> Column:
-    """A uniform 60-bit number per session and seed.
+    """A uniform 64-bit number per session and seed, the same under any row order and after any task retry.
 
-    It is a hash, so it is the same under any row order and after any task retry. MD5 is used because
-    every SQL engine has it, which lets other tools reproduce a split.
+    For one seed the hash is a permutation of the 64-bit values, so no two sessions draw the same number.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("session").cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    return F.xxhash64(F.lit(seed), F.col("session").cast("long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import OBJECTIVES
 from shoptrail.operators import features, popularity
 from shoptrail.operators.ordering import best_first, in_session_order, latest_first, top_k
-from shoptrail.operators.skew import find_hot_keys, spread_join
+from shoptrail.operators.skew import find_hot_keys, lookup_join, spread_join
 from shoptrail.operators.splits import distinct_sessions
 from shoptrail.runtime import materialize
 
@@ -72,7 +72,7 @@ def with_features(candidates: DataFrame, history: DataFrame, events: DataFrame)
     session_columns = [*fold, "session_length", "unique_aid", "duration"]
     item_counts = popularity.item_counts(events).withColumnRenamed("n_events", "item_count")
     return (
-        candidates.join(item_counts, "aid", "left")
+        lookup_join(materialize(candidates), item_counts, ["aid"], "left")
         .join(sessions, "session")
         .join(features.session_item_features(history), ["session", "aid"], "left")
         .fillna(0, [*ITEM_HISTORY_COUNTS, "item_count"])

@@ -23,6 +23,7 @@ from shoptrail.functions.events import is_objective, type_weight
 from shoptrail.operators import sparse
 from shoptrail.operators.ordering import top_k
 from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join
+from shoptrail.operators.splits import filter_by_sessions
 from shoptrail.operators.top_products import top_products
 from shoptrail.runtime import concurrently, materialize, task_count
 
@@ -101,7 +102,7 @@ def matrix_increments(stored: DataFrame, added: DataFrame) -> DataFrame:
     Both arguments are :func:`session_item_weights`. Row x gains ``added(x) * all + before(x) * added``, so
     cells between two earlier events are not computed again.
     """
-    earlier = stored.join(added.select("session").distinct(), "session", "left_semi")
+    earlier = filter_by_sessions(stored, added)
     items = materialize(
         added.selectExpr("session", "aid", "0 AS before", "weight AS added", "squares")
         .union(earlier.selectExpr("session", "aid", "weight", "0", "0"))
@@ -147,16 +148,20 @@ class Covisitation:
     @classmethod
     def fit(cls, events: DataFrame) -> Covisitation:
         """Learn co-visitation from an event log."""
-        return cls.from_weights(materialize(session_item_weights(events)))
-
-    @classmethod
-    def from_weights(cls, items: DataFrame) -> Covisitation:
-        """Learn co-visitation from stored or materialized :func:`session_item_weights`."""
+        items = materialize(session_item_weights(events))
         wide, popular = _find_skew(items)
         widest, wide = wide.split_off(MAX_FACTORED_SESSIONS)
         strips = _strips(items.where(~widest.is_hot()), wide, popular)
         return cls(strips, items.where(widest.is_hot()) if widest else None)
 
+    @classmethod
+    def from_matrix(cls, matrix: DataFrame) -> Covisitation:
+        """Prepare a stored matrix of ``aid_x, aid_y, score`` for retrieval."""
+        terms = matrix.selectExpr(
+            "aid_x AS row", "1L AS weight", "0L AS diagonal", "array(aid_y) AS aids", "array(score) AS values"
+        )
+        return cls(sparse.sum_rows(terms, find_hot_keys(terms, ["row"])))
+
     @cached_property
     def _rows(self) -> DataFrame:
         """The rows that queries read, computed on first use.

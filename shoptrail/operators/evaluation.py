@@ -2,7 +2,7 @@
 
 Per objective, Recall@k is the number of labels found in their session's list over the number that k
 places could have held. A labelled session without a list scores no hits. The ``overall`` figure is the
-plain mean over the objectives that have labels.
+mean over the objectives that have labels.
 """
 
 from __future__ import annotations
@@ -12,18 +12,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import each_objective, is_type, utc_day
+from shoptrail.functions.events import OBJECTIVES, each_objective, is_objective, is_type, utc_day
 from shoptrail.operators import popularity
 from shoptrail.operators.candidates import candidate_pool
 from shoptrail.operators.profiling import session_lengths
+from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import materialize
 
 OVERALL = "overall"
+EQUAL_WEIGHTS = dict.fromkeys(OBJECTIVES, 1.0)
 
 
-def ground_truth_labels(truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``session, objective, aid``: each session's next click and its distinct carted and ordered items."""
+def ground_truth_labels(truth: DataFrame, by: Sequence[str] = (), all_clicks: bool = False) -> DataFrame:
+    """``session, objective, aid``: each session's next click and its distinct carted and ordered items.
+
+    With ``all_clicks``, every clicked item is a label. With ``by``, labels are taken per value of those columns.
+    """
     keys = [*by, "session"]
+    if all_clicks:
+        return truth.where(is_objective()).select(*keys, F.col("type").alias("objective"), "aid").distinct()
     next_click = F.min(F.struct("ts", "seq", "aid"))["aid"].alias("aid")
     clicked = truth.where(is_type("clicks")).groupBy(*keys, "type").agg(next_click)
     bought = truth.where(F.col("type").isin("carts", "orders")).select(*keys, "type", "aid").distinct()
@@ -53,27 +60,43 @@ def _recall(possible: DataFrame, hits: DataFrame) -> DataFrame:
     return counts.select(*keys, "hits", "possible", F.try_divide("hits", "possible").alias("recall"))
 
 
-def _recall_report(runs: DataFrame, hits: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+def _recall_report(
+    runs: DataFrame, hits: DataFrame, labels: DataFrame, k: int, weights: Mapping[str, float] = EQUAL_WEIGHTS
+) -> DataFrame:
     """Four rows per run, even without hits or labels: the objectives and their ``overall`` summary."""
     grid = runs.withColumn("objective", each_objective())
     possible = grid.join(F.broadcast(_possible_hits(labels, k)), "objective", "left")
+    objective, recall = F.col("objective"), F.col("recall")
+    own_weight = F.coalesce(*(F.when(objective == name, float(weights[name])) for name in OBJECTIVES))
+    weight = F.when(recall.isNull(), 0).when(F.col("line") == OVERALL, own_weight).otherwise(1)
     return (
         _recall(possible, hits)
-        .withColumn("objective", F.explode(F.array("objective", F.lit(OVERALL))))
-        .groupBy(*runs.columns, "objective")
-        .agg(F.sum("hits").alias("hits"), F.sum("possible").alias("possible"), F.avg("recall").alias("recall"))
+        .withColumn("line", F.explode(F.array(objective, F.lit(OVERALL))))
+        .groupBy(*runs.columns, "line")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.sum("possible").alias("possible"),
+            F.try_divide(F.sum(weight * recall), F.sum(weight)).alias("recall"),
+        )
+        .withColumnRenamed("line", "objective")
     )
 
 
-def recall_at_k(lists: DataFrame, labels: DataFrame, k: int = 20, runs: DataFrame | None = None) -> DataFrame:
-    """``objective, hits, possible, recall`` of prediction lists.
+def recall_at_k(
+    lists: DataFrame,
+    labels: DataFrame,
+    k: int = 20,
+    runs: DataFrame | None = None,
+    weights: Mapping[str, float] = EQUAL_WEIGHTS,
+) -> DataFrame:
+    """``objective, hits, possible, recall`` of prediction lists; ``weights`` shape the overall mean.
 
     With ``runs``, a table of distinct values of some columns of ``lists``, each run is scored separately.
     """
     if runs is None:
         runs = lists.sparkSession.range(1, numPartitions=1).drop("id")
     first_k = lists.withColumn("aids", F.slice("aids", 1, k))
-    return _recall_report(runs, _list_hits(first_k, labels, runs.columns), labels, k)
+    return _recall_report(runs, _list_hits(first_k, labels, runs.columns), labels, k, weights)
 
 
 def recall_by_history_length(
@@ -82,7 +105,7 @@ def recall_by_history_length(
     """Recall per run, objective and ``length_band``: history length down to a power of two, or 0."""
     band = F.expr("shiftleft(1L, length(bin(n_events)) - 1)")
     bands = session_lengths(history).select("session", band.alias("length_band"))
-    banded = materialize(labels.join(bands, "session", "left").fillna(0, ["length_band"]))
+    banded = materialize(lookup_join(labels, bands, ["session"], "left").fillna(0, ["length_band"]))
     # There are at most 64 bands per objective.
     possible = F.broadcast(_possible_hits(banded, k, ["length_band"]))
     grid = runs.withColumn("objective", each_objective()).join(possible, "objective")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.dense import block_of, by_block
-from shoptrail.operators.skew import find_hot_keys, max_group_rows, spread_join, with_group_totals
-from shoptrail.runtime import materialize
+from shoptrail.operators.skew import find_hot_keys, max_group_rows, with_group_totals
+from shoptrail.runtime import materialize, task_count
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 2
 _NODE = ("is_hub", "aid")
 
 
@@ -41,26 +41,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float
     """``aid, score`` after a fixed number of simultaneous steps. The scores add up to 1.
 
     ``nodes`` has each ``aid`` once, and ``edges`` has ``aid_x, aid_y, score``. A node hands out its value in
-    proportion to its edges' scores, or evenly to all nodes if it has no edge. The steps between two
-    checkpoints form one plan and share one shuffle of the links.
+    proportion to its edges' scores, or evenly to all nodes if it has no edge. The links are partitioned once
+    and cached, those of hot nodes in pieces, so a step shuffles only the values.
     """
-    nodes = materialize(nodes)
+    spark, nodes = nodes.sparkSession, materialize(nodes)
     n_nodes = max(1, nodes.count())
     links, dead_share = _links_with_hub(nodes, materialize(edges), n_nodes)
     hot = find_hot_keys(links, _NODE)
+    keys = [*_NODE, "piece"]
+    links = links.withColumn("piece", hot.piece("target")).repartition(task_count(spark), *keys).persist()
     even_share = F.when(F.col("is_hub"), dead_share).otherwise(1 / n_nodes)
+    receiver = [F.col("to_hub").alias("is_hub"), F.col("target").alias("aid")]
+    new_score = (1 - damping) * even_share + damping * F.col("received")
 
-    hub = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(True), "id")
+    hub = spark.range(1, numPartitions=1).select(F.lit(True), "id")
     values = nodes.selectExpr("false AS is_hub", "aid").union(hub).withColumn("score", even_share)
-    for step in range(1, steps + 1):
-        values = (
-            spread_join(links, values.hint("shuffle_hash"), _NODE, spread_by="target", hot=hot)
-            .groupBy(F.col("to_hub").alias("is_hub"), F.col("target").alias("aid"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            .select(*_NODE, ((1 - damping) * even_share + damping * F.col("received")).alias("score"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            values = materialize(values)
+    try:
+        for step in range(1, steps + 1):
+            flows = links.join(values.withColumn("piece", hot.each_piece()).hint("shuffle_hash"), keys)
+            received = flows.groupBy(*receiver).agg(F.expr("sum(score * share) AS received"))
+            values = received.select(*_NODE, new_score.alias("score"))
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                values = materialize(values)
+    finally:
+        links.unpersist()
     return values.where(~F.col("is_hub")).drop("is_hub")
 
 

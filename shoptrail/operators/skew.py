@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import task_count
+from shoptrail.runtime import materialize, task_count
 
 MAX_GROUP_ROWS_SETTING = "spark.shoptrail.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -26,6 +26,7 @@ MAX_HOT_KEYS = 4096
 PIECES_PER_LIMIT = 10
 
 _PIECES_PER_TASK = 4
+_BROADCAST_ROWS_PER_GROUP_ROW = 10
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
@@ -120,6 +121,20 @@ def spread_join(
     return left.repartition(task_count(left.sparkSession), *keys).join(right, keys, how).drop("_piece")
 
 
+def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner, left or semi join with a narrow table that has one row per key, whatever the skew of ``left``.
+
+    ``right`` is counted, and broadcast if it is small. Otherwise the join shuffles, except for the hot keys
+    of ``left``, whose few partners are broadcast; ``left`` is then read more than once.
+    """
+    keys, right = list(on), materialize(right)
+    if right.count() <= _BROADCAST_ROWS_PER_GROUP_ROW * max_group_rows(right.sparkSession):
+        return left.join(F.broadcast(right), keys, how)
+    hot = find_hot_keys(left, keys)
+    ordinary = left.where(~hot.is_hot()).join(right, keys, how)
+    return ordinary.union(left.where(hot.is_hot()).join(F.broadcast(right.where(hot.is_hot())), keys, how))
+
+
 def with_group_totals(frame: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add aggregates over each key of ``hot.columns`` to all of that key's rows.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import DAY_MS, session_draw
 from shoptrail.operators.ordering import in_session_order, with_ordinal
+from shoptrail.operators.skew import lookup_join
 
 BASE_PERIOD, FUTURE_PERIOD = "base_train", "pseudo_future"
 TRAIN_FOLD, VALID_FOLD = "ranker_train", "local_valid"
@@ -34,6 +35,21 @@ def split_at(events: DataFrame, cutoff: int | None) -> tuple[DataFrame, DataFram
     return events.where(F.col("ts") < cutoff), events.where(F.col("ts") >= cutoff)
 
 
+def describe_split(events: DataFrame, cutoff: int | None) -> DataFrame:
+    """One row that says what :func:`split_at` would do: events and sessions on each side, and on both."""
+    sessions = events.groupBy("session").agg(
+        F.count_if(F.col("ts") < cutoff).alias("before"), F.count_if(F.col("ts") >= cutoff).alias("after")
+    )
+    return sessions.agg(
+        F.lit(cutoff).cast("long").alias("cutoff"),
+        F.coalesce(F.sum("before"), F.lit(0)).alias("base_events"),
+        F.coalesce(F.sum("after"), F.lit(0)).alias("future_events"),
+        F.count_if(F.col("before") > 0).alias("base_sessions"),
+        F.count_if(F.col("after") > 0).alias("future_sessions"),
+        F.count_if((F.col("before") > 0) & (F.col("after") > 0)).alias("straddling_sessions"),
+    )
+
+
 def distinct_sessions(events: DataFrame) -> DataFrame:
     """The session ids of a table, once each."""
     return events.select("session").distinct()
@@ -41,7 +57,7 @@ def distinct_sessions(events: DataFrame) -> DataFrame:
 
 def filter_by_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows whose session occurs in ``sessions``."""
-    return events.join(distinct_sessions(sessions), "session", "left_semi")
+    return lookup_join(events, distinct_sessions(sessions), ["session"], "left_semi")
 
 
 def assign_folds(events: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:
@@ -51,11 +67,9 @@ def assign_folds(events: DataFrame, train_share: float = 0.8, seed: int = 42) ->
     every row then finds its fold by comparing with it, so the events are not joined to anything.
     """
     draw = session_draw(seed)
-    order = with_ordinal(distinct_sessions(events).withColumn("draw", draw), [], ["draw", "session"])
+    order = with_ordinal(distinct_sessions(events).select(draw.alias("draw")), [], ["draw"])
     last = order.where(F.col("position") == F.floor(F.col("length") * Decimal(str(train_share)))).first()
-    is_training = F.lit(False)
-    if last is not None:
-        is_training = F.array(draw, "session") <= F.lit([last.draw, last.session]).cast("array<bigint>")
+    is_training = F.lit(False) if last is None else draw <= last.draw
     return events.withColumn("fold", F.when(is_training, TRAIN_FOLD).otherwise(VALID_FOLD))
 
 
@@ -67,7 +81,7 @@ def cut_sessions(events: DataFrame, seed: int = 189) -> DataFrame:
     length = F.col("length")
     side = (
         F.when(length < 2, DROPPED)
-        .when(F.col("position") <= 1 + session_draw(seed) % F.greatest(length - 1, F.lit(1)), HISTORY)
+        .when(F.col("position") <= 1 + F.pmod(session_draw(seed), F.greatest(length - 1, F.lit(1))), HISTORY)
         .otherwise(TRUTH)
     )
     return in_session_order(events).withColumn("side", side).drop("length")
@@ -98,6 +112,6 @@ def leakage_audit(history: DataFrame, truth: DataFrame, training_log: DataFrame)
     within = by_event.groupBy("session").agg(failed.alias("failed"))
 
     event = ["session", "aid", "ts"]
-    logged = training_log.join(truth.select(event).distinct(), event, "left_semi")
+    logged = lookup_join(training_log, truth.select(event).distinct(), event, "left_semi")
     leaked = distinct_sessions(logged).withColumn("problem", F.lit("truth_in_log"))
     return within.select("session", F.explode("failed").alias("problem")).unionByName(leaked)

@@ -7,28 +7,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import OBJECTIVES
-from shoptrail.models.rankers import BoostedTrees, Learner, Ranker, arrange_for_training, fit_model
+from shoptrail.models.rankers import BoostedTrees, Learner, Ranker, Scorer, fit_scorers, rank_with_each
 from shoptrail.operators import candidates, evaluation, predictions
 from shoptrail.operators.covisitation import Covisitation
 from shoptrail.operators.ordering import top_k
 from shoptrail.operators.splits import TRAIN_FOLD, VALID_FOLD, filter_by_sessions
-from shoptrail.runtime import concurrently, materialize
+from shoptrail.runtime import materialize
 from shoptrail.sources.tables import log_metrics, write_by_fold
 
 DATASET, MODELS = "ranker_dataset", "models"
 
 SEARCH_SPACE = (
-    BoostedTrees(trees=6, depth=3),
-    BoostedTrees(trees=6, depth=5),
-    BoostedTrees(trees=12, depth=3),
-    BoostedTrees(trees=12, depth=5),
+    BoostedTrees(trees=4, depth=3),
+    BoostedTrees(trees=4, depth=5),
+    BoostedTrees(trees=8, depth=3),
+    BoostedTrees(trees=8, depth=5),
 )
 
 _NO_GROUP = "none"
@@ -65,19 +64,15 @@ def validate_ranker(dataset: DataFrame, labels: DataFrame, output_dir: str, k: i
 
 def _run_trials(
     dataset: DataFrame, labels: DataFrame, learners: Mapping[str, Learner], k: int
-) -> tuple[dict[str, Ranker], DataFrame]:
-    """Train a ranker per named learner; returns them and ``trial, objective, hits, possible, recall``."""
-    spark = dataset.sparkSession
-    rows = arrange_for_training(in_fold(dataset, TRAIN_FOLD))
+) -> tuple[dict[tuple[str, str], Scorer], DataFrame]:
+    """Train each named learner for each objective; returns the models and their recall by ``trial``."""
     jobs = list(product(learners, OBJECTIVES))
-    models = dict(zip(jobs, concurrently(spark, lambda job: fit_model(rows, job[1], learners[job[0]]), jobs)))
-    rankers = {trial: Ranker({name: models[trial, name] for name in OBJECTIVES}) for trial in learners}
-    lists = [
-        predictions.to_lists(ranker.rank(in_fold(dataset, VALID_FOLD), k)).withColumn("trial", F.lit(trial))
-        for trial, ranker in rankers.items()
-    ]
-    trials = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(learners))).alias("trial"))
-    return rankers, materialize(evaluation.recall_at_k(reduce(DataFrame.union, lists), labels, k, trials))
+    scorers = fit_scorers(in_fold(dataset, TRAIN_FOLD), [(learners[trial], objective) for trial, objective in jobs])
+    job = F.get(F.lit([list(names) for names in jobs]), F.col("model"))
+    lists = predictions.to_lists(rank_with_each(scorers, in_fold(dataset, VALID_FOLD), k), ["model", "session"])
+    lists = lists.withColumns({"trial": job[0], "objective": job[1]})
+    trials = dataset.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(learners))).alias("trial"))
+    return dict(zip(jobs, scorers)), materialize(evaluation.recall_at_k(lists, labels, k, trials))
 
 
 def tune_ranker(
@@ -85,14 +80,13 @@ def tune_ranker(
 ) -> DataFrame:
     """Try every setting, save each objective's model with the best Recall@k, and return all the scores."""
     learners = {f"trees={each.trees:02d} depth={each.depth} step={each.step_size}": each for each in space}
-    rankers, scores = _run_trials(dataset, labels, learners, k)
+    scorers, scores = _run_trials(dataset, labels, learners, k)
     winners = top_k(scores.where(F.col("objective").isin(*OBJECTIVES)), ["objective"], [F.desc("hits"), "trial"], 1)
-    best = dict(winners.select("objective", "trial").take(len(OBJECTIVES)))
-    kept = Ranker({objective: rankers[trial].models[objective] for objective, trial in best.items()})
+    best = winners.select("trial", "objective").take(len(OBJECTIVES))
+    kept = Ranker({objective: scorers[trial, objective] for trial, objective in best})
     kept.save(dataset.sparkSession, f"{output_dir}/{MODELS}")
     log_metrics(scores, output_dir)
-    is_selected = F.array("objective", "trial").isin([F.lit(list(choice)) for choice in best.items()])
-    return scores.withColumn("selected", is_selected)
+    return scores.withColumn("selected", F.array("trial", "objective").isin([F.lit(list(row)) for row in best]))
 
 
 def ablate_features(

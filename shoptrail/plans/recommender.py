@@ -13,7 +13,6 @@ from shoptrail.operators.covisitation import Covisitation
 from shoptrail.operators.splits import BASE_PERIOD, FUTURE_PERIOD, HISTORY, TRUTH
 from shoptrail.plans import preparation, ranking
 from shoptrail.plans.stages import Stages
-from shoptrail.runtime import materialize
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.submissions import read_submission, write_submission
 from shoptrail.sources.tables import read_events, read_output, write_by_fold
@@ -33,7 +32,7 @@ def retrieve(events: DataFrame, history: DataFrame, settings: Settings = DEFAULT
 def predict(ranker: Ranker, events: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Full lists for every history: ranked candidates, then the objective's popular items, then any."""
     k, required = settings.top_k, predictions.required_lists(history)
-    lists = predictions.to_lists(ranker.rank(materialize(retrieve(events, history, settings)), k))
+    lists = predictions.to_lists(ranker.rank(retrieve(events, history, settings), k))
     by_objective = popularity.top_items(events, k, settings.half_life_s).select("objective", "aid", "rank")
     overall = popularity.overall_top_items(events, k).select(each_objective(), "aid", F.col("rank") + k)
     return predictions.fill_with_popular(required, lists, by_objective.union(overall), k)

@@ -11,6 +11,23 @@ from shoptrail.runtime import scratch_dir
 from shoptrail.sources.tables import read_table, read_tables
 
 
+def holdout_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the last seven days begin, and how many events and sessions a split there would hold out."""
+    events = read_table(spark, data_dir, "session_events")
+    return splits.describe_split(events, splits.holdout_cutoff(events))
+
+
+HOLDOUT_CUTOFF_SQL = f"""
+WITH base AS (SELECT session FROM session_events WHERE ts < {sql.CUTOFF}),
+future AS (SELECT session FROM session_events WHERE ts >= {sql.CUTOFF})
+SELECT {sql.CUTOFF} AS cutoff,
+    (SELECT count(*) FROM base) AS base_events, (SELECT count(*) FROM future) AS future_events,
+    (SELECT count(DISTINCT session) FROM base) AS base_sessions,
+    (SELECT count(DISTINCT session) FROM future) AS future_sessions,
+    (SELECT count(DISTINCT session) FROM base SEMI JOIN future USING (session)) AS straddling_sessions
+"""
+
+
 def time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold out the last seven days of the log, and store them apart from the rest."""
     events = read_table(spark, data_dir, "session_events").select("session", "aid", "ts", "type", "seq", "locale")
@@ -32,20 +49,6 @@ def validation_sets(spark: SparkSession, data_dir: str, output_dir: str | None =
     return labelled.select("session", "position", "aid", "ts", "type", "fold", "side")
 
 
-VALIDATION_SETS_SQL = f"""
-WITH future AS (
-    SELECT *, row_number() OVER {sql.EVENT_ORDER} AS position FROM session_events WHERE ts >= {sql.CUTOFF}),
-draws AS (
-    SELECT session, count(*) AS n,
-        row_number() OVER (ORDER BY md5('42:' || session)[:15], session) <= count(*) OVER () * 4 // 5 AS trains,
-        ('0x' || md5('189:' || session)[:15])::BIGINT AS draw
-    FROM future GROUP BY session)
-SELECT session, position, aid, ts, type, CASE WHEN trains THEN 'ranker_train' ELSE 'local_valid' END AS fold,
-    CASE WHEN n < 2 THEN 'dropped' WHEN position <= 1 + draw % (n - 1) THEN 'hist' ELSE 'gt' END AS side
-FROM future JOIN draws USING (session)
-"""
-
-
 def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labelled sessions whose history and truth are not cleanly apart."""
     return splits.leakage_audit(*read_tables(spark, data_dir, "history_events", "followup_events", "session_events"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file, which must exist."""
+    text = read_text(spark, path)
+    if text is None:
+        raise FileNotFoundError(path)
+    return json.loads(text)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, making its folders as needed."""
     filesystem, location = _locate(spark, path)
