@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -42,12 +42,13 @@ def runs_of(column: pa.Array) -> Iterator[tuple[int, int, int]]:
     return zip(values[begins].tolist(), begins, [*begins[1:], len(values)])
 
 
-def sum_by_id(ids: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct values of a non-empty array of ids, ascending, and each kind of amount summed per id."""
+def sum_by_id(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up sparse integer vectors, given as ids and amounts and not all empty. The result's ids ascend."""
+    ids, amounts = map(np.concatenate, zip(*parts))
     order = ids.argsort()
     ids = ids[order]
-    begins = np.concatenate([[True], ids[1:] != ids[:-1]]).nonzero()[0]
-    return ids[begins], *(np.add.reduceat(amount[order], begins) for amount in amounts)
+    ends = np.concatenate([ids[1:] != ids[:-1], [True]]).nonzero()[0]
+    return ids[ends], np.diff(amounts[order].cumsum()[ends], prepend=0)
 
 
 def group_rows(*keys: np.ndarray) -> list[np.ndarray]:

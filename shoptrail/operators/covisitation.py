@@ -126,7 +126,7 @@ def matrix_increments(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def _stacked(**kinds: DataFrame) -> DataFrame:
     """Union tables whose ``row`` keys could clash, by prefixing each key with its table's name."""
-    named = (rows.withColumn("row", F.concat(F.lit(f"{kind}:"), F.col("row").cast("string"))) for kind, rows in kinds.items())
+    named = (rows.withColumn("row", F.format_string(f"{kind}:%d", "row")) for kind, rows in kinds.items())
     return reduce(DataFrame.unionByName, named)
 
 

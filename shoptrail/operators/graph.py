@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.dense import block_of, by_block
+from shoptrail.operators.dense import block_of, map_blocks
 from shoptrail.operators.skew import find_hot_keys, max_group_rows, with_group_totals
 from shoptrail.runtime import materialize, task_count
 
@@ -88,8 +88,8 @@ def _choose_leaders(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
     """``node, leader``: the best leader that any block finds for each node."""
     # For one seed, xxhash64 of a single 64-bit value is a permutation, so two nodes never share a draw.
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("low", "high")}
-    blocks = by_block(edges.withColumns({**draws, "block": block_of(n_blocks, "low", "high")}), n_blocks)
-    proposals = blocks.applyInArrow(lambda block: _join_block(block), "node long, leader long, draw long")
+    blocks = edges.withColumns({**draws, "block": block_of(n_blocks, "low", "high")})
+    proposals = map_blocks(blocks, n_blocks, _join_block, "node bigint, leader bigint, draw bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 

@@ -23,7 +23,7 @@ from shoptrail.functions.id_lists import (
 )
 from shoptrail.operators.ordering import SCORE_DECIMALS, best_first, top_k
 from shoptrail.operators.splits import distinct_sessions
-from shoptrail.runtime import materialize, task_count
+from shoptrail.runtime import materialize, task_count, use_all_cores
 
 # The customary constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, SIGIR 2009).
 FUSION_OFFSET = 60
@@ -75,7 +75,8 @@ def to_submission(lists: DataFrame) -> DataFrame:
 
 def required_lists(sessions: DataFrame) -> DataFrame:
     """The keys that a submission must cover: each distinct ``session`` with each ``objective``."""
-    return distinct_sessions(sessions).withColumn("objective", each_objective())
+    spread = distinct_sessions(sessions).repartition(task_count(sessions.sparkSession), "session")
+    return spread.withColumn("objective", each_objective())
 
 
 def for_each_run(frame: DataFrame, runs: DataFrame) -> DataFrame:
@@ -148,7 +149,8 @@ def format_issues(rows: DataFrame, sessions: DataFrame, k: int = 20) -> DataFram
     }
     objective = F.when(is_objective("session_type"), F.col("session_type"))
     keys = (
-        rows.withColumns({"n_tokens": count_tokens(F.col("candidates")), "ids": parse_ids(F.col("candidates"))})
+        use_all_cores(rows)
+        .withColumns({"n_tokens": count_tokens(F.col("candidates")), "ids": parse_ids(F.col("candidates"))})
         .groupBy("run_name", objective.alias("objective"), "session")
         .agg(F.count("*").alias("n_rows"), *(F.count_if(c).alias(name) for name, c in list_issues.items()))
         .join(known.withColumn("known", F.lit(True)), "session", "left")

@@ -71,9 +71,14 @@ def _weighted_vectors(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.nd
 
 def _sum_sorted_terms(batches: Batches, length: int) -> Iterator[tuple]:
     for row, parts in groupby(_weighted_vectors(batches), itemgetter(0)):
-        aids = scores = np.empty(0, np.int64)
-        for _, more_aids, amounts in parts:
-            aids, scores = sum_by_id(np.concatenate([aids, more_aids]), np.concatenate([scores, amounts]))
+        pending, n_unmerged = [], 0
+        for _, aids, amounts in parts:
+            pending.append((aids, amounts))
+            n_unmerged += len(aids)
+            # Merging only when as much is new as is merged keeps both the memory and the sorting linear.
+            if len(pending) > 1 and n_unmerged >= len(pending[0][0]):
+                pending, n_unmerged = [sum_by_id(pending)], 0
+        aids, scores = sum_by_id(pending)
         order = np.argsort(-scores, kind="stable")[: np.count_nonzero(scores)]
         for begin in range(0, len(order), length):
             cells = order[begin : begin + length]

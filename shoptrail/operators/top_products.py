@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kernels import Batches, map_records, sum_by_id, unnest
+from shoptrail.functions.kernels import Batches, look_up, map_records, sum_by_id, unnest
 from shoptrail.operators.ordering import best_first, top_k
 from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join
 from shoptrail.operators.sparse import to_cells
@@ -51,31 +51,35 @@ def _heads(batches: Batches) -> Iterator[_Head]:
             yield _Head(*fields, aids[begin:end], scores[begin:end])
 
 
+def _bound_scores(heads: list[_Head], k: int, error: float) -> tuple:
+    """Whether one query's unseen items are ruled out, its contenders, their known scores, and what to look up.
+
+    The contenders come best first, so without any look-ups they are the answer.
+    """
+
+    def relaxed(ceiling: np.ndarray) -> np.ndarray:
+        return ceiling - (ceiling * error).astype(np.int64)
+
+    aids, known = sum_by_id((head.aids, head.weight * head.scores) for head in heads)
+    kth = max(1, np.partition(known, -k)[-k] if len(known) >= k else 0)
+    slack = np.int64(sum(head.slack for head in heads))
+    if relaxed(slack) >= kth:
+        return False, [], [], []
+
+    near = known + slack >= kth
+    aids, known = aids[near], known[near]
+    unread = [(head, look_up(np.sort(head.aids), aids) < 0) for head in heads if head.slack]
+    ceilings = relaxed(known + sum(head.slack * is_unread for head, is_unread in unread))
+    is_open = (ceilings > known) & (ceilings >= kth)
+    order = np.argsort(-known, kind="stable")
+    contenders = order[(np.arange(len(order)) < k) | is_open[order]]
+    wanted = [(head.row, head.weight, aids[is_open & is_unread]) for head, is_unread in unread]
+    return True, aids[contenders], known[contenders], wanted if is_open.any() else []
+
+
 def _contenders(batches: Batches, k: int, error: float) -> Iterator[tuple]:
-    """Per query: whether unseen items are ruled out, the contenders' known scores, and what to look up."""
-    for query, group in groupby(_heads(batches), attrgetter("query")):
-        heads = list(group)
-        slacks = [head.slack for head in heads]
-        aids, known, covered = sum_by_id(
-            np.concatenate([head.aids for head in heads]),
-            np.concatenate([head.weight * head.scores for head in heads]),
-            np.repeat(slacks, [len(head.aids) for head in heads]),
-        )
-        kth = max(1, np.partition(known, -k)[-k] if len(known) >= k else 0)
-        if sum(slacks) - int(sum(slacks) * error) >= kth:
-            yield query, False, [], [], []
-            continue
-        ceilings = known + sum(slacks) - covered
-        ceilings -= (ceilings * error).astype(np.int64)
-        reaching = np.flatnonzero(known >= kth)
-        best = reaching[np.argsort(-known[reaching], kind="stable")[:k]]
-        is_open = (ceilings > known) & (ceilings >= kth)
-        lookups = []
-        if is_open.any():
-            best = np.union1d(best, np.flatnonzero(is_open))
-            unread = ((head, np.setdiff1d(aids[is_open], head.aids, True)) for head in heads if head.slack)
-            lookups = [(head.row, head.weight, wanted) for head, wanted in unread]
-        yield query, True, aids[best], known[best], lookups
+    for query, heads in groupby(_heads(batches), attrgetter("query")):
+        yield query, *_bound_scores(list(heads), k, error)
 
 
 def _read_heads(queries: DataFrame, strips: DataFrame, popular: HotKeys, k: int, error: float) -> DataFrame:

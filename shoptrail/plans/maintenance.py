@@ -72,7 +72,7 @@ class CovisitationStore:
     """The co-visitation matrix, and the sessions' item weights that later events have to be paired with."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.weights = SumTable(spark, f"{output_dir}/session_weights", schemas.SESSION_ITEM_WEIGHTS, ["session", "aid"])
+        self.weights = SumTable(spark, f"{output_dir}/weights", schemas.SESSION_ITEM_WEIGHTS, ["session", "aid"])
         self.matrix = SumTable(spark, f"{output_dir}/matrix", schemas.COVISITATION, ["aid_x", "aid_y"])
 
     def add(self, update_id: str, events: DataFrame) -> None:

@@ -26,7 +26,8 @@ def retrieve(events: DataFrame, history: DataFrame, settings: Settings = DEFAULT
             "revisit": candidates.revisit_candidates(history, settings.top_k),
         }
     )
-    return candidates.with_features(pool.selectExpr("session", "aid", "covis_score AS score", "covis_rank AS rank"), history, events)
+    pool = pool.selectExpr("session", "aid", "covis_score AS score", "covis_rank AS rank")
+    return candidates.with_features(pool, history, events)
 
 
 def predict(ranker: Ranker, events: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,7 +16,8 @@ Query = Callable[..., DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every public function of ``(spark, data_dir, ...)`` in this package."""
-    modules = [importlib.import_module(f"{queries.__name__}.{each.name}") for each in pkgutil.iter_modules(queries.__path__)]
+    found = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
+    modules = [importlib.import_module(each.name) for each in found]
     return {
         name: function
         for module in modules

@@ -34,7 +34,13 @@ COLUMNS = {
     },
     "history_events": {**_EVENT, "fold": _TEXT},
     "followup_events": _EVENT,
-    "submission_rows": {"line_no": _LONG, "run_name": _TEXT, "session_type": _TEXT, "session": _LONG, "candidates": _TEXT},
+    "submission_rows": {
+        "line_no": _LONG,
+        "run_name": _TEXT,
+        "session_type": _TEXT,
+        "session": _LONG,
+        "candidates": _TEXT,
+    },
     "item_vectors": {"aid": _LONG, "embedding": pa.list_(pa.float32())},
     "event_feed": {"feed_id": _LONG, "arrived_at": pa.timestamp("us", "UTC"), **_EVENT, "locale": _TEXT},
 }
@@ -58,7 +64,8 @@ def _with_copies(draw, rows, hot_copies):
 
 
 def _log(draw):
-    events = [event for session in [-3, 0, 2**35, *range(1, 30)] for event in _session(draw, session, draw.randint(1, 12))]
+    sessions = [-3, 0, 2**35, *range(1, 30)]
+    events = [event for session in sessions for event in _session(draw, session, draw.randint(1, 12))]
     edge = {"session": 50, "aid": BEST_SELLER, "type": "clicks", "locale": None, "shard": 0}
     events += [{**edge, "seq": seq, "ts": ts} for seq, ts in enumerate([-1, END - 7 * DAY - 1, END - 7 * DAY, END])]
     events.append({**edge, "session": 51, "seq": 0, "aid": 999, "ts": START, "type": "views"})
@@ -106,7 +113,8 @@ def _submissions(draw):
     rows = []
     for run in ["amber", "", 'Zé, "the" run ']:
         for _ in range(90):
-            tokens = [str(draw.randrange(40)) if draw.random() < 0.9 else draw.choice(junk) for _ in range(draw.randrange(35))]
+            length = draw.randrange(35)
+            tokens = [str(draw.randrange(40)) if draw.random() < 0.9 else draw.choice(junk) for _ in range(length)]
             rows.append(
                 {
                     "run_name": run,
@@ -162,5 +170,6 @@ def build(seed=7):
 def write(folder, rows_by_table):
     """Write a data folder; a table without rows is empty."""
     for name, columns in COLUMNS.items():
-        pq.write_table(pa.Table.from_pylist(rows_by_table.get(name, []), pa.schema(columns)), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(rows_by_table.get(name, []), pa.schema(columns))
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

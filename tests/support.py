@@ -73,7 +73,8 @@ def assert_matches_sql(frame, statement, data_dir):
     """The frame has the columns, types and rows of the statement, in any order."""
     with database(data_dir) as connection:
         actual, expected = frame.toArrow(), connection.sql(statement).to_arrow_table()
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, column in zip(actual.column_names, actual.columns):

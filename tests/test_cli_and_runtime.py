@@ -17,7 +17,9 @@ def test_settings_come_from_defaults_then_file_then_overrides(tmp_path):
     assert Settings.load(str(path), top_k=5) == Settings(top_k=5, half_life_s=3600, holdout_days=7)
 
 
-@pytest.mark.parametrize("override", ["topk=5", "top_k=0", "top_k=many", "ts_unit=ns", "train_share=2", "train_share=most"])
+@pytest.mark.parametrize(
+    "override", ["topk=5", "top_k=0", "top_k=many", "ts_unit=ns", "train_share=2", "train_share=most"]
+)
 def test_a_wrong_setting_is_named_before_any_job_starts(override, capsys):
     with pytest.raises(SystemExit):
         main(["prepare", "in", "out", "--set", override])

@@ -74,7 +74,8 @@ def test_retrieval_is_exact_although_rows_are_cut_short(spark, limit_groups, n_r
     matrix, model = paired_matrix(events), Covisitation.fit(table(spark, events))
     assert (model.factors is not None) == (n_robots > 0)
 
-    lists = [(session, *entry) for session, aids in histories.items() for entry in best_of(true_scores(matrix, aids), k)]
+    best = {session: best_of(true_scores(matrix, aids), k) for session, aids in histories.items()}
+    lists = [(session, *entry) for session, entries in best.items() for entry in entries]
     assert rows_of(model.recommend(clicks(spark, histories), k)) == sorted(lists)
 
     others = defaultdict(dict)

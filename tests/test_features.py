@@ -91,7 +91,8 @@ def test_point_in_time_popularity_includes_the_far_edge_but_not_the_present(spar
 
 
 def test_session_length_stats(events):
-    assert tuple(profiling.session_length_stats(events).first()) == pytest.approx((4, 2.5, math.sqrt(3), 1, 2, 4.1, 4.91, 5))
+    stats = profiling.session_length_stats(events).first()
+    assert tuple(stats) == pytest.approx((4, 2.5, math.sqrt(3), 1, 2, 4.1, 4.91, 5))
 
 
 def test_preview_of_a_chosen_session(events):

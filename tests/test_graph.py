@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from shoptrail import schemas
 from shoptrail.operators import graph, walks
 from tests.support import clicks, rows_of, table
 
@@ -26,7 +27,7 @@ def test_pagerank_spreads_dead_ends_over_all_nodes(spark, steps):
     expected = np.full(6, 1 / 6)
     for _ in range(steps):
         expected = 0.15 / 6 + 0.85 * expected @ moves
-    scores = graph.pagerank(spark.range(6).toDF("aid"), table(spark, EDGES, "aid_x long, aid_y long, score long"), steps)
+    scores = graph.pagerank(spark.range(6).toDF("aid"), table(spark, EDGES, schemas.COVISITATION), steps)
     np.testing.assert_allclose([score for _, score in rows_of(scores)], expected)
 
 
@@ -37,12 +38,19 @@ def test_a_walk_loses_what_reaches_a_dead_end(spark, limit_groups, limit):
     expected = start
     for _ in range(4):
         expected = 0.15 * start + 0.85 * expected @ transition_matrix()
-    ranked = [(x, y, score, 1 + sum(other[0] == x for other in EDGES[:n])) for n, (x, y, score) in enumerate(EDGES)]
-    neighbors = table(spark, ranked, "aid_x long, aid_y long, score long, rank long")
+    neighbors = table(spark, EDGES, schemas.COVISITATION)
     found = walks.random_walk_candidates(clicks(spark, {1: [0, 4, 0, 5]}), neighbors)
     np.testing.assert_allclose([score for _, score in rows_of(found, "aid", "score")], expected)
 
 
+def test_a_graph_too_large_for_a_task_is_walked_by_joins(spark, limit_groups, monkeypatch):
+    limit_groups(1)
+    monkeypatch.setattr(walks, "_walk_in_blocks", lambda *_: pytest.fail("the graph was sent to every block"))
+    ring = table(spark, [(n, (n + step) % 60, step) for n in range(60) for step in (1, 3)], schemas.COVISITATION)
+    found = walks.two_hop_candidates(clicks(spark, {1: [58]}), ring)
+    assert rows_of(found, "rank", "aid", "score") == [(1, 4, 9 / 16), (2, 2, 6 / 16), (3, 0, 1 / 16)]
+
+
 def test_components_of_long_paths_and_a_star_across_many_blocks(spark, limit_groups):
     limit_groups(100)
     shuffled = random.Random(5).sample(range(300, 600), 300)

@@ -21,7 +21,13 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, u
     monkeypatch.setattr(incremental, "UPDATES_PER_SNAPSHOT", updates_per_snapshot)
     stored = incremental.UpsertTable(spark, str(tmp_path), PAIRS, ["key"])
     assert rows_of(stored.read()) == []
-    updates = {"a": [(1, 1), (1, 2), (2, 1), (4, 1)], "b/-ü": [(1, 3), (3, 1)], "c": [], "d": [(1, 4), (1, 5)], "e": [(2, 2)]}
+    updates = {
+        "a": [(1, 1), (1, 2), (2, 1), (4, 1)],
+        "b/-ü": [(1, 3), (3, 1)],
+        "c": [],
+        "d": [(1, 4), (1, 5)],
+        "e": [(2, 2)],
+    }
     for update_id, rows in updates.items():
         assert stored.commit(update_id, table(spark, rows, PAIRS))
     assert not stored.commit("b/-ü", table(spark, [(9, 9)], PAIRS))
