@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -45,50 +46,48 @@ def _in_ranges(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return ranged.withColumn("_range", F.spark_partition_id())
 
 
-def _across_ranges(column: str, keys: Sequence[str]) -> tuple[Column, Column]:
-    """Over one row per group and range: a column's sum in the earlier ranges, and in all of them."""
-    ranges = Window.partitionBy(*keys).orderBy("_range")
-    whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(column).over(ranges) - F.col(column), F.sum(column).over(whole)
+def _range_offsets(sums: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_before``, the sum over the group's earlier ranges, and ``<column>_total``, for broadcast.
+
+    ``sums`` has one row per group and range. Ranges are consecutive, so that is at most the number of
+    ranges plus the number of groups, however many rows they hold.
+    """
+    table = sums.toArrow().to_pandas().sort_values("_range")
+    groups = table.groupby(list(keys) or (lambda _: "all"), dropna=False)
+    for name in columns:
+        table[f"{name}_before"] = groups[name].cumsum() - table[name]
+        table[f"{name}_total"] = groups[name].transform("sum")
+    offsets = pa.Table.from_pandas(table, preserve_index=False).drop_columns(list(columns))
+    return F.broadcast(sums.sparkSession.createDataFrame(offsets))
 
 
 def with_ordinal(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``position`` from 1 and the group's ``length``, for a whole table or a few huge groups.
+    """Add ``position`` from 1 and the group's ``length``, for a whole table or a bounded number of huge groups.
 
-    Each range numbers its own rows. The offsets between ranges are broadcast: there is one per range
-    and one more per group, so ``keys`` must have a bounded number of values.
+    Each range numbers its own rows and is then shifted by the size of the ranges before it.
     """
     ranged = _in_ranges(frame, keys, order).sortWithinPartitions(*keys, *order)
     ranged = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
-    before, total = _across_ranges("_rows", keys)
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-        .select(*keys, "_range", (before - F.col("_first") + 1).alias("_shift"), total.alias("length"))
-    )
-    return ranged.join(F.broadcast(offsets), [*keys, "_range"]).select(
-        *frame.columns, (F.col("_row") + F.col("_shift")).alias("position"), "length"
+    sizes = ranged.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    position = F.col("_rows_before") + F.col("_row") - F.col("_first") + 1
+    return ranged.join(_range_offsets(sizes, keys, ["_rows"]), [*keys, "_range"]).select(
+        *frame.columns, position.alias("position"), F.col("_rows_total").alias("length")
     )
 
 
-def with_running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``<column>_so_far``, which includes the row, and ``<column>_total`` for each column.
+def with_running_totals(frame: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far``, which includes the row, and ``<column>_total`` for some integer columns.
 
     Like :func:`with_ordinal`, this is for a whole table or a bounded number of huge groups.
     """
     ranged = materialize(_in_ranges(frame, keys, order))
-    offsets = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in columns))
-    for name in columns:
-        before, total = _across_ranges(name, keys)
-        offsets = offsets.withColumns({f"{name}_so_far": before, f"{name}_total": total}).drop(name)
+    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in columns))
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.repartitionById(task_count(frame.sparkSession), "_range")
-        .join(F.broadcast(offsets), [*keys, "_range"])
-        .withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(so_far) for c in columns})
-        .drop("_range")
+        .join(_range_offsets(sums, keys, columns), [*keys, "_range"])
+        .withColumns({f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(so_far) for name in columns})
+        .drop("_range", *(f"{name}_before" for name in columns))
     )
 
 

@@ -26,21 +26,17 @@ def type_counts(events: DataFrame) -> DataFrame:
     """``type, n_events, share, rank`` for every spelling of a type. Ties share a rank.
 
     A dirty log can hold any number of spellings, but N events give at most sqrt(2N) different counts.
-    Only those are ranked in one task and broadcast back.
+    Only those are gathered, as one array against which each type ranks itself.
     """
     types = events.groupBy("type").agg(F.count("*").alias("n_events"))
-    downwards = Window.orderBy(F.desc("n_events"))
-    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    levels = (
-        types.groupBy("n_events")
-        .agg(F.count("*").alias("n_types"))
-        .select(
-            "n_events",
-            (F.col("n_events") / F.sum(F.col("n_events") * F.col("n_types")).over(whole)).alias("share"),
-            (F.sum("n_types").over(downwards) - F.col("n_types") + 1).alias("rank"),
-        )
+    levels = types.groupBy("n_events").count().agg(F.collect_list(F.struct("n_events", "count")))
+    n_events, zero = F.col("n_events"), F.lit(0).cast("long")
+    total = F.aggregate("levels", zero, lambda n, level: n + level["n_events"] * level["count"])
+    ahead = F.filter("levels", lambda level: level["n_events"] > n_events)
+    rank = F.aggregate(ahead, zero + 1, lambda n, level: n + level["count"])
+    return types.withColumn("levels", levels.scalar()).select(
+        "type", n_events, (n_events / total).alias("share"), rank.alias("rank")
     )
-    return types.join(F.broadcast(levels), "n_events").select("type", "n_events", "share", "rank")
 
 
 def locale_counts(events: DataFrame) -> DataFrame:

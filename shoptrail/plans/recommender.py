@@ -14,7 +14,7 @@ from shoptrail.operators.splits import BASE_PERIOD, FUTURE_PERIOD, HISTORY, TRUT
 from shoptrail.plans import preparation, ranking
 from shoptrail.plans.stages import Stages
 from shoptrail.settings import DEFAULTS, Settings
-from shoptrail.sources.submissions import read_submission, write_submission
+from shoptrail.sources.submissions import SUBMISSION, read_submission, write_submission
 from shoptrail.sources.tables import read_events, read_output, write_by_fold
 
 
@@ -81,4 +81,4 @@ def train_and_submit(
     stages.run("train", lambda: ranking.train_ranker(dataset(), learner, output_dir))
     stages.run("evaluate", validate)
     stages.run("submit", submit)
-    return read_submission(spark, f"{output_dir}/submission")
+    return read_submission(spark, f"{output_dir}/{SUBMISSION}")

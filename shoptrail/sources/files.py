@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -51,6 +57,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path of an output that a rerun may replace.
+
+    The first run marks the output as the job's own. A folder that was already there is never taken over,
+    so pointing a job at the wrong ``output_dir`` cannot cost anyone their data.
+    """
+    top = name.partition("/")[0]
+    marker = f"{output_dir}/_outputs/{top}"
+    if not exists(spark, marker):
+        if exists(spark, f"{output_dir}/{top}"):
+            raise FileExistsError(f"{output_dir}/{top} exists and was not written by this job")
+        write_text(spark, marker, "")
+    return f"{output_dir}/{name}"
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a new folder below ``parent`` that is removed again when the application ends."""
     path = f"{parent}/{name}"

@@ -9,8 +9,11 @@ from shoptrail import schemas
 from shoptrail.functions.events import OBJECTIVES
 from shoptrail.functions.id_lists import count_tokens
 from shoptrail.runtime import materialize
+from shoptrail.sources import files
 from shoptrail.sources.session_files import with_line_numbers
 
+SUBMISSION = "submission"
+
 # A log keeps rows exactly as they were handed in: white space, line breaks, and null apart from empty.
 _LOG_FORMAT = {
     "header": True,
@@ -40,9 +43,9 @@ def write_submission(rows: DataFrame, output_dir: str, k: int = 20) -> DataFrame
 
     Each task writes its own file with the header, so no task has to hold the whole submission.
     """
-    path = f"{output_dir}/submission"
     rows = materialize(rows.select("session_type", "session", "candidates"))
     check_submission(rows, k)
+    path = files.claim(rows.sparkSession, output_dir, SUBMISSION)
     rows.write.csv(path, mode="overwrite", header=True)
     return read_submission(rows.sparkSession, path)
 

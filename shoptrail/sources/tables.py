@@ -55,7 +55,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_output_if_any(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """:func:`read_output` for a table that is empty until its first rows arrive."""
-    if name in files.list_names(spark, output_dir):
+    if files.exists(spark, f"{output_dir}/{name}"):
         return read_output(spark, output_dir, name, schema)
     return empty_table(spark, StructType.fromDDL(schema))
 
@@ -68,7 +68,7 @@ def write_output(frame: DataFrame, output_dir: str, name: str, partition_by: Seq
     (
         frame.write.mode("overwrite")
         .options(compression="snappy", partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .parquet(f"{output_dir}/{name}", partitionBy=list(partition_by) or None)
+        .parquet(files.claim(frame.sparkSession, output_dir, name), partitionBy=list(partition_by) or None)
     )
     return read_output(frame.sparkSession, output_dir, name, frame.schema).select(frame.columns)
 

@@ -49,6 +49,15 @@ def test_a_query_keeps_its_tables_or_its_result(spark, awkward_dir, tmp_path):
     assert {"dataset_overview", "base_train", "pseudo_future"} <= {path.name for path in tmp_path.iterdir()}
 
 
+def test_a_job_never_replaces_a_folder_that_it_did_not_write(spark, awkward_dir, tmp_path):
+    precious = tmp_path / "events/log.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    with pytest.raises(FileExistsError, match="not written by this job"):
+        main(["query", "reshard_events", awkward_dir, "--output-dir", str(tmp_path)])
+    assert precious.read_text() == "keep"
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = runtime.scratch_dir(spark, "job"), runtime.scratch_dir(spark, "job")
     assert first != second
