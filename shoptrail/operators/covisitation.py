@@ -13,6 +13,8 @@ So each of a session's items carries that one vector to its row, where the vecto
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -22,14 +24,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_objective, type_weight
 from shoptrail.operators import sparse
 from shoptrail.operators.ordering import top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows
 from shoptrail.operators.splits import filter_by_sessions
 from shoptrail.operators.top_products import top_products
 from shoptrail.runtime import concurrently, materialize, task_count
 
 log = logging.getLogger(__name__)
 
-# Each factored session adds a matrix row to most queries. Further wide sessions are expanded in pieces.
+# Each factored session adds a matrix row to most queries. Further wide sessions are expanded in tiles.
 MAX_FACTORED_SESSIONS = 16
 
 # A session's work is quadratic in its items, so it counts as wide at a hundredth of the usual limit.
@@ -64,24 +66,39 @@ def _find_skew(items: DataFrame) -> list[HotKeys]:
     return concurrently(items.sparkSession, lambda key: find_hot_keys(items, [key], factors[key]), factors)
 
 
-def _with_session_lists(items: DataFrame, wide: HotKeys, **sources: Column) -> DataFrame:
+def _in_tiles(items: DataFrame, lists: Mapping[str, Column]) -> DataFrame:
+    """Cut each session's square of items into ``n_tiles`` by ``n_tiles`` tiles that go to different tasks."""
+    n_tiles, tile = F.col("n_tiles"), ["session", "row_tile", "column_tile"]
+    own, each = F.pmod(F.xxhash64("aid"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    columns = items.groupBy("session", "n_tiles", own.alias("column_tile"))
+    columns = columns.agg(*(gather.alias(name) for name, gather in lists.items())).withColumn("row_tile", each)
+    rows = items.withColumn("row_tile", own).withColumn("column_tile", each)
+    return rows.repartition(task_count(items.sparkSession), *tile).join(columns.hint("merge"), tile)
+
+
+def _with_session_lists(items: DataFrame, any_wide: bool, **sources: Column) -> DataFrame:
     """Give each item parallel lists of some columns over its whole session; nulls are skipped.
 
-    The items of a ``wide`` session get those lists in several pieces, and are spread over the tasks.
+    The items of a wide session get those lists in several parts of bounded length.
     """
+    spark = items.sparkSession
     lists = {name: F.collect_list(source) for name, source in sources.items()}
-    ordinary = items.where(~wide.is_hot()).repartition(task_count(items.sparkSession), "session")
-    ordinary = ordinary.withColumns({name: each.over(Window.partitionBy("session")) for name, each in lists.items()})
-    if not wide:
-        return ordinary
-    items = items.where(wide.is_hot())
-    pieces = items.groupBy("session", wide.piece("aid")).agg(*(each.alias(name) for name, each in lists.items()))
-    pieces = pieces.select("session", *lists)
-    return ordinary.unionByName(spread_join(items, pieces, ["session"], spread_by="aid", hot=wide))
+
+    def whole(narrow: DataFrame) -> DataFrame:
+        gathered = {name: gather.over(Window.partitionBy("session")) for name, gather in lists.items()}
+        return narrow.repartition(task_count(spark), "session").withColumns(gathered)
+
+    if not any_wide:
+        return whole(items)
+    n_tiles = F.ceil(F.count("*") / math.ceil(max_group_rows(spark) / _WIDE_SESSION_FACTOR))
+    wide = items.groupBy("session").agg(n_tiles.alias("n_tiles")).where("n_tiles > 1")
+    marked = lookup_join(items, wide, ["session"], "left")
+    tiled = _in_tiles(marked.where("n_tiles IS NOT NULL"), lists).select(*items.columns, *lists)
+    return whole(marked.where("n_tiles IS NULL").drop("n_tiles")).unionByName(tiled)
 
 
 def _strips(items: DataFrame, wide: HotKeys, popular: HotKeys) -> DataFrame:
-    terms = _with_session_lists(items, wide, aids=F.col("aid"), values=F.col("weight"))
+    terms = _with_session_lists(items, bool(wide), aids=F.col("aid"), values=F.col("weight"))
     terms = terms.selectExpr("aid AS row", "weight", "-squares AS diagonal", "aids", "values")
     return sparse.sum_rows(terms, popular.on("row"))
 
@@ -113,7 +130,7 @@ def matrix_increments(stored: DataFrame, added: DataFrame) -> DataFrame:
     is_new = F.col("added") > 0
     listed = _with_session_lists(
         items,
-        wide,
+        bool(wide),
         all_aids=F.col("aid"),
         all_values=F.col("before") + F.col("added"),
         new_aids=F.when(is_new, F.col("aid")),

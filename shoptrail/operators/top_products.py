@@ -8,12 +8,14 @@ would cost queries x catalogue. Thresholds avoid that (Fagin, Lotem and Naor, PO
    every item gets a known score and a ceiling.
 2. If the ceiling of the unseen items is below the k-th known score, they are all ruled out. The few seen
    items that could still be among the best have their unread cells looked up.
-3. Otherwise, which takes unusually flat rows, the query is summed in full.
+3. Otherwise, which takes unusually flat rows, the query tries again with more strips. Once they would be
+   too many for one task, it is summed in full across tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -24,16 +26,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches, look_up, map_records, sum_by_id, unnest
 from shoptrail.operators.ordering import best_first, top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, spread_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
 from shoptrail.operators.sparse import to_cells
 from shoptrail.runtime import concurrently, materialize, task_count
 
 # Reading a strip is about as much work as this many table rows.
 _ROWS_PER_STRIP = 20
 
+# How many times more strips of each row a query reads when it tries again.
+_DEEPENING = 8
+
 
 class _Head(NamedTuple):
-    """The first strip of one row, as one query reads it. No unread cell adds more than ``slack``."""
+    """A strip as one query reads it. On the last strip read of a row, ``slack`` bounds what an unread cell adds."""
 
     query: int
     row: int | str
@@ -77,28 +82,43 @@ def _bound_scores(heads: list[_Head], k: int, error: float) -> tuple:
     return True, aids[contenders], known[contenders], wanted if is_open.any() else []
 
 
-def _contenders(batches: Batches, k: int, error: float) -> Iterator[tuple]:
-    for query, heads in groupby(_heads(batches), attrgetter("query")):
-        yield query, *_bound_scores(list(heads), k, error)
-
-
-def _read_heads(queries: DataFrame, strips: DataFrame, popular: HotKeys, k: int, error: float) -> DataFrame:
-    slack = F.when(F.col("is_last"), 0).otherwise(F.col("weight") * F.element_at("scores", -1))
-    heads = (
-        spread_join(queries, strips.where(F.col("strip") == 0).hint("merge"), ["row"], spread_by="query", hot=popular)
+def _read_heads(queries: DataFrame, strips: DataFrame, depth: int, popular: HotKeys) -> DataFrame:
+    """The first ``depth`` strips of each query's rows, sorted by query within partitions."""
+    goes_on = (F.col("strip") == depth - 1) & ~F.col("is_last")
+    slack = F.when(goes_on, F.col("weight") * F.element_at("scores", -1)).otherwise(0)
+    heads = strips.where(F.col("strip") < depth).hint("merge")
+    return (
+        spread_join(queries, heads, ["row"], spread_by="query", hot=popular)
         .select("query", "row", "weight", slack.alias("slack"), "aids", "scores")
         .repartition(task_count(queries.sparkSession), "query")
         .sortWithinPartitions("query")
     )
-    lookups = f"array<struct<row:{dict(queries.dtypes)['row']},weight:bigint,wanted:array<bigint>>>"
-    schema = f"query bigint, is_bounded boolean, aids array<bigint>, known array<bigint>, lookups {lookups}"
-    return materialize(map_records(heads, lambda batches: _contenders(batches, k, error), schema))
 
 
-def _looked_up_terms(bounds: DataFrame, strips: DataFrame) -> DataFrame:
-    wanted = bounds.select("query", F.inline("lookups")).withColumn("aid", F.explode("wanted"))
-    found = wanted.join(to_cells(strips.where(F.col("strip") > 0)).hint("merge"), ["row", "aid"])
-    return found.selectExpr("query", "aid", "weight * score AS score")
+def _find_contenders(heads: DataFrame, k: int, error: float) -> DataFrame:
+    """:func:`_bound_scores` for each query, with the number of strips that it read."""
+
+    def bound_each(batches: Batches) -> Iterator[tuple]:
+        for query, group in groupby(_heads(batches), attrgetter("query")):
+            read = list(group)
+            yield query, len(read), *_bound_scores(read, k, error)
+
+    schema = (
+        "query bigint, n_strips bigint, is_bounded boolean, aids array<bigint>, known array<bigint>, "
+        f"lookups array<struct<row:{dict(heads.dtypes)['row']},weight:bigint,wanted:array<bigint>>>"
+    )
+    return materialize(map_records(heads, bound_each, schema))
+
+
+def _known_scores(contenders: DataFrame) -> DataFrame:
+    entries = contenders.select("query", F.posexplode(F.arrays_zip("aids", "known")).alias("index", "entry"))
+    return entries.selectExpr("query", "entry.aids AS aid", "entry.known AS score", "index + 1L AS rank")
+
+
+def _looked_up_terms(contenders: DataFrame, strips: DataFrame) -> DataFrame:
+    wanted = contenders.select("query", "depth", F.inline("lookups")).withColumn("aid", F.explode("wanted"))
+    found = wanted.join(to_cells(strips.where("strip > 0"), "strip").hint("merge"), ["row", "aid"])
+    return found.where("strip >= depth").selectExpr("query", "aid", "weight * score AS score")
 
 
 def _all_terms(queries: DataFrame, strips: DataFrame, popular: HotKeys) -> DataFrame:
@@ -116,19 +136,29 @@ def top_products(queries: DataFrame, strips: DataFrame, k: int, error: float = 0
         error: With 0 the result is exact. Otherwise scores are completed only to within this share, and
             the returned items hold at least ``1 - error`` of the best possible total in every query.
     """
-    queries = materialize(queries)
+    spark, queries = queries.sparkSession, materialize(queries)
     long_queries, popular = concurrently(
-        queries.sparkSession, lambda key: find_hot_keys(queries, [key], _ROWS_PER_STRIP), ["query", "row"]
+        spark, lambda key: find_hot_keys(queries, [key], _ROWS_PER_STRIP), ["query", "row"]
     )
-    bounds = _read_heads(queries.where(~long_queries.is_hot()), strips, popular, k, error)
-    entries = bounds.select("query", "lookups", F.posexplode(F.arrays_zip("aids", "known")).alias("index", "entry"))
-    entries = entries.selectExpr("query", "entry.aids AS aid", "entry.known AS score", "index + 1L AS rank")
-    settled, unsettled = entries.where(F.size("lookups") == 0), entries.where(F.size("lookups") > 0)
-
-    terms = unsettled.drop("rank").union(_looked_up_terms(bounds, strips))
-    unbounded = bounds.where(~F.col("is_bounded")).select("query")
-    if long_queries or not unbounded.isEmpty():
-        in_full = queries.join(unbounded, "query", "left_semi").union(queries.where(long_queries.is_hot()))
-        terms = terms.union(_all_terms(in_full, strips, popular))
-    scores = terms.groupBy("query", "aid").agg(F.sum("score").alias("score")).where(F.col("score") > 0)
-    return settled.union(top_k(scores, ["query"], best_first(), k))
+    strips = lookup_join(strips, queries.select("row").distinct(), ["row"], "left_semi")
+
+    passes, in_full = [], [queries.where(long_queries.is_hot())] if long_queries else []
+    pending, depth = queries.where(~long_queries.is_hot()), 1
+    can_go_deeper = F.col("n_strips") * _DEEPENING * _ROWS_PER_STRIP <= max_group_rows(spark)
+    while True:
+        contenders = _find_contenders(_read_heads(pending, strips, depth, popular), k, error)
+        passes.append(contenders.withColumn("depth", F.lit(depth)))
+        unbounded = contenders.where(~F.col("is_bounded"))
+        n_deeper, n_too_large = unbounded.agg(F.count_if(can_go_deeper), F.count_if(~can_go_deeper)).first()
+        if n_too_large:
+            in_full.append(queries.join(unbounded.where(~can_go_deeper), "query", "left_semi"))
+        if not n_deeper:
+            break
+        pending, depth = queries.join(unbounded.where(can_go_deeper), "query", "left_semi"), depth * _DEEPENING
+
+    contenders, is_settled = reduce(DataFrame.union, passes), F.size("lookups") == 0
+    terms = _known_scores(contenders.where(~is_settled)).drop("rank").union(_looked_up_terms(contenders, strips))
+    if in_full:
+        terms = terms.union(_all_terms(reduce(DataFrame.union, in_full), strips, popular))
+    scores = terms.groupBy("query", "aid").agg(F.sum("score").alias("score")).where("score > 0")
+    return _known_scores(contenders.where(is_settled)).union(top_k(scores, ["query"], best_first(), k))

@@ -93,9 +93,10 @@ def test_a_steep_row_is_never_summed_in_full(spark, limit_groups, monkeypatch):
     assert rows_of(found, "aid", "score") == [(1, 60), (2, 30), (3, 20)]
 
 
-def test_ties_in_a_flat_row_go_to_the_smaller_ids(spark, limit_groups):
+@pytest.mark.parametrize("n_items", [60, 1200], ids=["read deeper", "summed in full"])
+def test_ties_in_a_flat_row_go_to_the_smaller_ids(spark, limit_groups, n_items):
     limit_groups(SHORT_STRIPS)
-    model = Covisitation.fit(clicks(spark, {aid: [0, aid] for aid in range(1, 61)}))
+    model = Covisitation.fit(clicks(spark, {aid: [0, aid] for aid in range(1, n_items + 1)}))
     assert rows_of(model.recommend(clicks(spark, {1: [0]}), 3), "aid", "rank") == [(1, 1), (2, 2), (3, 3)]
 
 
