@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 Batches = Iterator[pa.RecordBatch]
 
 _RECORDS_PER_BATCH = 1000
+_INT64_END = 2**63
 
 
 def map_records(frame: DataFrame, kernel: Callable[[Batches], Iterator[tuple]], schema: str) -> DataFrame:
@@ -42,13 +43,29 @@ def runs_of(column: pa.Array) -> Iterator[tuple[int, int, int]]:
     return zip(values[begins].tolist(), begins, [*begins[1:], len(values)])
 
 
+def _check_range(estimates: np.ndarray) -> None:
+    """NumPy's integers wrap around silently where Spark's would fail the job."""
+    if np.abs(estimates).max(initial=0) >= _INT64_END:
+        raise OverflowError("a score does not fit 64 bits")
+
+
+def scale_lists(values: np.ndarray, offsets: np.ndarray, factors: pa.Array) -> np.ndarray:
+    """Multiply each of the integer lists that :func:`unnest` returned by its own factor."""
+    repeated = np.repeat(factors.to_numpy(), np.diff(offsets))
+    if int(values.max(initial=0)) * int(repeated.max(initial=0)) >= _INT64_END:
+        _check_range(np.multiply(values, repeated, dtype=np.float64))
+    return values * repeated
+
+
 def sum_by_id(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Add up sparse integer vectors, given as ids and amounts and not all empty. The result's ids ascend."""
     ids, amounts = map(np.concatenate, zip(*parts))
     order = ids.argsort()
-    ids = ids[order]
-    ends = np.concatenate([ids[1:] != ids[:-1], [True]]).nonzero()[0]
-    return ids[ends], np.diff(amounts[order].cumsum()[ends], prepend=0)
+    ids, amounts = ids[order], amounts[order]
+    begins = np.concatenate([[True], ids[1:] != ids[:-1]]).nonzero()[0]
+    if int(amounts.max()) * len(amounts) >= _INT64_END:
+        _check_range(np.add.reduceat(amounts, begins, dtype=np.float64))
+    return ids[begins], np.add.reduceat(amounts, begins)
 
 
 def group_rows(*keys: np.ndarray) -> list[np.ndarray]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_objective, type_weight
 from shoptrail.operators import sparse
 from shoptrail.operators.ordering import top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows
+from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
 from shoptrail.operators.splits import filter_by_sessions
 from shoptrail.operators.top_products import top_products
 from shoptrail.runtime import concurrently, materialize, task_count
@@ -217,6 +217,22 @@ class Covisitation:
         """:meth:`recommend` for histories that are already reduced to :func:`history_counts`."""
         return top_products(self._queries(counts), self._rows, k, error).withColumnRenamed("query", "session")
 
+    def score(self, history: DataFrame, candidates: DataFrame) -> DataFrame:
+        """``session, aid, score`` for each of a bounded number of distinct candidates per session; 0 if unrelated.
+
+        This is the score of :meth:`recommend`, for items that some other source has proposed.
+        """
+        queries, candidates = materialize(self._queries(history_counts(history))), materialize(candidates)
+        wanted = candidates.selectExpr("session AS query", "aid")
+        long_queries = find_hot_keys(queries, ["query"], _WIDE_SESSION_FACTOR)
+        terms = (
+            spread_join(queries, wanted, ["query"], spread_by="row", hot=long_queries)
+            .join(sparse.to_cells(self._rows).hint("merge"), ["row", "aid"])
+            .selectExpr("query", "aid", "weight * score AS score")
+        )
+        scores = terms.union(wanted.withColumn("score", F.lit(0))).groupBy("query", "aid").sum("score")
+        return scores.toDF("session", "aid", "score")
+
     def neighbors(self, k: int = 20) -> DataFrame:
         """``aid_x, aid_y, score, rank``: each item's ``k`` strongest other items."""
         if self.factors is None and k < sparse.strip_length(self.strips.sparkSession):

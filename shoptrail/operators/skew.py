@@ -25,8 +25,13 @@ MAX_HOT_KEYS = 4096
 # A hot key is cut into pieces of a tenth of the limit, so that they spread evenly over the tasks.
 PIECES_PER_LIMIT = 10
 
+# More pieces of one key than this per task would only add copies of the other side of a join.
 _PIECES_PER_TASK = 4
+
+# By default a lookup table of up to a million narrow rows is broadcast.
 _BROADCAST_ROWS_PER_GROUP_ROW = 10
+
+# A key at the limit has this many rows in the sample, so its size is known to about 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
@@ -99,16 +104,8 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str], fan_out: int = 1) ->
     return HotKeys(columns, {row.key: min(math.ceil(row.rows / size), most) for row in largest})
 
 
-def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    *,
-    spread_by: str,
-    hot: HotKeys,
-    how: str = "inner",
-) -> DataFrame:
-    """Inner or left join that salts the ``hot`` keys of ``left`` by the column ``spread_by``.
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: str, hot: HotKeys) -> DataFrame:
+    """Inner join that salts the ``hot`` keys of ``left`` by the column ``spread_by``.
 
     The partition count is fixed, because adaptive execution sizes tasks by their input and would
     run a join that multiplies rows in too few of them.
@@ -118,7 +115,7 @@ def spread_join(
         keys.append("_piece")
         left = left.withColumn("_piece", hot.piece(spread_by))
         right = right.withColumn("_piece", hot.each_piece())
-    return left.repartition(task_count(left.sparkSession), *keys).join(right, keys, how).drop("_piece")
+    return left.repartition(task_count(left.sparkSession), *keys).join(right, keys).drop("_piece")
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import floor_div
 from shoptrail.functions.id_lists import collect_ranked
-from shoptrail.functions.kernels import Batches, map_records, runs_of, sum_by_id, unnest
+from shoptrail.functions.kernels import Batches, map_records, runs_of, scale_lists, sum_by_id, unnest
 from shoptrail.operators.ordering import best_first, with_ordinal
 from shoptrail.operators.skew import HotKeys, piece_rows
 from shoptrail.runtime import task_count
@@ -60,10 +60,8 @@ def _weighted_vectors(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.nd
     """The ids and amounts that each batch of terms holds for each row."""
     for batch in batches:
         (aids, offsets), (values, _) = unnest(batch["aids"]), unnest(batch["values"])
-        rows, weights, diagonal = (
-            np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in ("row", "weight", "diagonal")
-        )
-        amounts = values * weights + diagonal * (aids == rows)
+        rows, diagonal = (np.repeat(batch[name].to_numpy(), np.diff(offsets)) for name in ("row", "diagonal"))
+        amounts = scale_lists(values, offsets, batch["weight"]) + diagonal * (aids == rows)
         for row, begin, end in runs_of(batch["row"]):
             if offsets[begin] < offsets[end]:
                 yield row, aids[offsets[begin] : offsets[end]], amounts[offsets[begin] : offsets[end]]

@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kernels import Batches, look_up, map_records, sum_by_id, unnest
+from shoptrail.functions.kernels import Batches, look_up, map_records, scale_lists, sum_by_id, unnest
 from shoptrail.operators.ordering import best_first, top_k
 from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
 from shoptrail.operators.sparse import to_cells
@@ -45,15 +45,16 @@ class _Head(NamedTuple):
     weight: int
     slack: int
     aids: np.ndarray
-    scores: np.ndarray
+    terms: np.ndarray
 
 
 def _heads(batches: Batches) -> Iterator[_Head]:
     for batch in batches:
         (aids, offsets), (scores, _) = unnest(batch["aids"]), unnest(batch["scores"])
+        terms = scale_lists(scores, offsets, batch["weight"])
         scalars = (batch[name].to_pylist() for name in ("query", "row", "weight", "slack"))
-        for *fields, begin, end in zip(*scalars, offsets, offsets[1:]):
-            yield _Head(*fields, aids[begin:end], scores[begin:end])
+        for *fields, begin, end in zip(*scalars, offsets.tolist(), offsets[1:].tolist()):
+            yield _Head(*fields, aids[begin:end], terms[begin:end])
 
 
 def _bound_scores(heads: list[_Head], k: int, error: float) -> tuple:
@@ -65,7 +66,7 @@ def _bound_scores(heads: list[_Head], k: int, error: float) -> tuple:
     def relaxed(ceiling: np.ndarray) -> np.ndarray:
         return ceiling - (ceiling * error).astype(np.int64)
 
-    aids, known = sum_by_id((head.aids, head.weight * head.scores) for head in heads)
+    aids, known = sum_by_id((head.aids, head.terms) for head in heads)
     kth = max(1, np.partition(known, -k)[-k] if len(known) >= k else 0)
     slack = np.int64(sum(head.slack for head in heads))
     if relaxed(slack) >= kth:
@@ -110,6 +111,24 @@ def _find_contenders(heads: DataFrame, k: int, error: float) -> DataFrame:
     return materialize(map_records(heads, bound_each, schema))
 
 
+def _read_until_bounded(
+    queries: DataFrame, strips: DataFrame, popular: HotKeys, k: int, error: float
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The contenders with the ``depth`` that bounded them, and tables of the queries that outgrew a task."""
+    can_go_deeper = F.col("n_strips") * _DEEPENING * _ROWS_PER_STRIP <= max_group_rows(queries.sparkSession)
+    passes, too_flat, pending, depth = [], [], queries, 1
+    while True:
+        contenders = _find_contenders(_read_heads(pending, strips, depth, popular), k, error)
+        passes.append(contenders.withColumn("depth", F.lit(depth)))
+        unbounded = contenders.where(~F.col("is_bounded"))
+        n_deeper, n_too_flat = unbounded.agg(F.count_if(can_go_deeper), F.count_if(~can_go_deeper)).first()
+        if n_too_flat:
+            too_flat.append(queries.join(unbounded.where(~can_go_deeper), "query", "left_semi"))
+        if not n_deeper:
+            return reduce(DataFrame.union, passes), too_flat
+        pending, depth = queries.join(unbounded.where(can_go_deeper), "query", "left_semi"), depth * _DEEPENING
+
+
 def _known_scores(contenders: DataFrame) -> DataFrame:
     entries = contenders.select("query", F.posexplode(F.arrays_zip("aids", "known")).alias("index", "entry"))
     return entries.selectExpr("query", "entry.aids AS aid", "entry.known AS score", "index + 1L AS rank")
@@ -142,21 +161,10 @@ def top_products(queries: DataFrame, strips: DataFrame, k: int, error: float = 0
     )
     strips = lookup_join(strips, queries.select("row").distinct(), ["row"], "left_semi")
 
-    passes, in_full = [], [queries.where(long_queries.is_hot())] if long_queries else []
-    pending, depth = queries.where(~long_queries.is_hot()), 1
-    can_go_deeper = F.col("n_strips") * _DEEPENING * _ROWS_PER_STRIP <= max_group_rows(spark)
-    while True:
-        contenders = _find_contenders(_read_heads(pending, strips, depth, popular), k, error)
-        passes.append(contenders.withColumn("depth", F.lit(depth)))
-        unbounded = contenders.where(~F.col("is_bounded"))
-        n_deeper, n_too_large = unbounded.agg(F.count_if(can_go_deeper), F.count_if(~can_go_deeper)).first()
-        if n_too_large:
-            in_full.append(queries.join(unbounded.where(~can_go_deeper), "query", "left_semi"))
-        if not n_deeper:
-            break
-        pending, depth = queries.join(unbounded.where(can_go_deeper), "query", "left_semi"), depth * _DEEPENING
+    contenders, too_flat = _read_until_bounded(queries.where(~long_queries.is_hot()), strips, popular, k, error)
+    in_full = [*too_flat, queries.where(long_queries.is_hot())] if long_queries else too_flat
 
-    contenders, is_settled = reduce(DataFrame.union, passes), F.size("lookups") == 0
+    is_settled = F.size("lookups") == 0
     terms = _known_scores(contenders.where(~is_settled)).drop("rank").union(_looked_up_terms(contenders, strips))
     if in_full:
         terms = terms.union(_all_terms(reduce(DataFrame.union, in_full), strips, popular))

@@ -11,7 +11,7 @@ The tables of an output folder are::
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +70,16 @@ def write_feature_tables(history: DataFrame, output_dir: str) -> DataFrame:
     return by_item.join(by_session, keys)
 
 
+def run_split_stages(stages: Stages, events: DataFrame, output_dir: str, settings: Settings) -> None:
+    """The time split and the validation sets as two stages of a resumable job."""
+
+    def cut_future() -> None:
+        write_validation_sets(read_events(events.sparkSession, f"{output_dir}/{FUTURE_PERIOD}"), output_dir, settings)
+
+    stages.run("time_split", lambda: write_time_split(events, output_dir, settings), uses=["holdout_days"])
+    stages.run("validation", cut_future, uses=["train_share", "seed", "cut_seed"])
+
+
 def prepare(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all of data preparation on JSON Lines files, resuming where an earlier run stopped.
 
@@ -79,11 +89,14 @@ def prepare(spark: SparkSession, input_path: str, output_dir: str, settings: Set
     def events_of(name: str) -> DataFrame:
         return read_events(spark, f"{output_dir}/{name}")
 
+    def write_features() -> None:
+        write_feature_tables(read_validation_sets(spark, output_dir, HISTORY), output_dir)
+
     stages = Stages(spark, output_dir, [input_path], settings)
-    stages.run("convert", lambda: conversion.convert_to_event_shards(spark, input_path, output_dir, settings))
-    stages.run("time_split", lambda: write_time_split(events_of(conversion.EVENTS), output_dir, settings))
-    stages.run("validation", lambda: write_validation_sets(events_of(FUTURE_PERIOD), output_dir, settings))
-    stages.run("features", lambda: write_feature_tables(read_validation_sets(spark, output_dir, HISTORY), output_dir))
+    convert = partial(conversion.convert_to_event_shards, spark, input_path, output_dir, settings)
+    stages.run("convert", convert, uses=["shard_events", "ts_unit"])
+    run_split_stages(stages, events_of(conversion.EVENTS), output_dir, settings)
+    stages.run("features", write_features)
 
     tables = {
         **{name: events_of(name) for name in (conversion.EVENTS, BASE_PERIOD, FUTURE_PERIOD)},

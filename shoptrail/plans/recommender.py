@@ -10,7 +10,7 @@ from shoptrail.functions.events import each_objective
 from shoptrail.models.rankers import BoostedTrees, Ranker
 from shoptrail.operators import candidates, evaluation, popularity, predictions
 from shoptrail.operators.covisitation import Covisitation
-from shoptrail.operators.splits import BASE_PERIOD, FUTURE_PERIOD, HISTORY, TRUTH
+from shoptrail.operators.splits import BASE_PERIOD, HISTORY, TRUTH
 from shoptrail.plans import preparation, ranking
 from shoptrail.plans.stages import Stages
 from shoptrail.settings import DEFAULTS, Settings
@@ -46,12 +46,10 @@ def train_and_submit(
 
     For training, candidates and popularity come from the log before the cutoff, features from the held-out
     histories and labels from their truth, so nothing leaks. For the submission, candidates come from the
-    whole log. A restart reuses the stages that are finished. Returns the submission as read back.
+    whole log. A restart reuses the stages that are finished, and new histories reuse the trained models.
+    Returns the submission as read back.
     """
 
-    def stored(name: str) -> DataFrame:
-        return read_events(spark, f"{output_dir}/{name}")
-
     def held_out(side: str) -> DataFrame:
         return preparation.read_validation_sets(spark, output_dir, side)
 
@@ -59,7 +57,7 @@ def train_and_submit(
         return read_output(spark, output_dir, ranking.DATASET, schemas.RANKER_DATASET)
 
     def write_dataset() -> None:
-        described = retrieve(stored(BASE_PERIOD), held_out(HISTORY), settings)
+        described = retrieve(read_events(spark, f"{output_dir}/{BASE_PERIOD}"), held_out(HISTORY), settings)
         labelled = candidates.with_labels(described, evaluation.ground_truth_labels(held_out(TRUTH)))
         write_by_fold(labelled, output_dir, ranking.DATASET)
 
@@ -74,11 +72,11 @@ def train_and_submit(
 
     events = read_events(spark, log_path)
     learner = BoostedTrees(trees=settings.trees, depth=settings.tree_depth, seed=settings.seed)
-    stages = Stages(spark, output_dir, [log_path, history_path], settings)
-    stages.run("time_split", lambda: preparation.write_time_split(events, output_dir, settings))
-    stages.run("validation", lambda: preparation.write_validation_sets(stored(FUTURE_PERIOD), output_dir, settings))
-    stages.run("dataset", write_dataset)
-    stages.run("train", lambda: ranking.train_ranker(dataset(), learner, output_dir))
+    stages = Stages(spark, output_dir, [log_path], settings)
+    preparation.run_split_stages(stages, events, output_dir, settings)
+    stages.run("dataset", write_dataset, uses=["candidates", "top_k"])
+    stages.run("train", lambda: ranking.train_ranker(dataset(), learner, output_dir), uses=["trees", "tree_depth"])
     stages.run("evaluate", validate)
-    stages.run("submit", submit)
+    stages.add_input(history_path)
+    stages.run("submit", submit, uses=["half_life_s"])
     return read_submission(spark, f"{output_dir}/{SUBMISSION}")

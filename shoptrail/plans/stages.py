@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,24 +19,30 @@ log = logging.getLogger(__name__)
 class Stages:
     """Runs a job's stages in order and skips those that an earlier run finished.
 
-    A marker, written after its stage, names the run of the stage before that it was built on. So a stage is
-    redone if it was stopped halfway, if an earlier one was redone, or if the inputs or settings changed.
+    A marker, written after its stage, records what the stage was built on: its settings and the run of the
+    stage before. So a stage is redone if it was stopped halfway, if one of its own settings has changed, or
+    if the input files or an earlier stage have.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, input_paths: Sequence[str], settings: Settings) -> None:
-        self._spark, self._folder = spark, f"{output_dir}/_stages"
-        self._built_on = hashlib.sha256(f"{files_digest(spark, input_paths)} {settings!r}".encode()).hexdigest()
+        self._spark, self._folder, self._settings = spark, f"{output_dir}/_stages", settings
+        self._previous = files_digest(spark, input_paths)
 
-    def run(self, name: str, build: Callable[[], object]) -> None:
-        """Call ``build``, which must replace the stage's outputs, unless the stage is finished."""
+    def run(self, name: str, build: Callable[[], object], uses: Sequence[str] = ()) -> None:
+        """Call ``build``, which replaces the stage's outputs and ``uses`` some settings, unless it is finished."""
         path = f"{self._folder}/{name}"
-        built_on, _, run_id = (files.read_text(self._spark, path) or "").partition(" ")
-        if built_on == self._built_on:
+        basis = json.dumps({"after": self._previous, **{key: getattr(self._settings, key) for key in uses}})
+        run_id, _, built_on = (files.read_text(self._spark, path) or "").partition(" ")
+        if built_on == basis:
             log.info("stage %s is already finished", name)
         else:
             log.info("stage %s starts", name)
             files.write_text(self._spark, path, "unfinished")
             build()
             run_id = uuid.uuid4().hex
-            files.write_text(self._spark, path, f"{self._built_on} {run_id}")
-        self._built_on = run_id
+            files.write_text(self._spark, path, f"{run_id} {basis}")
+        self._previous = run_id
+
+    def add_input(self, path: str) -> None:
+        """Make the stages from here on depend on more input files."""
+        self._previous += files_digest(self._spark, [path])

@@ -66,6 +66,21 @@ FULL JOIN (
 """
 
 
+def covis_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the transition and popular candidates their co-visitation scores, so that a ranker can compare them."""
+    events, history = read_tables(spark, data_dir, "session_events", "history_events")
+    proposed = candidates.transition_candidates(events, history).union(candidates.popular_candidates(events, history))
+    return Covisitation.fit(events).score(history, proposed.select("session", "aid").distinct())
+
+
+COVIS_SCORES_SQL = f"""
+WITH {_OFFERS}
+SELECT session, aid, coalesce(score, 0) AS score
+FROM (SELECT DISTINCT session, aid FROM offers WHERE source = 'transition' OR (source = 'popular' AND rank <= 20))
+LEFT JOIN covisited USING (session, aid)
+"""
+
+
 def candidate_recall_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of what sessions do next each source, and their pool, retrieves at depths 10, 20 and 50."""
     events, history, truth = read_tables(spark, data_dir, "session_events", "history_events", "followup_events")

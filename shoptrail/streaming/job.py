@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import schemas
+from shoptrail.sources import files
 from shoptrail.sources.incremental import IncrementalTable
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3
@@ -19,10 +19,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def stream_feed(spark: SparkSession, path: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """The deliveries in the Parquet files that arrive in a folder, or in a single file, as a stream."""
-    # A file stream takes a folder or a pattern. A pattern that matches only the path serves both cases.
-    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    reader = spark.readStream.schema(schemas.EVENT_FEED).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(pattern)
+    if files.is_file(spark, path):
+        # A file stream takes a folder or a pattern, so a single file is given as a pattern that only it matches.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schemas.EVENT_FEED).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
 
 def store_batch(table: IncrementalTable, rows: DataFrame, batch_id: int) -> str:

@@ -78,6 +78,10 @@ def test_retrieval_is_exact_although_rows_are_cut_short(spark, limit_groups, n_r
     lists = [(session, *entry) for session, entries in best.items() for entry in entries]
     assert rows_of(model.recommend(clicks(spark, histories), k)) == sorted(lists)
 
+    proposed = [(session, aid) for session, aids in histories.items() for aid in {aids[0], 79, 500}]
+    scores = model.score(clicks(spark, histories), table(spark, proposed, "session bigint, aid bigint"))
+    assert rows_of(scores) == sorted((*pair, true_scores(matrix, histories[pair[0]])[pair[1]]) for pair in proposed)
+
     others = defaultdict(dict)
     for (x, y), score in matrix.items():
         if x != y:

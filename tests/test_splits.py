@@ -84,7 +84,7 @@ def test_stages_are_redone_when_anything_before_them_changes(spark, tmp_path):
         built = []
         stages = Stages(spark, str(tmp_path / "out"), [str(source)], Settings(**settings))
         for name in "xyz":
-            stages.run(name, lambda name=name: built.append(name))
+            stages.run(name, lambda name=name: built.append(name), uses=["seed"] if name == "x" else ["trees"])
         return "".join(built)
 
     assert [run(), run(), run(seed=1), run(seed=1)] == ["xyz", "", "xyz", ""]
@@ -92,6 +92,7 @@ def test_stages_are_redone_when_anything_before_them_changes(spark, tmp_path):
     assert run(seed=1) == "yz"
     source.write_text("ab")
     assert run(seed=1) == "xyz"
+    assert [run(seed=1, top_k=5), run(seed=1, trees=1)] == ["", "yz"]
 
 
 def test_a_stopped_preparation_resumes_to_the_same_outputs(spark, tmp_path, monkeypatch, caplog):
