@@ -56,6 +56,11 @@ def rows_of(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame):
+    """The physical plan of a DataFrame as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def database(data_dir):
     """A DuckDB connection with a view for every input table of a data folder."""
     connection = duckdb.connect()

@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail.functions.events import DAY_MS
 from shoptrail.operators import features, popularity, profiling
-from tests.support import WORKED_EXAMPLE, clicks, rows_of, table
+from tests.support import WORKED_EXAMPLE, clicks, plan_of, rows_of, table
 
 
 @pytest.fixture
@@ -27,9 +27,8 @@ def test_session_item_features(events):
     ]
 
 
-def test_session_item_features_take_one_shuffle(events, capsys):
-    features.session_item_features(events).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+def test_session_item_features_take_one_shuffle(events):
+    assert plan_of(features.session_item_features(events)).count("Exchange") == 1
 
 
 def test_session_features(events):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators import ordering, skew
-from tests.support import in_order, rows_of, table
+from tests.support import in_order, plan_of, rows_of, table
 
 HOT = 1
 
@@ -68,12 +68,11 @@ def test_ordinals_and_running_totals_continue_across_ranges(spark):
     assert rows_of(totals, "at", "value_so_far", "value_total") == [(n, sums[n], sums[-1]) for n in range(200)]
 
 
-def test_top_k_limits_groups_before_the_shuffle(skewed, capsys):
+def test_top_k_limits_groups_before_the_shuffle(skewed):
     _, frame = skewed
     best = ordering.top_k(frame, ["key"], [F.desc("value")], 2)
     assert rows_of(best.where(F.col("key") == HOT), "rank", "value") == [(1, 300), (2, 299)]
-    best.explain()
-    assert "row_number(), 2, Partial" in capsys.readouterr().out
+    assert "row_number(), 2, Partial" in plan_of(best)
 
 
 def test_spread_join_equals_a_plain_join(spark, skewed):

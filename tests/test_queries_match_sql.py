@@ -1,31 +1,41 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from shoptrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from shoptrail.queries.catalog import all_queries
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_matches_sql, plan_of, statement_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
-each_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@each_stated_query
-def test_on_sample_data(spark, sample_dir, query, capsys):
-    result = query(spark, sample_dir)
-    assert_matches_sql(result, statement_of(query), sample_dir)
-    result.explain()
-    plan = capsys.readouterr().out
+def compare(session, query, data_dir):
+    result = query(session, data_dir)
+    plan = plan_of(result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-
-
-@each_stated_query
-def test_on_awkward_data_with_hot_keys_split(spark, awkward_dir, limit_groups, query):
-    limit_groups(100)
-    assert_matches_sql(query(spark, awkward_dir), statement_of(query), awkward_dir)
-
-
-@each_stated_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), statement_of(query), empty_dir)
+    assert_matches_sql(result, statement_of(query), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Starts all selected cases side by side, because one query on tiny tables leaves most cores idle."""
+    splitting_hot_keys = spark.newSession()
+    splitting_hot_keys.conf.set(MAX_GROUP_ROWS_SETTING, "100")
+    setups = {"sample": (spark, sample_dir), "awkward": (splitting_hot_keys, awkward_dir), "empty": (spark, empty_dir)}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in cases:
+        session, data_dir = setups[case["tables"]]
+        running[case["name"], case["tables"]] = pool.submit(compare, session, STATED[case["name"]], data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
