@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
-_RECORDS_PER_BATCH = 1000
 _INT64_END = 2**63
 
 
-def map_records(frame: DataFrame, kernel: Callable[[Batches], Iterator[tuple]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a kernel that yields one tuple, typically of arrays, per output row."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def batched(batches: Batches) -> Batches:
-        records = kernel(batches)
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return frame.mapInArrow(batched, struct)
-
-
 def unnest(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All elements of a column of lists, and the offsets at which the lists begin and end."""
     offsets = lists.offsets.to_numpy()

@@ -7,12 +7,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.dense import block_of, map_blocks
+from shoptrail.operators.blocks import block_of, map_blocks
 from shoptrail.operators.skew import find_hot_keys, max_group_rows, with_group_totals
-from shoptrail.runtime import materialize, task_count
+from shoptrail.runtime import materialize, materialize_as_table, task_count
 
 _STEPS_PER_CHECKPOINT = 2
 _NODE = ("is_hub", "aid")
@@ -68,6 +68,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, steps: int = 20, damping: float
     return values.where(~F.col("is_hub")).drop("is_hub")
 
 
+def _undirected(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+
+
 def _join_block(edges: pa.Table) -> pa.Table:
     """Map each node of a block's edges to the node of lowest draw that those edges connect it with."""
     ends = np.concatenate([edges["low"].to_numpy(), edges["high"].to_numpy()])
@@ -113,7 +117,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         merges.append(materialize(_choose_leaders(edges, n_blocks, seed)))
         merged = _renamed(_renamed(edges, "low", merges[-1]), "high", merges[-1]).where("low != high")
-        edges = materialize(merged.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct())
+        edges = materialize_as_table(merged.select(_undirected("low", "high")).distinct())
 
     # Later passes are smaller, so the merges are composed from the last one backwards.
     members = merges.pop()
@@ -126,5 +130,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def mutual_links(neighbors: DataFrame) -> DataFrame:
     """``low, high`` for the items that are each other's neighbours."""
-    ends = [F.least("aid_x", "aid_y").alias("low"), F.greatest("aid_x", "aid_y").alias("high")]
-    return neighbors.groupBy(*ends).count().where("count = 2").drop("count")
+    return neighbors.groupBy(_undirected("aid_x", "aid_y")).count().where("count = 2").drop("count")

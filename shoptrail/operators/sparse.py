@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import floor_div
 from shoptrail.functions.id_lists import collect_ranked
-from shoptrail.functions.kernels import Batches, map_records, runs_of, scale_lists, sum_by_id, unnest
+from shoptrail.functions.kernels import Batches, runs_of, scale_lists, sum_by_id, unnest
+from shoptrail.operators.blocks import map_records
 from shoptrail.operators.ordering import best_first, with_ordinal
 from shoptrail.operators.skew import HotKeys, piece_rows
 from shoptrail.runtime import task_count

@@ -24,7 +24,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.kernels import Batches, look_up, map_records, scale_lists, sum_by_id, unnest
+from shoptrail.functions.kernels import Batches, look_up, scale_lists, sum_by_id, unnest
+from shoptrail.operators.blocks import map_records
 from shoptrail.operators.ordering import best_first, top_k
 from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
 from shoptrail.operators.sparse import to_cells

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -62,6 +61,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, from which the optimizer learns the true size.
+
+    A checkpoint inherits the estimate of its plan. Where a loop joins a result with itself, that number
+    multiplies its digits in every pass until planning stalls.
+    """
+    path = f"{scratch_dir(frame.sparkSession, 'table')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose work is far larger than its input, which Spark would undersize."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -73,12 +83,6 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def block_count(spark: SparkSession, n_rows: int, rows_per_block: int) -> int:
-    """Enough blocks to keep each near ``rows_per_block`` rows at most and every core busy."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(n_rows / rows_per_block / cores))
-
-
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread a scan of a few files before costly per-row work. A large scan is left alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

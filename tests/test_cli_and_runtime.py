@@ -64,6 +64,13 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_written_table_keeps_size_estimates_from_compounding(spark):
+    frame = spark.range(10)
+    for _ in range(4):
+        frame = runtime.materialize_as_table(frame.join(frame, "id").join(frame, "id"))
+    assert frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail.functions.events import DAY_MS
 from shoptrail.operators import features, popularity, profiling
+from shoptrail.sources.tables import read_events
 from tests.support import WORKED_EXAMPLE, clicks, plan_of, rows_of, table
 
 
@@ -27,6 +28,12 @@ def test_session_item_features(events):
     ]
 
 
+def test_shards_from_other_tools_may_lack_seq_and_have_narrow_ids(spark, events, tmp_path):
+    events.selectExpr("session", "int(aid) AS aid", "ts", "type").write.parquet(f"{tmp_path}/events")
+    foreign = read_events(spark, f"{tmp_path}/events")
+    assert rows_of(features.session_item_features(foreign)) == rows_of(features.session_item_features(events))
+
+
 def test_session_item_features_take_one_shuffle(events):
     assert plan_of(features.session_item_features(events)).count("Exchange") == 1
 
