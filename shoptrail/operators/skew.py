@@ -118,6 +118,27 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_
     return left.repartition(task_count(left.sparkSession), *keys).join(right, keys).drop("_piece")
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Inner, left or semi join with a table of few rows per key, salting the hot keys of ``left`` by ``spread_by``.
+
+    Unless ``hot`` is given, ``left`` is read once more to find them. Adaptive execution remains free to
+    broadcast a side that it measures to be small.
+    """
+    hot = find_hot_keys(left, on) if hot is None else hot
+    if not hot:
+        return left.join(right, list(on), how)
+    pieces, copies = left.withColumn("_piece", hot.piece(spread_by)), right.withColumn("_piece", hot.each_piece())
+    return pieces.join(copies, [*on, "_piece"], how).drop("_piece")
+
+
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left or semi join with a narrow table that has one row per key, whatever the skew of ``left``.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from shoptrail.sources import files
 
 Input = TypeVar("Input")
 Output = TypeVar("Output")
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_CONCURRENT_JOBS = 6
 
@@ -36,7 +38,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def _runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,15 +63,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def _write_and_read(frame: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_as_table(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, from which the optimizer learns the true size.
 
     A checkpoint inherits the estimate of its plan. Where a loop joins a result with itself, that number
-    multiplies its digits in every pass until planning stalls.
+    multiplies its digits in every pass until planning stalls. ``options`` go to the Parquet writer.
     """
-    path = f"{scratch_dir(frame.sparkSession, 'table')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, f"{scratch_dir(frame.sparkSession, 'table')}/rows", options or {})
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize_as_table` whose tables are removed at the end of the block."""
+    with files.temporary_folder(spark, checkpoint_root(spark), f"work-{uuid.uuid4().hex}") as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}", {})
 
 
 def task_count(spark: SparkSession) -> int:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, which means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at the path."""
     filesystem, location = _locate(spark, path)
@@ -87,3 +95,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Make a new folder below ``parent`` that is removed again at the end of the block."""
+    path = make_temporary_folder(spark, parent, name)
+    filesystem, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
