@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.blocks import block_of, map_blocks
-from shoptrail.operators.skew import find_hot_keys, max_group_rows, with_group_totals
+from shoptrail.operators.skew import find_hot_keys, max_group_rows, salted_join, with_group_totals
 from shoptrail.runtime import materialize, materialize_as_table, task_count
 
 _STEPS_PER_CHECKPOINT = 2
@@ -29,8 +29,9 @@ def _links_with_hub(nodes: DataFrame, edges: DataFrame, n_nodes: int) -> tuple[D
     from_hub = nodes.select(F.lit(True), F.lit(0), "aid", F.lit(1 / n_nodes))
     links = direct.union(from_hub).withColumn("to_hub", F.lit(False))
     dead_ends = materialize(nodes.join(edges.selectExpr("aid_x AS aid").distinct(), "aid", "left_anti"))
+    popular = find_hot_keys(edges, ["aid_y"]).on("target")
     to_hub = (
-        links.join(dead_ends.toDF("target"), "target")
+        salted_join(links, dead_ends.toDF("target"), ["target"], spread_by="aid", hot=popular)
         .groupBy(*_NODE)
         .agg(F.sum("share").alias("share"), F.lit(0).alias("target"), F.lit(True).alias("to_hub"))
     )
@@ -97,10 +98,14 @@ def _choose_leaders(edges: DataFrame, n_blocks: int, seed: int) -> DataFrame:
     return proposals.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
-def _renamed(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = frame.join(leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(frame.columns)
+def _renamed(frame: DataFrame, leaders: DataFrame, **spread_by: str) -> DataFrame:
+    """Replace the nodes in some columns by their leaders, where they have one. Each names a column to salt by."""
+    renamed = frame
+    for column, other in spread_by.items():
+        hot, named = find_hot_keys(frame, [column]), leaders.toDF(column, "_leader")
+        renamed = salted_join(renamed, named, [column], "left", spread_by=other, hot=hot)
+        renamed = renamed.withColumn(column, F.coalesce("_leader", column)).select(frame.columns)
+    return renamed
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -116,15 +121,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if n_blocks == 0:
             break
         merges.append(materialize(_choose_leaders(edges, n_blocks, seed)))
-        merged = _renamed(_renamed(edges, "low", merges[-1]), "high", merges[-1]).where("low != high")
+        merged = _renamed(edges, merges[-1], low="high", high="low").where("low != high")
         edges = materialize_as_table(merged.select(_undirected("low", "high")).distinct())
 
     # Later passes are smaller, so the merges are composed from the last one backwards.
     members = merges.pop()
     while merges:
-        members = materialize(_renamed(merges.pop(), "leader", members))
-    hot = find_hot_keys(members, ["leader"])
-    named = with_group_totals(members, hot, component=F.min("node"), component_size=F.count("*"))
+        members = materialize_as_table(_renamed(merges.pop(), members, leader="node"))
+    names = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    named = salted_join(members, materialize_as_table(names), ["leader"], spread_by="node")
     return named.select(F.col("node").alias("aid"), "component", "component_size")
 
 

@@ -7,6 +7,7 @@ hot changes the speed of a job, never its result.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.runtime import materialize, task_count
 
+log = logging.getLogger(__name__)
+
 MAX_GROUP_ROWS_SETTING = "spark.shoptrail.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
@@ -31,6 +34,9 @@ _PIECES_PER_TASK = 4
 # By default a lookup table of up to a million narrow rows is broadcast.
 _BROADCAST_ROWS_PER_GROUP_ROW = 10
 
+# A sieve has at most this many words of 64 bits, which bounds its broadcast.
+_SIEVE_WORDS = 1 << 20
+
 # A key at the limit has this many rows in the sample, so its size is known to about 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
@@ -100,6 +106,8 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str], fan_out: int = 1) ->
         .orderBy(F.desc("rows"))
         .take(MAX_HOT_KEYS)
     )
+    if len(largest) == MAX_HOT_KEYS:
+        log.warning("keys of %s with up to %d rows are too many to split and stay whole", columns, largest[-1].rows)
     size, most = max(1.0, limit / PIECES_PER_LIMIT), _PIECES_PER_TASK * task_count(spark)
     return HotKeys(columns, {row.key: min(math.ceil(row.rows / size), most) for row in largest})
 
@@ -153,6 +161,19 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return ordinary.union(left.where(hot.is_hot()).join(F.broadcast(right.where(hot.is_hot())), keys, how))
 
 
+def sieve(wide: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most rows of ``wide`` whose key is not ``wanted``, before a join would shuffle them.
+
+    The wanted keys set bits in a bitmap of bounded size. No wanted row is lost, but the fuller the bitmap,
+    the more other rows stay too.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(*on), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = wide.select("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(wide.columns)
+
+
 def with_group_totals(frame: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add aggregates over each key of ``hot.columns`` to all of that key's rows.
 

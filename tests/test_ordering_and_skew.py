@@ -97,3 +97,24 @@ def test_group_totals_reach_hot_and_ordinary_rows(skewed):
     sizes = Counter(row[0] for row in rows)
     totals = skew.with_group_totals(frame, skew.find_hot_keys(frame, ["key"]), size=F.count("*"))
     assert rows_of(totals) == in_order((*row, sizes[row[0]]) for row in rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_equals_a_plain_join(spark, skewed, how):
+    _, frame = skewed
+    right = table(spark, [(HOT, "a"), (HOT, "b"), (2, "c")], "key bigint, name string")
+    joined = skew.salted_join(frame, right, ["key"], how, spread_by="value")
+    assert "_piece" in plan_of(joined)
+    assert rows_of(joined) == rows_of(frame.join(right, "key", how))
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    kept = set(rows_of(skew.sieve(spark.range(-50_000, 50_000), spark.range(-3000, 3000, 3), ["id"])))
+    assert kept >= {(key,) for key in range(-3000, 3000, 3)}
+    assert len(kept) < 1020
+
+
+def test_hot_keys_beyond_the_list_are_reported(skewed, monkeypatch, caplog):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
+    skew.find_hot_keys(skewed[1], ["key"], fan_out=50)
+    assert "stay whole" in caplog.text
