@@ -43,7 +43,8 @@ def session_features(events: DataFrame, keys: Sequence[str] = ("session",)) -> D
 def _with_item_gaps(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``place`` from 1, ``reverse_position`` and ``gap_ms`` since the same item (0 for its first event).
 
-    Both windows share one shuffle, because rows that are grouped by session are grouped by its items too.
+    Without a hot session both windows share one shuffle, because rows that are grouped by session are grouped by
+    its items too. Within a hot session, only the items that are hot themselves are split.
     """
 
     def gap(window: WindowSpec) -> dict[str, Column]:
@@ -52,7 +53,8 @@ def _with_item_gaps(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = find_hot_keys(events, keys)
     placed = in_session_order(events.select(*keys, "aid", "ts", "seq", "type"), keys=keys, hot=hot)
     placed = placed.selectExpr(*keys, "aid", "ts", "type", "position AS place", "length - position AS reverse_position")
-    return in_sequence(placed, [*keys, "aid"], ["place"], gap, 1, hot).drop("position", "length")
+    hot_items = hot and find_hot_keys(events.where(hot.is_hot()), [*keys, "aid"])
+    return in_sequence(placed, [*keys, "aid"], ["place"], gap, 1, hot_items).drop("position", "length")
 
 
 def session_item_features(events: DataFrame, keys: Sequence[str] = ("session",)) -> DataFrame:
@@ -75,6 +77,19 @@ def session_item_features(events: DataFrame, keys: Sequence[str] = ("session",))
     )
 
 
+def session_item_counts(events: DataFrame) -> DataFrame:
+    """Just the counts and ``isin_0_last_rank`` of :func:`session_item_features`, which need no gaps."""
+    return (
+        in_session_order(events.select("session", "aid", "ts", "seq", "type"))
+        .groupBy("session", "aid")
+        .agg(
+            F.count("*").alias("isin_0_count"),
+            *count_each_type("isin_0_"),
+            F.min(F.col("length") - F.col("position")).alias("isin_0_last_rank"),
+        )
+    )
+
+
 def event_features(events: DataFrame) -> DataFrame:
     """Each event's place in its session, type flags, type weight and seconds since the same item."""
     return _with_item_gaps(events, ["session"]).select(
@@ -130,7 +145,7 @@ def session_gap_features(events: DataFrame) -> DataFrame:
 def type_sequences(events: DataFrame, n_events: int = 5) -> DataFrame:
     """The types of each session's last events as text, oldest first. Odd types are written as ``other``."""
     word = F.when(is_objective(), F.col("type")).otherwise("other")
-    latest = top_k(events.select("session", "ts", "seq", word.alias("word")), ["session"], latest_first(), n_events)
+    latest = top_k(events.withColumn("word", word), ["session"], latest_first(), n_events)
     return latest.groupBy("session").agg(
         F.array_join(F.reverse(collect_ranked("word")), " ").alias("type_sequence")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import floor_div
-from shoptrail.operators.skew import HotKeys, find_hot_keys, piece_rows
+from shoptrail.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, piece_rows
 from shoptrail.runtime import materialize, task_count
 
 Order = Sequence[Column | str]
@@ -27,7 +27,7 @@ def best_first(score: str = "score", item: str = "aid", decimals: int | None = N
 
 def latest_first() -> list[Column]:
     """The order of a session's events, reversed."""
-    return [F.desc("ts"), F.desc("seq")]
+    return [F.desc("ts"), F.desc("seq"), F.desc("aid")]
 
 
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -50,9 +50,12 @@ def _range_offsets(sums: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """Add ``<column>_before``, the sum over the group's earlier ranges, and ``<column>_total``, for broadcast.
 
     ``sums`` has one row per group and range. Ranges are consecutive, so that is at most the number of
-    ranges plus the number of groups, however many rows they hold.
+    ranges plus the number of groups, however many rows they hold. More groups than can be hot are refused.
     """
-    table = sums.toArrow().to_pandas().sort_values("_range")
+    bound = task_count(sums.sparkSession) + MAX_HOT_KEYS
+    table = sums.limit(bound + 1).toArrow().to_pandas().sort_values("_range")
+    if len(table) > bound:
+        raise ValueError(f"over {MAX_HOT_KEYS} groups of {list(keys)}: use a window for all but the largest")
     groups = table.groupby(list(keys) or (lambda _: "all"), dropna=False)
     for name in columns:
         table[f"{name}_before"] = groups[name].cumsum() - table[name]

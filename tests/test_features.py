@@ -5,7 +5,7 @@ import math
 import pytest
 
 from shoptrail.functions.events import DAY_MS
-from shoptrail.operators import features, popularity, profiling
+from shoptrail.operators import features, ordering, popularity, profiling
 from shoptrail.sources.tables import read_events
 from tests.support import WORKED_EXAMPLE, clicks, plan_of, rows_of, table
 
@@ -111,3 +111,19 @@ def test_decay_halves_with_each_half_life(spark):
     assert rows_of(popularity.decayed_popularity(events, 10)) == [("carts", 5, 1.75, 3), ("carts", 6, 2, 2)]
     assert rows_of(popularity.top_items(events, 1), "aid") == [(5,)]
     assert rows_of(popularity.top_items(events, 1, half_life_s=10), "aid") == [(6,)]
+
+
+def test_the_items_of_a_robot_session_are_not_collected(spark, monkeypatch):
+    collected, range_offsets = [], ordering._range_offsets
+
+    def counting(sums, *rest):
+        collected.append(sums.count())
+        return range_offsets(sums, *rest)
+
+    monkeypatch.setattr(ordering, "_range_offsets", counting)
+    robot = spark.range(600_000).selectExpr(
+        "1L AS session", "id AS seq", "if(id % 3 = 0, 0, id) AS aid", "1000 * id AS ts", "'clicks' AS type"
+    )
+    found = features.session_item_features(robot).groupBy("isin_0_count", "isin_0_aid_gap_max").count()
+    assert rows_of(found) == [(1, 0, 400_000), (200_000, 3, 1)]
+    assert collected == [8, 8]

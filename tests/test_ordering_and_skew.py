@@ -110,11 +110,16 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
 
 def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
     kept = set(rows_of(skew.sieve(spark.range(-50_000, 50_000), spark.range(-3000, 3000, 3), ["id"])))
-    assert kept >= {(key,) for key in range(-3000, 3000, 3)}
-    assert len(kept) < 1020
+    wanted = {(key,) for key in range(-3000, 3000, 3)}
+    assert kept >= wanted and len(kept - wanted) < 20
 
 
 def test_hot_keys_beyond_the_list_are_reported(skewed, monkeypatch, caplog):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     skew.find_hot_keys(skewed[1], ["key"], fan_out=50)
     assert "stay whole" in caplog.text
+
+
+def test_ordinals_refuse_an_unbounded_number_of_groups(spark):
+    with pytest.raises(ValueError, match="groups of"):
+        ordering.with_ordinal(spark.range(2 * skew.MAX_HOT_KEYS), ["id"], ["id"])
