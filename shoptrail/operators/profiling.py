@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import DAY_MS, count_each_type, is_objective, utc_day
+from shoptrail.functions.events import DAY_MS, OBJECTIVES, count_each_type, is_objective, utc_day
+from shoptrail.functions.vectors import is_usable
 from shoptrail.operators.ordering import in_sequence, top_k
 from shoptrail.operators.skew import find_hot_keys
 
@@ -173,3 +177,35 @@ def split_sessions(events: DataFrame, shard: str = "shard") -> DataFrame:
         )
         .where(F.col("n_shards") > 1)
     )
+
+
+def cold_start_shares(sides: Mapping[str, DataFrame], log: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """Per named table and ``event_type``, the events whose item the log lacks, or a usable vector, as counts and shares.
+
+    No source that relies on the one or the other can retrieve such an item. The types are the objectives,
+    ``other`` and ``all``, each with a row even if it has no events. Events are counted per item before any join.
+    """
+    kind = F.when(is_objective(), F.col("type")).otherwise("other").alias("kind")
+    tables = (events.select(F.lit(side).alias("side"), kind, "aid") for side, events in sides.items())
+    logged = log.select("aid", F.lit(True).alias("logged")).distinct()
+    encoded = item_vectors.where(is_usable(F.col("embedding"))).select("aid", F.lit(True).alias("encoded"))
+    unseen, no_vector = F.isnull("logged"), F.isnull("encoded")
+    cases = {"unseen": unseen, "no_vector": no_vector, "either": unseen | no_vector, "both": unseen & no_vector}
+    sums = [F.sum(F.when(applies, F.col("count"))).alias(f"n_{name}") for name, applies in cases.items()]
+    counts = (
+        reduce(DataFrame.union, tables)
+        .groupBy("side", "kind", "aid")
+        .count()
+        .join(logged, "aid", "left")
+        .join(encoded, "aid", "left")
+        .withColumn("event_type", F.explode(F.array("kind", F.lit("all"))))
+        .groupBy("side", "event_type")
+        .agg(F.sum("count").alias("n_events"), *sums)
+    )
+    grid = log.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(sides))).alias("side"))
+    return (
+        grid.withColumn("event_type", F.explode(F.lit([*OBJECTIVES, "other", "all"])))
+        .join(counts, ["side", "event_type"], "left")
+        .fillna(0)
+        .withColumns({f"{name}_share": F.try_divide(f"n_{name}", "n_events") for name in cases})
+    )
