@@ -31,7 +31,7 @@ def test_pagerank_spreads_dead_ends_over_all_nodes(spark, steps):
     np.testing.assert_allclose([score for _, score in rows_of(scores)], expected)
 
 
-@pytest.mark.parametrize("limit", [100_000, 1], ids=["in blocks", "by joins"])
+@pytest.mark.parametrize("limit", [100_000, 1], ids=["ordinary", "all keys hot"])
 def test_a_walk_loses_what_reaches_a_dead_end(spark, limit_groups, limit):
     limit_groups(limit)
     start = np.array([0.5, 0, 0, 0, 0.25, 0.25])
@@ -43,12 +43,23 @@ def test_a_walk_loses_what_reaches_a_dead_end(spark, limit_groups, limit):
     np.testing.assert_allclose([score for _, score in rows_of(found, "aid", "score")], expected)
 
 
-def test_a_graph_too_large_for_a_task_is_walked_by_joins(spark, limit_groups, monkeypatch):
-    limit_groups(1)
-    monkeypatch.setattr(walks, "_walk_in_blocks", lambda *_: pytest.fail("the graph was sent to every block"))
+def test_an_item_in_most_histories_and_those_it_leads_to_are_split(spark, limit_groups, monkeypatch):
+    limit_groups(100)
+    n_split, spread_join = [], walks.spread_join
+
+    def counting(*sides, hot, **more):
+        n_split.append(len(hot.pieces_by_hash))
+        return spread_join(*sides, hot=hot, **more)
+
+    monkeypatch.setattr(walks, "spread_join", counting)
     ring = table(spark, [(n, (n + step) % 60, step) for n in range(60) for step in (1, 3)], schemas.COVISITATION)
-    found = walks.two_hop_candidates(clicks(spark, {1: [58]}), ring)
-    assert rows_of(found, "rank", "aid", "score") == [(1, 4, 9 / 16), (2, 2, 6 / 16), (3, 0, 1 / 16)]
+    starts = {session: 58 if session % 10 else session % 60 for session in range(300)}
+    found = walks.two_hop_candidates(clicks(spark, {session: [aid] for session, aid in starts.items()}), ring)
+    ends = [(1, 6, 9 / 16), (2, 4, 6 / 16), (3, 2, 1 / 16)]
+    assert rows_of(found, "session", "rank", "aid", "score") == [
+        (session, rank, (aid + distance) % 60, score) for session, aid in starts.items() for rank, distance, score in ends
+    ]
+    assert n_split[-2:] == [3, 3]
 
 
 def test_components_of_long_paths_and_a_star_across_many_blocks(spark, limit_groups):
