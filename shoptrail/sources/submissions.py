@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ _LOG_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# These characters are percent-encoded in a log. So a row is one line, which lets tasks share a file, and no
+# value reads as the mark for null.
+_LOG_ESCAPES = [(character, quote(character)) for character in "%\\\n\r\0"]
+
 
 class SubmissionError(ValueError):
     """Rows that are about to be submitted break the format."""
@@ -64,11 +71,20 @@ def read_as_run(spark: SparkSession, path: str, run_name: str) -> DataFrame:
     return with_line_numbers(_scan(spark, path)).withColumn("run_name", F.lit(run_name))
 
 
+def _replace_in_texts(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name in ("run_name", "session_type", "candidates")}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
 def write_submission_log(rows: DataFrame, path: str) -> None:
-    """Write the numbered rows of several submissions to a new CSV folder without altering any value."""
-    rows.select("line_no", "run_name", "session_type", "session", "candidates").write.csv(path, **_LOG_FORMAT)
+    """Write the numbered rows of several submissions to a new CSV folder, from which every value reads back."""
+    rows = rows.select("line_no", "run_name", "session_type", "session", "candidates")
+    _replace_in_texts(rows, _LOG_ESCAPES).write.csv(path, **_LOG_FORMAT)
 
 
 def read_submission_log(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, run_name, session_type, session, candidates`` from CSV files with that header."""
-    return spark.read.csv(path, schemas.SUBMISSION_LOG, multiLine=True, enforceSchema=False, **_LOG_FORMAT)
+    rows = spark.read.csv(path, schemas.SUBMISSION_LOG, enforceSchema=False, **_LOG_FORMAT)
+    return _replace_in_texts(rows, ((code, character) for character, code in reversed(_LOG_ESCAPES)))
