@@ -87,6 +87,13 @@ def cut_sessions(events: DataFrame, seed: int = 189) -> DataFrame:
     return in_session_order(events).withColumn("side", side).drop("length")
 
 
+def dropped_sessions(events: DataFrame) -> DataFrame:
+    """The rows that :func:`cut_sessions` marks as dropped, found without putting any session in order."""
+    others = [name for name in events.columns if name != "session"]
+    sessions = events.groupBy("session").agg(F.count("*").alias("position"), *(F.first(c).alias(c) for c in others))
+    return sessions.where("position = 1").select(*events.columns, "position", F.lit(DROPPED).alias("side"))
+
+
 def leakage_audit(history: DataFrame, truth: DataFrame, training_log: DataFrame) -> DataFrame:
     """``session, problem`` for each way in which a labelled session breaks the rules of a clean split."""
     seen = history.select("session", "seq", "fold", F.col("ts").alias("history_ts"))

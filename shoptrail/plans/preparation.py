@@ -49,9 +49,9 @@ def write_validation_sets(future: DataFrame, output_dir: str, settings: Settings
     Returns every event with its ``position``, ``fold`` and ``side``. Sessions of one event take part in the
     draw but are not stored.
     """
-    cut = splits.cut_sessions(splits.assign_folds(future, settings.train_share, settings.seed), settings.cut_seed)
-    stored = write_output(cut.where(F.col("side") != DROPPED), output_dir, VALIDATION, ["fold", "side"])
-    return stored.unionByName(cut.where(F.col("side") == DROPPED))
+    folded = splits.assign_folds(future, settings.train_share, settings.seed)
+    cut = splits.cut_sessions(folded, settings.cut_seed).where(F.col("side") != DROPPED)
+    return write_output(cut, output_dir, VALIDATION, ["fold", "side"]).unionByName(splits.dropped_sessions(folded))
 
 
 def read_validation_sets(spark: SparkSession, output_dir: str, side: str | None = None) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json_lines import BLANK, OK
 from shoptrail.operators.ordering import with_ordinal
-from shoptrail.operators.records import parse_lines
+from shoptrail.operators.records import good_records, parse_lines
 
 # A carriage return is white space in JSON, so only a line feed ends a line.
 _LINE_END = "\n"
 
+# A first guess at the size of a line, and how many times more is read whenever the guess falls short.
+_BYTES_PER_RECORD, _GROWTH = 2048, 8
+
 
 def _with_file_names(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
@@ -42,6 +48,26 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_line_numbers(spark.read.text(path, lineSep=_LINE_END)).withColumnRenamed("value", "line")
 
 
+def read_leading_lines(spark: SparkSession, path: str, n_records: int) -> DataFrame:
+    """The beginning of :func:`read_numbered_lines`, with at least ``n_records`` good records if there are that many.
+
+    Only leading splits are numbered and parsed, and files that lie wholly beyond them are not opened.
+    """
+    scan, file = spark.read.text(path, lineSep=_LINE_END), F.col("_metadata.file_path")
+    listing = sorted(spark.read.load(path, "binaryFile").select(file, "length").collect())
+    ends, n_bytes = list(accumulate(length for _, length in listing)), max(1, n_records) * _BYTES_PER_RECORD
+    while listing and n_bytes < ends[-1]:
+        index = bisect_left(ends, n_bytes)
+        last, length = listing[index]
+        is_early = F.col("_metadata.file_block_start") < n_bytes - ends[index] + length
+        leading = scan.where(file <= last).where((file < last) | is_early)
+        lines = with_line_numbers(leading).withColumnRenamed("value", "line")
+        if good_records(parse_lines(lines)).count() >= n_records:
+            return lines
+        n_bytes *= _GROWTH
+    return read_numbered_lines(spark, path)
+
+
 def stream_lines(spark: SparkSession, path: str, max_bytes_per_batch: int) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in a folder."""
     reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
