@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.operators.covisitation import Covisitation
 from shoptrail.plans import baselines, conversion, preparation, recommender
 from shoptrail.queries.catalog import all_queries
 from shoptrail.runtime import build_session
@@ -27,10 +28,13 @@ Command = Callable[[SparkSession, argparse.Namespace, Settings], DataFrame]
 
 def _convert(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Convert raw session files into Parquet shards."""
-    if args.in_file_order or args.limit is not None:
+    if args.limit is not None:
+        lines = session_files.read_leading_lines(spark, args.raw_sessions, args.limit)
+    elif args.in_file_order:
         lines = session_files.read_numbered_lines(spark, args.raw_sessions)
-        return conversion.convert_to_session_shards(lines, args.output_dir, settings, args.limit)
-    return conversion.convert_to_event_shards(spark, args.raw_sessions, args.output_dir, settings)
+    else:
+        return conversion.convert_to_event_shards(spark, args.raw_sessions, args.output_dir, settings)
+    return conversion.convert_to_session_shards(lines, args.output_dir, settings, args.limit)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -53,6 +57,18 @@ def _baseline(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     return job(read_events(spark, args.events), sessions, args.output_dir, settings)
 
 
+def _save_matrix(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Build the co-visitation matrix of a log once, and save it."""
+    Covisitation.fit(read_events(spark, args.events)).save(args.model_dir)
+    return Covisitation.load(spark, args.model_dir).strips
+
+
+def _retrieve(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Write candidates for histories from a saved co-visitation matrix."""
+    found = baselines.serve_covisitation(args.model_dir, read_events(spark, args.histories), settings.candidates)
+    return write_output(found, args.output_dir, "candidates")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Train and validate the whole recommender and write a submission; resumes after a stop."""
     return recommender.train_and_submit(spark, args.events, args.histories, args.output_dir, settings)
@@ -107,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     add("prepare", _prepare, "raw_sessions", "output_dir")
     baseline = add("baseline", _baseline, "events", "test_sessions", "output_dir")
     baseline.add_argument("--model", choices=["popularity", "covisitation"], default="popularity")
+    add("save-matrix", _save_matrix, "events", "model_dir", tunable=False)
+    add("retrieve", _retrieve, "model_dir", "histories", "output_dir")
     add("train", _train, "events", "histories", "output_dir")
     add("evaluate", _evaluate, "truth", "output_dir").add_argument("submissions", nargs="+")
     query = add("query", _query, tunable=False)

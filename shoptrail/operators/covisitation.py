@@ -18,16 +18,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shoptrail import schemas
 from shoptrail.functions.events import is_objective, type_weight
 from shoptrail.operators import sparse
 from shoptrail.operators.ordering import top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
-from shoptrail.operators.splits import filter_by_sessions
+from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, salted_join, spread_join
 from shoptrail.operators.top_products import top_products
 from shoptrail.runtime import concurrently, materialize, task_count
+from shoptrail.sources.tables import empty_table, read_output, write_output
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +115,12 @@ def covisitation_matrix(events: DataFrame) -> DataFrame:
     return _as_matrix(_strips(items, *_find_skew(items)))
 
 
-def matrix_increments(stored: DataFrame, added: DataFrame) -> DataFrame:
+def matrix_increments(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """What new events add to the matrix, their pairs with their sessions' earlier events included.
 
-    Both arguments are :func:`session_item_weights`. Row x gains ``added(x) * all + before(x) * added``, so
-    cells between two earlier events are not computed again.
+    Both arguments are :func:`session_item_weights`; ``earlier`` need only cover the sessions with new events.
+    Row x gains ``added(x) * all + before(x) * added``, so cells between two earlier events are not computed again.
     """
-    earlier = filter_by_sessions(stored, added)
     items = materialize(
         added.selectExpr("session", "aid", "0 AS before", "weight AS added", "squares")
         .union(earlier.selectExpr("session", "aid", "weight", "0", "0"))
@@ -157,10 +158,12 @@ class Covisitation:
     Attributes:
         strips: The matrix over all other sessions; see :mod:`shoptrail.operators.sparse`.
         factors: :func:`session_item_weights` of the widest sessions; ``None`` if no session is wide.
+        is_stored: Whether the strips are read from a table, so that retrieval need not write them again.
     """
 
     strips: DataFrame
     factors: DataFrame | None = None
+    is_stored: bool = False
 
     @classmethod
     def fit(cls, events: DataFrame) -> Covisitation:
@@ -179,6 +182,23 @@ class Covisitation:
         )
         return cls(sparse.sum_rows(terms, find_hot_keys(terms, ["row"])))
 
+    def materialized(self) -> Covisitation:
+        """The same matrix, computed once for several uses."""
+        return self if self.is_stored else Covisitation(materialize(self.strips), self.factors, is_stored=True)
+
+    def save(self, model_dir: str) -> None:
+        """Write the whole matrix as two Parquet tables, from which it serves without the log."""
+        no_factors = empty_table(self.strips.sparkSession, StructType.fromDDL(schemas.SESSION_ITEM_WEIGHTS))
+        write_output(self.strips, model_dir, "strips")
+        write_output(no_factors if self.factors is None else self.factors, model_dir, "factors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> Covisitation:
+        """Read a saved matrix."""
+        factors = read_output(spark, model_dir, "factors", schemas.SESSION_ITEM_WEIGHTS)
+        strips = read_output(spark, model_dir, "strips", sparse.STRIPS)
+        return cls(strips, None if factors.isEmpty() else factors, is_stored=True)
+
     @cached_property
     def _rows(self) -> DataFrame:
         """The rows that queries read, computed on first use.
@@ -187,7 +207,7 @@ class Covisitation:
         also gets a row with one negative cell that takes this off again.
         """
         if self.factors is None:
-            return materialize(self.strips)
+            return self.materialized().strips
         sessions = sparse.pack_long_rows(self.factors.selectExpr("session AS row", "aid", "weight AS score"))
         squares = self.factors.groupBy("aid").agg(F.sum("squares").alias("squares"))
         squares = squares.selectExpr(
@@ -201,7 +221,8 @@ class Covisitation:
         if self.factors is None:
             return items
         factors = self.factors.selectExpr("session", "aid AS row", "weight AS factor")
-        sessions = items.join(factors, "row").groupBy("query", F.col("session").alias("row"))
+        shared = salted_join(items, factors, ["row"], spread_by="query")
+        sessions = shared.groupBy("query", F.col("session").alias("row"))
         overlaps = sessions.agg(F.sum(F.col("weight") * F.col("factor")).alias("weight"))
         return _stacked(item=items, session=overlaps, squares=items)
 
@@ -225,11 +246,10 @@ class Covisitation:
         queries, candidates = materialize(self._queries(history_counts(history))), materialize(candidates)
         wanted = candidates.selectExpr("session AS query", "aid")
         long_queries = find_hot_keys(queries, ["query"], _WIDE_SESSION_FACTOR)
-        terms = (
-            spread_join(queries, wanted, ["query"], spread_by="row", hot=long_queries)
-            .join(sparse.to_cells(self._rows).hint("merge"), ["row", "aid"])
-            .selectExpr("query", "aid", "weight * score AS score")
-        )
+        cells = spread_join(queries, wanted, ["query"], spread_by="row", hot=long_queries)
+        # Every history with a best seller asks for the same few cells of its row.
+        found = salted_join(cells, sparse.to_cells(self._rows).hint("merge"), ["row", "aid"], spread_by="query")
+        terms = found.selectExpr("query", "aid", "weight * score AS score")
         scores = terms.union(wanted.withColumn("score", F.lit(0))).groupBy("query", "aid").sum("score")
         return scores.toDF("session", "aid", "score")
 
@@ -241,7 +261,7 @@ class Covisitation:
             others = F.slice(F.filter(leading, lambda cell: cell["aids"] != F.col("row")), 1, k)
             cells = self.strips.where("strip = 0").select("row", F.posexplode(others).alias("index", "cell"))
             return cells.selectExpr("row AS aid_x", "cell.aids AS aid_y", "cell.scores AS score", "index + 1L AS rank")
-        model = Covisitation(materialize(self.strips), self.factors)
+        model = self.materialized()
         items = model.strips.select("row")
         if self.factors is not None:
             items = items.union(self.factors.select("aid"))

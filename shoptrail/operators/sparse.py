@@ -30,6 +30,8 @@ from shoptrail.operators.ordering import best_first, with_ordinal
 from shoptrail.operators.skew import HotKeys, piece_rows
 from shoptrail.runtime import task_count
 
+STRIPS = "row bigint, strip bigint, aids array<bigint>, scores array<bigint>, is_last boolean"
+
 _STRIPS_PER_PIECE = 10
 
 
@@ -96,7 +98,7 @@ def sum_rows(terms: DataFrame, hot: HotKeys) -> DataFrame:
     strips = map_records(
         ordinary.repartition(task_count(spark), "row").sortWithinPartitions("row"),
         lambda batches: _sum_sorted_terms(batches, length),
-        "row bigint, strip bigint, aids array<bigint>, scores array<bigint>, is_last boolean",
+        STRIPS,
     )
     if not hot:
         return strips

@@ -4,30 +4,32 @@ A query is a weighted set of matrix rows, and an item scores the weighted sum of
 The row of a best seller spans the whole catalogue and many queries contain one, so summing everything
 would cost queries x catalogue. Thresholds avoid that (Fagin, Lotem and Naor, PODS 2001):
 
-1. A query sums only the first strip of each of its rows. No unread cell exceeds the last one read, so
+1. A query sums only the first cells of each of its rows. No unread cell exceeds the last one read, so
    every item gets a known score and a ceiling.
 2. If the ceiling of the unseen items is below the k-th known score, they are all ruled out. The few seen
    items that could still be among the best have their unread cells looked up.
-3. Otherwise, which takes unusually flat rows, the query tries again with more strips. Once they would be
+3. Otherwise, which takes unusually flat rows, the query tries again with whole strips. Once they would be
    too many for one task, it is summed in full across tasks.
+
+Where an error is allowed, a query ends after step 1 if its best known scores come close enough to the best ceilings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches, look_up, scale_lists, sum_by_id, unnest
 from shoptrail.operators.blocks import map_records
 from shoptrail.operators.ordering import best_first, top_k
-from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, spread_join
+from shoptrail.operators.skew import HotKeys, find_hot_keys, lookup_join, max_group_rows, salted_join, spread_join
 from shoptrail.operators.sparse import to_cells
 from shoptrail.runtime import concurrently, materialize, task_count
 
@@ -37,6 +39,9 @@ _ROWS_PER_STRIP = 20
 # How many times more strips of each row a query reads when it tries again.
 _DEEPENING = 8
 
+# The cells of each row that a query reads at first, per item that it returns, and at least.
+_HEAD_CELLS_PER_ITEM, _LEAST_HEAD_CELLS = 5, 250
+
 
 class _Head(NamedTuple):
     """A strip as one query reads it. On the last strip read of a row, ``slack`` bounds what an unread cell adds."""
@@ -59,29 +64,43 @@ def _heads(batches: Batches) -> Iterator[_Head]:
 
 
 def _bound_scores(heads: list[_Head], k: int, error: float) -> tuple:
-    """Whether one query's unseen items are ruled out, its contenders, their known scores, and what to look up.
+    """Whether one query's unseen items are ruled out, its error, its contenders, their known scores, and look-ups.
 
     The contenders come best first, so without any look-ups they are the answer.
     """
-
-    def relaxed(ceiling: np.ndarray) -> np.ndarray:
-        return ceiling - (ceiling * error).astype(np.int64)
-
     aids, known = sum_by_id((head.aids, head.terms) for head in heads)
-    kth = max(1, np.partition(known, -k)[-k] if len(known) >= k else 0)
-    slack = np.int64(sum(head.slack for head in heads))
-    if relaxed(slack) >= kth:
-        return False, [], [], []
+    kth = np.partition(known, -k)[-k] if len(known) >= k else 0
+    slack = sum(head.slack for head in heads)
+    if error and kth > 0:
+        _, surplus = sum_by_id((head.aids, head.terms - head.slack) for head in heads)
+        best = np.argsort(-known, kind="stable")[:k]
+        loss = 1 - known[best].sum(dtype=float) / (np.sort(surplus)[-k:].clip(0).sum(dtype=float) + k * slack)
+        if loss <= error:
+            return True, loss, aids[best], known[best], []
+    kth = max(1, kth)
+    if slack >= kth:
+        return False, 0.0, [], [], []
 
     near = known + slack >= kth
     aids, known = aids[near], known[near]
     unread = [(head, look_up(np.sort(head.aids), aids) < 0) for head in heads if head.slack]
-    ceilings = relaxed(known + sum(head.slack * is_unread for head, is_unread in unread))
+    ceilings = known + sum(head.slack * is_unread for head, is_unread in unread)
     is_open = (ceilings > known) & (ceilings >= kth)
     order = np.argsort(-known, kind="stable")
     contenders = order[(np.arange(len(order)) < k) | is_open[order]]
     wanted = [(head.row, head.weight, aids[is_open & is_unread]) for head, is_unread in unread]
-    return True, aids[contenders], known[contenders], wanted if is_open.any() else []
+    return True, 0.0, aids[contenders], known[contenders], wanted if is_open.any() else []
+
+
+def _split_off_heads(strips: DataFrame, n_cells: int) -> DataFrame:
+    """Make the first ``n_cells`` of each row a strip of their own."""
+
+    def part(first: Column, length: Column, **changes: Column) -> DataFrame:
+        return strips.withColumns({**{name: F.slice(name, first, length) for name in ("aids", "scores")}, **changes})
+
+    strip, size = F.col("strip"), F.size("aids")
+    heads = part(F.lit(1), F.lit(n_cells), is_last=F.col("is_last") & (size <= n_cells)).where(strip == 0)
+    return heads.union(part(F.when(strip == 0, n_cells + 1).otherwise(1), size, strip=strip + 1).where(size > 0))
 
 
 def _read_heads(queries: DataFrame, strips: DataFrame, depth: int, popular: HotKeys) -> DataFrame:
@@ -106,7 +125,7 @@ def _find_contenders(heads: DataFrame, k: int, error: float) -> DataFrame:
             yield query, len(read), *_bound_scores(read, k, error)
 
     schema = (
-        "query bigint, n_strips bigint, is_bounded boolean, aids array<bigint>, known array<bigint>, "
+        "query bigint, n_strips bigint, is_bounded boolean, error double, aids array<bigint>, known array<bigint>, "
         f"lookups array<struct<row:{dict(heads.dtypes)['row']},weight:bigint,wanted:array<bigint>>>"
     )
     return materialize(map_records(heads, bound_each, schema))
@@ -137,7 +156,8 @@ def _known_scores(contenders: DataFrame) -> DataFrame:
 
 def _looked_up_terms(contenders: DataFrame, strips: DataFrame) -> DataFrame:
     wanted = contenders.select("query", "depth", F.inline("lookups")).withColumn("aid", F.explode("wanted"))
-    found = wanted.join(to_cells(strips.where("strip > 0"), "strip").hint("merge"), ["row", "aid"])
+    cells = to_cells(strips.where("strip > 0"), "strip").hint("merge")
+    found = salted_join(wanted, cells, ["row", "aid"], spread_by="query")
     return found.where("strip >= depth").selectExpr("query", "aid", "weight * score AS score")
 
 
@@ -146,26 +166,36 @@ def _all_terms(queries: DataFrame, strips: DataFrame, popular: HotKeys) -> DataF
     return to_cells(read, "query", "weight").selectExpr("query", "aid", "weight * score AS score")
 
 
-def top_products(queries: DataFrame, strips: DataFrame, k: int, error: float = 0.0) -> DataFrame:
+def top_products(
+    queries: DataFrame, strips: DataFrame, k: int, error: float = 0.0, mean_error: float = 0.02
+) -> DataFrame:
     """Each query's ``k`` best items with a positive score: ``query, aid, score, rank``.
 
     Args:
         queries: ``query, row, weight`` with positive integer weights, one table row per query and row.
         strips: The materialized matrix. A row with a negative cell must fit into one strip.
         k: Items to return per query.
-        error: With 0 the result is exact. Otherwise scores are completed only to within this share, and
-            the returned items hold at least ``1 - error`` of the best possible total in every query.
+        error: With 0 the result is exact. Otherwise half as much is read at first, scores may be incomplete,
+            and the returned items hold at least ``1 - error`` of the best possible total in every query.
+        mean_error: The same for the mean over the queries. If that cannot be shown, it bounds each of them.
     """
     spark, queries = queries.sparkSession, materialize(queries)
     long_queries, popular = concurrently(
         spark, lambda key: find_hot_keys(queries, [key], _ROWS_PER_STRIP), ["query", "row"]
     )
     strips = lookup_join(strips, queries.select("row").distinct(), ["row"], "left_semi")
-
-    contenders, too_flat = _read_until_bounded(queries.where(~long_queries.is_hot()), strips, popular, k, error)
+    strips = _split_off_heads(strips, max(_LEAST_HEAD_CELLS, _HEAD_CELLS_PER_ITEM * k) // (2 if error else 1))
+
+    read = partial(_read_until_bounded, queries.where(~long_queries.is_hot()), strips, popular, k)
+    (contenders, too_flat), is_settled = read(error), F.size("lookups") == 0
+    if error:
+        shown, n_open = contenders.where(F.size("aids") > 0).agg(F.avg("error"), F.count_if(~is_settled)).first()
+        if shown and shown > mean_error:
+            contenders, too_flat = read(mean_error)
+        elif not (n_open or too_flat or long_queries):
+            return _known_scores(contenders)
     in_full = [*too_flat, queries.where(long_queries.is_hot())] if long_queries else too_flat
 
-    is_settled = F.size("lookups") == 0
     terms = _known_scores(contenders.where(~is_settled)).drop("rank").union(_looked_up_terms(contenders, strips))
     if in_full:
         terms = terms.union(_all_terms(reduce(DataFrame.union, in_full), strips, popular))

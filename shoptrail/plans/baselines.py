@@ -40,6 +40,11 @@ def covisitation_submission(
     return _fill_and_submit(lists, events, session_records, output_dir, settings)
 
 
+def serve_covisitation(model_dir: str, history: DataFrame, k: int = 50) -> DataFrame:
+    """``session, aid, score, rank`` for some histories, from a saved matrix and without the log."""
+    return Covisitation.load(history.sparkSession, model_dir).recommend(history, k)
+
+
 def evaluate_submissions(rows: DataFrame, truth: DataFrame, output_dir: str, k: int = 20) -> DataFrame:
     """Score every run of a submission log by Recall@k, and append the figures to the metrics log."""
     write_report(rows.sparkSession, output_dir, "evaluation", {"unusable_rows": predictions.count_unusable_rows(rows)})

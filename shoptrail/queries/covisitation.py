@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.operators import covisitation, evaluation, predictions, splits
+from shoptrail.operators import covisitation, evaluation, predictions, records, splits
 from shoptrail.operators.covisitation import Covisitation
 from shoptrail.plans import baselines
 from shoptrail.queries import sql_fragments as sql
-from shoptrail.runtime import scratch_dir
+from shoptrail.runtime import concurrently, scratch_dir
 from shoptrail.sources.tables import read_table, read_tables, write_output
 
 
@@ -41,9 +42,29 @@ COVIS_RECALL_SQL = f"WITH {sql.matrix()}, {sql.covisited()} SELECT * FROM covisi
 
 
 def approx_covis_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrieve 50 items with fewer look-ups, holding at least 98% of the best score total in every session."""
+    """Retrieve 50 items from the heads of the rows: 90% of the best score total in every session, 98% on average."""
     events, history = read_tables(spark, data_dir, "session_events", "history_events")
-    return Covisitation.fit(events).recommend(history, 50, error=0.02).drop("score")
+    return Covisitation.fit(events).recommend(history, 50, error=0.1).drop("score")
+
+
+def serve_saved_covis_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the matrix once, and retrieve from it alone 50 items for the labelled and for the test sessions."""
+    events, history, sessions = read_tables(spark, data_dir, "session_events", "history_events", "test_sessions")
+    model_dir = output_dir or scratch_dir(spark, "covisitation-model")
+    Covisitation.fit(events).save(model_dir)
+    requests = {"labelled": history, "test": records.flatten(sessions).where("aid IS NOT NULL")}
+
+    def answer(name: str) -> DataFrame:
+        return baselines.serve_covisitation(model_dir, requests[name]).select(F.lit(name).alias("request"), "*")
+
+    return DataFrame.union(*concurrently(spark, answer, requests))
+
+
+SERVE_SAVED_COVIS_MODEL_SQL = f"""
+WITH seen AS (SELECT session, unnest(t.events).aid AS aid FROM test_sessions t), {sql.matrix()}
+(WITH {sql.covisited()} SELECT 'labelled' AS request, * FROM covisited WHERE rank <= 50)
+UNION ALL (WITH {sql.covisited("seen")} SELECT 'test', * FROM covisited WHERE rank <= 50)
+"""
 
 
 def recent_session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

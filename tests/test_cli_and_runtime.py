@@ -8,7 +8,8 @@ import pytest
 from shoptrail import runtime
 from shoptrail.cli import main
 from shoptrail.settings import Settings
-from tests.support import rows_of
+from shoptrail.sources import files
+from tests.support import WORKED_EXAMPLE, clicks, rows_of, table
 
 
 def test_settings_come_from_defaults_then_file_then_overrides(tmp_path):
@@ -43,6 +44,14 @@ def test_from_raw_file_to_scored_submission(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{output}/metrics").where("objective = 'overall'"), "recall") == [(0.5,)]
 
 
+def test_candidates_from_a_saved_matrix(spark, tmp_path):
+    table(spark, WORKED_EXAMPLE).write.parquet(f"{tmp_path}/log")
+    clicks(spark, {9: [200]}).write.parquet(f"{tmp_path}/histories")
+    main(["save-matrix", f"{tmp_path}/log", f"{tmp_path}/model"])
+    main(["retrieve", f"{tmp_path}/model", f"{tmp_path}/histories", str(tmp_path)])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/candidates")) == [(9, 100, 30, 1), (9, 300, 4, 2)]
+
+
 def test_a_query_keeps_its_tables_or_its_result(spark, awkward_dir, tmp_path):
     for name in ("dataset_overview", "time_split"):
         main(["query", name, awkward_dir, "--output-dir", str(tmp_path)])
@@ -64,6 +73,13 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_working_tables_end_with_their_block(spark):
+    with runtime.working_tables(spark) as store:
+        (path,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_a_written_table_keeps_size_estimates_from_compounding(spark):
     frame = spark.range(10)
     for _ in range(4):

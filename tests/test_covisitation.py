@@ -1,13 +1,15 @@
 """Co-visitation against hand-worked values and against pairing every two events."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from shoptrail import schemas
 from shoptrail.operators import covisitation, top_products
 from shoptrail.operators.covisitation import Covisitation
-from tests.support import WORKED_EXAMPLE, cells_of, clicks, paired_matrix, rows_of, table
+from tests.support import WORKED_EXAMPLE, cells_of, clicks, paired_matrix, plan_of, rows_of, table
 
 # With this limit a strip has 15 cells and a session is wide from 16 items.
 SHORT_STRIPS = 1500
@@ -117,6 +119,34 @@ def test_approximate_retrieval_keeps_its_bound_in_every_session(spark, limit_gro
         assert sum(returned) >= (1 - error) * sum(score for _, score in scores.most_common(5))
 
 
+def test_approximate_retrieval_of_long_rows_needs_no_look_ups(spark, monkeypatch):
+    cells = [(x, (y * (x + 1)) % 1009, 10**6 // (y + 1)) for x in range(3) for y in range(1009)]
+    model, history = Covisitation.from_matrix(table(spark, cells, schemas.COVISITATION)), clicks(spark, {1: [0, 1, 2]})
+    scores = true_scores({(x, y): score for x, y, score in cells}, [0, 1, 2])
+    assert rows_of(model.recommend(history, 20), "aid", "score", "rank") == sorted(best_of(scores, 20))
+    monkeypatch.setattr(top_products, "_looked_up_terms", lambda *_: pytest.fail("cells were looked up"))
+    assert rows_of(model.recommend(history, 2, error=0.1), "aid") == sorted((aid,) for aid, _ in scores.most_common(2))
+
+
+@pytest.mark.parametrize("n_robots", [0, 2])
+def test_a_saved_matrix_recommends_the_same_under_other_settings(spark, limit_groups, tmp_path, n_robots):
+    limit_groups(SHORT_STRIPS)
+    model, history = Covisitation.fit(table(spark, shopping_log(n_robots))), clicks(spark, some_histories())
+    model.save(str(tmp_path))
+    expected = rows_of(model.recommend(history, 5))
+    limit_groups(100_000)
+    assert rows_of(Covisitation.load(spark, str(tmp_path)).recommend(history, 5)) == expected
+
+
+def test_a_cell_that_most_histories_ask_for_is_split(spark, limit_groups):
+    model = Covisitation.fit(table(spark, WORKED_EXAMPLE))
+    limit_groups(100)
+    wanted = table(spark, [(session, 200) for session in range(500)], "session bigint, aid bigint")
+    scores = model.score(clicks(spark, {session: [100] for session in range(500)}), wanted)
+    assert re.search(r"SortMergeJoin \[row#\w+, aid#\w+, _piece", plan_of(scores))
+    assert rows_of(scores) == [(session, 200, 30) for session in range(500)]
+
+
 @pytest.mark.parametrize("limit", [100_000, 100], ids=["ordinary", "wide sessions and hot items"])
 def test_increments_pair_new_events_with_earlier_ones(spark, limit_groups, limit):
     limit_groups(limit)
