@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import covisitation, features, feed
-from shoptrail.operators.splits import filter_by_sessions
 from shoptrail.sources.incremental import SumTable, UpsertTable
 from shoptrail.sources.tables import write_output
 
 INITIAL_LOAD = "initial"
 
+_RANGE = "until"
+
 
 class EventStore:
     """One row per ``session`` and ``seq``, into which deliveries of the feed are merged."""
@@ -26,15 +27,16 @@ class EventStore:
         self._output_dir = output_dir
         self.table = UpsertTable(spark, f"{output_dir}/events", schemas.EVENT_FEED, feed.EVENT_KEY)
 
-    def load(self, events: DataFrame) -> None:
-        """Start the store from a log, without its copies."""
-        self.table.commit(INITIAL_LOAD, events.select(*feed.EVENT_COLUMNS, "locale").distinct())
+    def load(self, events: DataFrame, update_id: str = INITIAL_LOAD) -> None:
+        """Add the events of a log that the store does not have yet, without their copies."""
+        distinct = events.select(*feed.EVENT_COLUMNS, "locale").distinct()
+        self.table.commit(update_id, distinct.join(self.table.read(), list(feed.EVENT_KEY), "left_anti"))
 
     def merge(self, update_id: str, deliveries: DataFrame) -> None:
         """Insert new events and replace corrected ones. Incomplete deliveries go to ``quarantine``."""
         if update_id not in self.table.update_ids():
             write_output(feed.rejected(deliveries), self._output_dir, f"quarantine/update={quote(update_id, safe='')}")
-            self.table.commit(update_id, feed.winning_deliveries(deliveries, self.table.read()))
+            self.table.commit(update_id, feed.winning_deliveries(deliveries, self.table.read(deliveries)))
 
     def read(self) -> DataFrame:
         """The events, with the ``feed_id`` of the delivery that last changed them, if any."""
@@ -49,19 +51,21 @@ class SessionFeatureStore:
         schema = f"{schemas.SESSION_FEATURES}, refreshed boolean"
         self.table = UpsertTable(spark, f"{output_dir}/session_feature", schema, ["session"])
 
-    def _commit(self, update_id: str, events: DataFrame) -> None:
-        rows = features.session_features(events).withColumn("refreshed", F.lit(update_id != INITIAL_LOAD))
-        self.table.commit(update_id, rows)
+    def _refresh(self, update_id: str) -> None:
+        if update_id not in self.table.update_ids():
+            touched = self.events.table.read(self.events.table.read_update(update_id)).groupBy("session")
+            measures = features.session_measures(F.count("*"), F.countDistinct("aid"))
+            self.table.commit(update_id, touched.agg(*measures, (F.count("feed_id") > 0).alias("refreshed")))
 
-    def load(self, events: DataFrame) -> None:
-        """Store a log and the features of all its sessions."""
-        self.events.load(events)
-        self._commit(INITIAL_LOAD, self.events.read())
+    def load(self, events: DataFrame, update_id: str = INITIAL_LOAD) -> None:
+        """Add the new events of a log, and compute the features of their sessions."""
+        self.events.load(events, update_id)
+        self._refresh(update_id)
 
     def merge(self, update_id: str, deliveries: DataFrame) -> None:
         """Merge deliveries into the events, and refresh the sessions in which one of them won."""
         self.events.merge(update_id, deliveries)
-        self._commit(update_id, filter_by_sessions(self.events.read(), self.events.table.read_update(update_id)))
+        self._refresh(update_id)
 
     def read(self) -> DataFrame:
         """The features, with ``refreshed`` true for the sessions that a merge has touched."""
@@ -80,19 +84,37 @@ class CovisitationStore:
         self.weights.commit(update_id, covisitation.session_item_weights(events))
         self.catch_up()
 
+    def extend(self, log: DataFrame, end: int) -> None:
+        """Add the events of a growing log from where the matrix reaches up to the time ``end``, which is excluded.
+
+        The update is named after its end and the number of rows before that. If the log's rows before the
+        reach have since changed in number, it fails instead of missing them.
+        """
+        ranges = [name.split(":")[1:] for name in self.weights.update_ids() if name.startswith(f"{_RANGE}:")]
+        reach, n_covered = map(int, ranges[-1] if ranges else (-(2**63), 0))
+        ts = F.col("ts")
+        n_earlier, n_rows = log.agg(F.count_if(ts < reach), F.count_if(ts < end)).first()
+        if n_earlier != n_covered:
+            raise ValueError(f"the matrix holds {n_covered} rows before {reach}, but the log now has {n_earlier}")
+        if end > reach:
+            self.add(f"{_RANGE}:{end}:{n_rows}", log.where((ts >= reach) & (ts < end)))
+        self.catch_up()
+
     def catch_up(self) -> None:
         """Apply to the matrix every update of the weights that it does not have yet."""
         applied = set(self.matrix.update_ids())
         for update_id in self.weights.update_ids():
             if update_id not in applied:
-                earlier, added = self.weights.read_before(update_id), self.weights.read_update(update_id)
+                added = self.weights.read_update(update_id)
+                earlier = self.weights.read_before(update_id, added)
                 self.matrix.commit(update_id, covisitation.matrix_increments(earlier, added))
 
     def growth(self, update_id: str) -> DataFrame:
         """``aid_x, aid_y, score_before, score`` for the cells that one update raised."""
-        before = self.matrix.read_before(update_id).withColumn("score_before", F.col("score"))
+        raised = self.matrix.read_update(update_id)
+        before = self.matrix.read_before(update_id, raised).withColumn("score_before", F.col("score"))
         return (
-            before.unionByName(self.matrix.read_update(update_id).withColumn("score_before", F.lit(0)))
+            before.unionByName(raised.withColumn("score_before", F.lit(0)))
             .groupBy("aid_x", "aid_y")
             .agg(F.sum("score_before").alias("score_before"), F.sum("score").alias("score"))
             .where(F.col("score") > F.col("score_before"))

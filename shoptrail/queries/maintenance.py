@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions.events import WEEK_S
 from shoptrail.operators import splits
-from shoptrail.plans.maintenance import INITIAL_LOAD, CovisitationStore, EventStore, SessionFeatureStore
+from shoptrail.plans.maintenance import CovisitationStore, EventStore, SessionFeatureStore
 from shoptrail.queries import sql_fragments as sql
 from shoptrail.runtime import scratch_dir
 from shoptrail.sources.tables import files_digest, read_table, read_tables, table_path
@@ -21,9 +22,9 @@ merged AS (
 
 
 def _load_and_merge(spark: SparkSession, data_dir: str, store: EventStore | SessionFeatureStore) -> DataFrame:
-    """The update is named after the feed's files, so a rerun merges again only if they have changed."""
+    """Each update is named after its input files, so a rerun adds only what has changed."""
     events, deliveries = read_tables(spark, data_dir, "session_events", "event_feed")
-    store.load(events)
+    store.load(events, f"log-{files_digest(spark, [table_path(data_dir, 'session_events')])}")
     store.merge(f"feed-{files_digest(spark, [table_path(data_dir, 'event_feed')])}", deliveries)
     return store.read()
 
@@ -49,13 +50,13 @@ SELECT session, {sql.SESSION_MEASURES}, count(feed_id) > 0 AS refreshed FROM mer
 
 
 def covis_matrix_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the matrix as of a week ago, add the last week's events, and return the cells that grew."""
+    """Bring a stored matrix up to a week ago, add the events since, and return the cells that those raised."""
     events = read_table(spark, data_dir, "session_events")
-    earlier, last_week = splits.split_at(events, splits.holdout_cutoff(events))
     store = CovisitationStore(spark, output_dir or scratch_dir(spark, "covisitation-store"))
-    store.add(INITIAL_LOAD, earlier)
-    store.add("last-week", last_week)
-    return store.growth("last-week")
+    latest = splits.latest_ts(events) or 0
+    for end in (latest - WEEK_S * 1000, latest + 1):
+        store.extend(events, end)
+    return store.growth(store.matrix.update_ids()[-1])
 
 
 COVIS_MATRIX_UPDATE_SQL = f"""

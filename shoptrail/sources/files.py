@@ -71,6 +71,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that readers see whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location.suffix(".draft"), location):
+        raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it. Callers pass only folders that they have made in this run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def claim(spark: SparkSession, output_dir: str, name: str) -> str:
     """The path of an output that a rerun may replace.
 
@@ -101,8 +115,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Make a new folder below ``parent`` that is removed again at the end of the block."""
     path = make_temporary_folder(spark, parent, name)
-    filesystem, location = _locate(spark, path)
     try:
         yield path
     finally:
-        filesystem.delete(location, True)
+        remove_folder(spark, path)

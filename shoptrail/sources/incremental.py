@@ -2,29 +2,34 @@
 
 Each update is written to a folder of its own and counts only once its marker file exists. So an update
 costs what it changes, a stopped one is invisible and can be run again, and one whose id is already there is
-skipped. Readers fold the updates together; every so often a snapshot takes the place of the earlier ones::
+skipped. Rows lie in buckets by their first key. Readers fold the updates of the buckets that they need, and
+every so often a snapshot does that for the buckets that have changed::
 
-    updates/00000007/           the rows of the eighth update
-    _updates/00000007-<id>      its marker
-    snapshots/00000016/         the first sixteen updates folded together
-    _snapshots/00000016         its marker
+    updates/00000007/_bucket=3/     the eighth update's rows in one bucket
+    _updates/00000007-<id>          its marker
+    snapshots/00000016/_bucket=3/   that bucket after sixteen updates
+    _snapshots/00000016             its marker, which names the current folder of every bucket
 
-A table has one writer at a time. Nothing is ever deleted, so a DataFrame that was read stays valid.
+A table has one writer at a time. It can be read back to its last snapshot but one. The writer removes what it
+wrote before that; folders from earlier runs are only listed, by :meth:`IncrementalTable.expired_folders`.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.operators.skew import lookup_join
+from shoptrail.runtime import task_count
 from shoptrail.sources import files
-from shoptrail.sources.tables import empty_table, read_output, write_output
+from shoptrail.sources.tables import empty_table, write_output
 
 UPDATES_PER_SNAPSHOT = 16
 
@@ -35,6 +40,7 @@ class IncrementalTable(ABC):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
         self._spark, self._path, self._keys = spark, path, list(keys)
         self._schema = StructType.fromDDL(schema)
+        self._written: set[str] = set()
 
     @abstractmethod
     def _fold(self, base: DataFrame, updates: Sequence[DataFrame]) -> DataFrame:
@@ -50,47 +56,96 @@ class IncrementalTable(ABC):
         committed = self.update_ids()
         if update_id in committed:
             return False
-        if len(committed) - self._snapshot_within(len(committed)) >= UPDATES_PER_SNAPSHOT:
+        if len(committed) - self._snapshots()[-1] >= UPDATES_PER_SNAPSHOT:
             self.snapshot()
-        number = f"{len(committed):08d}"
-        write_output(rows.to(self._schema), self._path, f"updates/{number}")
-        files.write_text(self._spark, f"{self._path}/_updates/{number}-{quote(update_id, safe='')}", "")
+        self._write(rows, f"updates/{len(committed):08d}")
+        files.write_text(self._spark, f"{self._path}/_updates/{len(committed):08d}-{quote(update_id, safe='')}", "")
         return True
 
     def snapshot(self) -> None:
-        """Fold all committed updates into one folder, from which later reads start."""
-        n_updates = len(self.update_ids())
-        if n_updates > self._snapshot_within(n_updates):
-            write_output(self._read_first(n_updates), self._path, f"snapshots/{n_updates:08d}")
-            files.write_text(self._spark, f"{self._path}/_snapshots/{n_updates:08d}", "")
-
-    def read(self) -> DataFrame:
-        """The table with all committed updates."""
-        return self._read_first(len(self.update_ids()))
-
-    def read_before(self, update_id: str) -> DataFrame:
-        """The table as it was just before a committed update."""
-        return self._read_first(self.update_ids().index(update_id))
+        """Fold the updates into the buckets that they touch, from which later reads start."""
+        covered, n_updates = self._snapshots()[-1], len(self.update_ids())
+        if n_updates > covered:
+            base, *updates = self._layers(n_updates)
+            folded = self._write(self._read_first(n_updates, set().union(*updates)), f"snapshots/{n_updates:08d}")
+            files.publish_text(self._spark, f"{self._path}/_snapshots/{n_updates:08d}", json.dumps(base | folded))
+            for folder in self._written.intersection(self.expired_folders()):
+                files.remove_folder(self._spark, f"{self._path}/{folder}")
+
+    def expired_folders(self) -> list[str]:
+        """The folders, relative to the table, that no read needs any more."""
+        earlier = self._snapshots()[:-1] or [0]
+        parents = [*(f"updates/{n:08d}" for n in range(earlier[-1])), *(f"snapshots/{n:08d}" for n in earlier)]
+        folders = {folder for parent in parents for folder in self._buckets_in(parent).values()}
+        return sorted(folders.difference(self._layers(earlier[-1])[0].values()))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table with all committed updates, or just the rows whose first key occurs in ``matching``."""
+        return self._read_matching(len(self.update_ids()), matching)
+
+    def read_before(self, update_id: str, matching: DataFrame | None = None) -> DataFrame:
+        """:meth:`read` as it was just before a committed update."""
+        return self._read_matching(self.update_ids().index(update_id), matching)
 
     def read_update(self, update_id: str) -> DataFrame:
         """The rows of one committed update."""
-        return self._folder("updates", self.update_ids().index(update_id))
-
-    def _folder(self, kind: str, number: int) -> DataFrame:
-        return read_output(self._spark, self._path, f"{kind}/{number:08d}", self._schema)
+        number = self.update_ids().index(update_id)
+        self._snapshot_within(number)
+        return self._scan(self._buckets_in(f"updates/{number:08d}").values())
+
+    @cached_property
+    def _bucket(self) -> Column:
+        """A table keeps as many buckets as the session that began it had shuffle partitions."""
+        path = f"{self._path}/_buckets"
+        if not files.exists(self._spark, path):
+            files.publish_text(self._spark, path, str(task_count(self._spark)))
+        key = F.col(self._keys[0]).cast(self._schema[self._keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(files.read_json(self._spark, path)))
+
+    def _write(self, rows: DataFrame, parent: str) -> dict[str, str]:
+        bucketed = rows.to(self._schema).withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
+        write_output(bucketed, self._path, parent, ["_bucket"])
+        folders = self._buckets_in(parent)
+        self._written.update(folders.values())
+        return folders
+
+    def _buckets_in(self, parent: str) -> dict[str, str]:
+        names = files.list_names(self._spark, f"{self._path}/{parent}")
+        return {name.partition("=")[2]: f"{parent}/{name}" for name in names if name.startswith("_bucket=")}
+
+    def _snapshots(self) -> list[int]:
+        """How many updates each snapshot covers, beginning with the empty table."""
+        return [0, *(int(name) for name in files.list_names(self._spark, f"{self._path}/_snapshots") if name.isdigit())]
 
     def _snapshot_within(self, n_updates: int) -> int:
-        """How many of the first ``n_updates`` the latest suitable snapshot covers."""
-        covered = map(int, files.list_names(self._spark, f"{self._path}/_snapshots"))
-        return max((count for count in covered if count <= n_updates), default=0)
+        suitable = [count for count in self._snapshots()[-2:] if count <= n_updates]
+        if not suitable:
+            raise LookupError(f"{self._path} as of {n_updates} updates has expired")
+        return suitable[-1]
 
-    def _read_first(self, n_updates: int) -> DataFrame:
+    def _layers(self, n_updates: int) -> list[Mapping[str, str]]:
+        """The folders by bucket of the latest suitable snapshot, and then of each update after it."""
         covered = self._snapshot_within(n_updates)
-        parts = [self._folder("snapshots", covered)] if covered else []
-        parts += [self._folder("updates", number) for number in range(covered, n_updates)]
-        if not parts:
+        base = files.read_json(self._spark, f"{self._path}/_snapshots/{covered:08d}") if covered else {}
+        return [base, *(self._buckets_in(f"updates/{number:08d}") for number in range(covered, n_updates))]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return empty_table(self._spark, self._schema)
-        return self._fold(parts[0], parts[1:]).select(self._schema.names) if parts[1:] else parts[0]
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+
+    def _read_first(self, n_updates: int, buckets: Collection[str] | None = None) -> DataFrame:
+        layers = [[each[b] for b in each if buckets is None or b in buckets] for each in self._layers(n_updates)]
+        base, *updates = [self._scan(folders) for folders in layers if folders] or [self._scan([])]
+        return self._fold(base, updates).select(self._schema.names) if updates else base
+
+    def _read_matching(self, n_updates: int, matching: DataFrame | None) -> DataFrame:
+        if matching is None:
+            return self._read_first(n_updates)
+        buckets = {str(bucket) for (bucket,) in matching.select(self._bucket).distinct().collect()}
+        wanted = matching.select(self._keys[0]).distinct()
+        found = lookup_join(self._read_first(n_updates, buckets), wanted, self._keys[:1], "left_semi")
+        return found.select(self._schema.names)
 
 
 class UpsertTable(IncrementalTable):

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail import schemas
 from shoptrail.operators import covisitation, features, feed
 from shoptrail.operators.covisitation import Covisitation
-from shoptrail.operators.splits import filter_by_sessions
 from shoptrail.plans.maintenance import CovisitationStore
 from shoptrail.sources.incremental import SumTable, UpsertTable
 from shoptrail.streaming.job import StreamingJob, store_batch
@@ -78,7 +77,7 @@ class LiveRecommendations(StreamingJob):
 
     def _update(self, deliveries: DataFrame, batch_id: int) -> None:
         update_id = store_batch(self._histories, covisitation.history_counts(deliveries), batch_id)
-        touched = filter_by_sessions(self._histories.read(), self._histories.read_update(update_id))
+        touched = self._histories.read(self._histories.read_update(update_id))
         self._lists.commit(update_id, self._model.recommend_from_counts(touched, self._k))
 
     def read(self) -> DataFrame:

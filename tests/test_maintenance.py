@@ -1,9 +1,14 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import DAY_MS
 from shoptrail.plans.maintenance import CovisitationStore, SessionFeatureStore
+from shoptrail.queries import maintenance
 from shoptrail.queries.maintenance import MERGE_EVENT_FEED_SQL, SESSION_FEATURES_UPSERT_SQL
 from shoptrail.sources import files, incremental
 from shoptrail.sources.tables import read_tables
@@ -76,3 +81,46 @@ def test_the_matrix_catches_up_after_a_stop_between_its_two_tables(spark, tmp_pa
     store.add("third", third)
     store.add("second", second)
     assert cells_of(store.matrix.read()) == paired_matrix(WORKED_EXAMPLE)
+
+
+def test_successive_weeks_in_one_folder_equal_a_rebuild(spark, tmp_path):
+    events = [(day % 3, day, day % 5, day * DAY_MS, "carts" if day % 4 else "clicks") for day in range(30)]
+
+    def update(rows):
+        table(spark, rows).write.mode("append").parquet(f"{tmp_path}/session_events.parquet")
+        return maintenance.covis_matrix_update(spark, str(tmp_path), f"{tmp_path}/store")
+
+    update(events[:16])
+    update(events[16:23])
+    growth = Counter({(x, y): score - before for x, y, before, score in update(events[23:]).collect()})
+    assert growth == paired_matrix(events) - paired_matrix(events[:23])
+    assert update([]).count() == len(growth)
+    assert cells_of(CovisitationStore(spark, f"{tmp_path}/store").matrix.read()) == paired_matrix(events)
+    with pytest.raises(ValueError, match="holds 30 rows"):
+        update(events[:1])
+
+
+def test_a_grown_log_adds_its_new_events_to_the_store(spark, tmp_path):
+    store = SessionFeatureStore(spark, str(tmp_path))
+    for n_events in (6, 10):
+        store.load(table(spark, WORKED_EXAMPLE[:n_events]).withColumn("locale", F.lit("NL")), f"log-{n_events}")
+    assert rows_of(store.read(), "session", "session_length") == [(1, 5), (2, 2), (3, 1), (4, 2)]
+    assert rows_of(store.table.read_update("log-10"), "session") == [(2,), (3,), (4,)]
+
+
+def test_one_key_is_read_and_compacted_in_its_own_bucket_and_old_copies_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "UPDATES_PER_SNAPSHOT", 1)
+    everything, one = table(spark, [(key, 1) for key in range(100)], PAIRS), table(spark, [(7, 1)], PAIRS)
+    incremental.SumTable(spark, str(tmp_path), PAIRS, ["key"]).commit("earlier run", everything)
+    stored = incremental.SumTable(spark, str(tmp_path), PAIRS, ["key"])
+    for number in range(5):
+        stored.commit(f"batch-{number}", one)
+    assert rows_of(stored.read()) == [(key, 6 if key == 7 else 1) for key in range(100)]
+    assert rows_of(stored.read(one)) == [(7, 6)]
+    assert len({re.search(r"_bucket=\d+", path)[0] for path in stored.read(one).inputFiles()}) == 1
+
+    folders = Counter(f"{path.parent.parent.name} {int(path.parent.name)}" for path in tmp_path.glob("*/*/_bucket=*"))
+    assert folders == {"updates 0": 8, "updates 4": 1, "updates 5": 1, "snapshots 1": 7, "snapshots 4": 1, "snapshots 5": 1}
+    assert stored.expired_folders() == [f"updates/00000000/_bucket={bucket}" for bucket in range(8)]
+    with pytest.raises(LookupError, match="expired"):
+        stored.read_before("batch-1")
