@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from shoptrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from shoptrail.runtime import build_session
 from tests import awkward_tables
+from tests.support import given_folder
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +37,7 @@ def limit_groups(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

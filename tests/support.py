@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections import Counter, defaultdict
 from itertools import permutations
@@ -9,6 +10,7 @@ from itertools import permutations
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,13 @@ WORKED_EXAMPLE = [
 ]
 
 
+def given_folder(name):
+    """A data folder below ``TEST_DATA_DIR``. Without that variable, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def table(spark, rows, schema=schemas.EVENTS):
     """A DataFrame of the given tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -6,35 +6,60 @@ import pytest
 
 from shoptrail.operators.skew import MAX_GROUP_ROWS_SETTING
 from shoptrail.queries.catalog import all_queries
-from tests.support import assert_matches_sql, plan_of, statement_of
+from shoptrail.runtime import materialize, materialize_as_table
+from tests.support import assert_matches_sql, given_folder, statement_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# Every way in which the library starts a job on a DataFrame.
+ACTIONS = ("checkpoint", "collect", "count", "isEmpty", "toArrow")
 
-def compare(session, query, data_dir):
-    result = query(session, data_dir)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert_matches_sql(result, statement_of(query), data_dir)
+
+def checking_its_plan(action):
+    def checked(frame, *args, **kwargs):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+        return action(frame, *args, **kwargs)
+
+    return checked
+
+
+@pytest.fixture(scope="module")
+def checked_plans(spark):
+    """Fails any job with an unscalable step, also those that run before a query's last checkpoint or write."""
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ACTIONS:
+            patch.setattr(frames, name, checking_its_plan(getattr(frames, name)))
+        patch.setattr(frames, "write", property(checking_its_plan(frames.write.fget)))
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, checked_plans, awkward_dir, empty_dir):
     """Starts all selected cases side by side, because one query on tiny tables leaves most cores idle."""
     splitting_hot_keys = spark.newSession()
     splitting_hot_keys.conf.set(MAX_GROUP_ROWS_SETTING, "100")
-    setups = {"sample": (spark, sample_dir), "awkward": (splitting_hot_keys, awkward_dir), "empty": (spark, empty_dir)}
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, running = ThreadPoolExecutor(4), {}
-    for case in cases:
-        session, data_dir = setups[case["tables"]]
-        running[case["name"], case["tables"]] = pool.submit(compare, session, STATED[case["name"]], data_dir)
-    yield running
+
+    def compare(name, tables):
+        session = splitting_hot_keys if tables == "awkward" else spark
+        data_dir = {"awkward": awkward_dir, "empty": empty_dir}.get(tables) or given_folder("sf0.01")
+        assert_matches_sql(STATED[name](session, data_dir), statement_of(STATED[name]), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("cut_lineage", [materialize, materialize_as_table])
+def test_a_cross_join_cannot_hide_behind_a_checkpoint(spark, checked_plans, cut_lineage):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        cut_lineage(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(comparisons, name, tables):
