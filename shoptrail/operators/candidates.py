@@ -1,6 +1,6 @@
 """Candidate sources, their shared pool, and the table that a ranker learns from.
 
-A source returns ``session, aid, score, rank`` with at most k rows per session.
+A source returns ``session, aid, score, rank``. All but the session's own history give at most k rows per session.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import OBJECTIVES
 from shoptrail.operators import features, popularity
 from shoptrail.operators.ordering import best_first, in_session_order, latest_first, top_k
-from shoptrail.operators.skew import find_hot_keys, lookup_join, spread_join
+from shoptrail.operators.skew import find_hot_keys, lookup_join, salted_join, spread_join
 from shoptrail.operators.splits import distinct_sessions
 from shoptrail.runtime import materialize
 
@@ -45,10 +45,11 @@ def popular_candidates(events: DataFrame, history: DataFrame, k: int = 20) -> Da
     return distinct_sessions(history).withColumn("best", best.scalar()).select("session", F.inline("best"))
 
 
-def revisit_candidates(history: DataFrame, k: int = 20) -> DataFrame:
-    """Each session's own items, most recently touched first; the score is the time of that touch."""
-    touched = history.groupBy("session", "aid").agg(F.max("ts").alias("score"))
-    return top_k(touched, ["session"], best_first(), k)
+def revisit_candidates(history: DataFrame) -> DataFrame:
+    """All of each session's own items. The score is the time of their last event, the rank its place from the end."""
+    place = F.col("length") - F.col("position") + 1
+    touches = in_session_order(history.select("session", "aid", "ts", "seq")).groupBy("session", "aid")
+    return touches.agg(F.max("ts").alias("score"), F.min(place).alias("rank"))
 
 
 def candidate_pool(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,15 +72,23 @@ def with_features(candidates: DataFrame, history: DataFrame, events: DataFrame)
     sessions = history.groupBy("session").agg(*measures, *(F.min(name).alias(name) for name in fold))
     session_columns = [*fold, "session_length", "unique_aid", "duration"]
     item_counts = popularity.item_counts(events).withColumnRenamed("n_events", "item_count")
+    candidates = materialize(candidates)
+    counted = lookup_join(candidates, item_counts, ["aid"], "left")
     return (
-        lookup_join(materialize(candidates), item_counts, ["aid"], "left")
-        .join(sessions, "session")
-        .join(features.session_item_features(history), ["session", "aid"], "left")
+        salted_join(counted, sessions, ["session"], spread_by="aid", hot=find_hot_keys(candidates, ["session"]))
+        .join(features.session_item_counts(history), ["session", "aid"], "left")
         .fillna(0, [*ITEM_HISTORY_COUNTS, "item_count"])
         .select(*candidates.columns, *session_columns, *ITEM_HISTORY_COUNTS, "isin_0_last_rank", "item_count")
     )
 
 
+def with_sequence_features(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Describe each candidate by its session's pace and last event types, and by the pauses around its item."""
+    sessions = features.session_gap_features(history).join(features.type_sequences(history), "session")
+    paced = salted_join(candidates, sessions, ["session"], spread_by="aid", hot=find_hot_keys(history, ["session"]))
+    return paced.join(features.adjacent_gap_features(history), ["session", "aid"], "left")
+
+
 def with_labels(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     """Add a 0/1 ``label_<objective>`` for each objective. Nothing else depends on the truth."""
     flags = {f"label_{name}": F.max((F.col("objective") == name).cast("int")) for name in OBJECTIVES}

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.events import each_objective
-from shoptrail.models.rankers import BoostedTrees, Ranker
+from shoptrail.models.rankers import Ranker
 from shoptrail.operators import candidates, evaluation, popularity, predictions
-from shoptrail.operators.covisitation import Covisitation
 from shoptrail.operators.splits import BASE_PERIOD, HISTORY, TRUTH
-from shoptrail.plans import preparation, ranking
+from shoptrail.plans import pooling, preparation, ranking
 from shoptrail.plans.stages import Stages
 from shoptrail.settings import DEFAULTS, Settings
 from shoptrail.sources.submissions import SUBMISSION, read_submission, write_submission
@@ -19,15 +18,8 @@ from shoptrail.sources.tables import read_events, read_output, write_by_fold
 
 
 def retrieve(events: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each history's co-visitation candidates and its own recent items, with the ranker's features."""
-    pool = candidates.candidate_pool(
-        {
-            "covis": Covisitation.fit(events).recommend(history, settings.candidates),
-            "revisit": candidates.revisit_candidates(history, settings.top_k),
-        }
-    )
-    pool = pool.selectExpr("session", "aid", "covis_score AS score", "covis_rank AS rank")
-    return candidates.with_features(pool, history, events)
+    """Each history's pool of revisit, counting, graph and item2vec candidates, with the ranker's features."""
+    return pooling.describe_pool(pooling.fit_sources(events, settings=settings), events, history)
 
 
 def predict(ranker: Ranker, events: DataFrame, history: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,13 +46,16 @@ def train_and_submit(
         return preparation.read_validation_sets(spark, output_dir, side)
 
     def dataset() -> DataFrame:
-        return read_output(spark, output_dir, ranking.DATASET, schemas.RANKER_DATASET)
+        return read_output(spark, output_dir, ranking.DATASET, schemas.POOL_DATASET)
 
     def write_dataset() -> None:
         described = retrieve(read_events(spark, f"{output_dir}/{BASE_PERIOD}"), held_out(HISTORY), settings)
         labelled = candidates.with_labels(described, evaluation.ground_truth_labels(held_out(TRUTH)))
         write_by_fold(labelled, output_dir, ranking.DATASET)
 
+    def train() -> None:
+        ranking.train_ranker(dataset(), pooling.pool_learner(dataset(), settings), output_dir)
+
     def validate() -> None:
         labels = ranking.validation_labels(held_out(HISTORY), held_out(TRUTH))
         ranking.validate_ranker(dataset(), labels, output_dir, settings.top_k)
@@ -71,11 +66,10 @@ def train_and_submit(
         write_submission(predictions.to_submission(lists), output_dir, settings.top_k)
 
     events = read_events(spark, log_path)
-    learner = BoostedTrees(trees=settings.trees, depth=settings.tree_depth, seed=settings.seed)
     stages = Stages(spark, output_dir, [log_path], settings)
     preparation.run_split_stages(stages, events, output_dir, settings)
     stages.run("dataset", write_dataset, uses=["candidates", "top_k"])
-    stages.run("train", lambda: ranking.train_ranker(dataset(), learner, output_dir), uses=["trees", "tree_depth"])
+    stages.run("train", train, uses=["trees", "tree_depth"])
     stages.run("evaluate", validate)
     stages.add_input(history_path)
     stages.run("submit", submit, uses=["half_life_s"])

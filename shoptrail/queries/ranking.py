@@ -25,8 +25,8 @@ def _rerank(spark: SparkSession, data_dir: str, output_dir: str, learner: Learne
 
 def ranker_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ranker's training table: candidates with features and a label per objective."""
-    dataset, _ = _dataset_and_labels(spark, data_dir, output_dir or scratch_dir(spark, "ranker"))
-    return dataset
+    tables = read_tables(spark, data_dir, "session_events", "history_events", "followup_events")
+    return ranking.write_ranker_dataset(*tables, output_dir or scratch_dir(spark, "ranker"))
 
 
 RANKER_DATASET_SQL = f"""

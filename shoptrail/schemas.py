@@ -22,6 +22,11 @@ RANKER_DATASET = (
     "isin_0_count bigint, isin_0_clicks bigint, isin_0_carts bigint, isin_0_orders bigint, "
     "isin_0_last_rank bigint, item_count bigint, label_clicks int, label_carts int, label_orders int"
 )
+POOL_DATASET = (
+    f"{RANKER_DATASET}, transition_score bigint, transition_rank bigint, graph_rank bigint, "
+    "item2vec_score double, item2vec_rank bigint, mean_gap double, last_gap double, "
+    "isin_0_ts_diff_pre double, isin_0_ts_diff_post double, type_sequence string"
+)
 
 SESSION_ITEM_WEIGHTS = "session bigint, aid bigint, weight bigint, squares bigint"
 COVISITATION = "aid_x bigint, aid_y bigint, score bigint"

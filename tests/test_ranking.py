@@ -1,18 +1,20 @@
 """Rankers, their experiments, and the whole recommender."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.models.rankers import BoostedTrees, NeuralNetwork, Ranker
+from shoptrail.models.rankers import BASIC_FEATURES, BoostedTrees, NeuralNetwork, Ranker, fit_scorers
 from shoptrail.operators import evaluation, popularity, predictions
 from shoptrail.plans import ranking, recommender
 from shoptrail.queries import ranking as queries
-from shoptrail.sources.submissions import read_as_run
+from shoptrail.queries.pools import shared_pool_submission
+from shoptrail.sources.submissions import read_as_run, read_submission
 from shoptrail.sources.tables import read_tables
-from tests.support import assert_is_ranking, rows_of, table
+from tests.support import assert_is_ranking, given_folder, rows_of, table
 
 SMALL_TREES = BoostedTrees(trees=2, depth=2)
 
@@ -76,14 +78,37 @@ def test_ablation_blames_the_features_that_carry_the_signal(planted, tmp_path):
     assert rows_of(losses.where("recall_lost > 0"), "removed_group") == [("item_history",)]
 
 
+def test_training_takes_whole_sessions_up_to_its_bound(planted):
+    sizes = []
+    spy = SimpleNamespace(fit=lambda rows, _: sizes.extend(rows_of(rows.groupBy("session").count(), "count")))
+    fit_scorers(planted[0], [(spy, "clicks")], max_rows=500)
+    assert set(sizes) == {(10,)} and 35 <= len(sizes) <= 65
+
+
+def test_the_tuning_report_selects_and_saves_a_best_trial_per_objective(spark, sample_dir, tmp_path):
+    scores = queries.ranker_tuning(spark, sample_dir, str(tmp_path)).where("objective != 'overall'")
+    assert scores.count() == 3 * len(ranking.SEARCH_SPACE)
+    assert rows_of(scores.where("selected"), "objective", "hits") == rows_of(scores.groupBy("objective").max("hits"))
+    assert all(scorer.classifier for scorer in Ranker.load(spark, f"{tmp_path}/models").scorers.values())
+
+
+def test_the_ablation_report_compares_each_group_with_all_features(spark, sample_dir):
+    losses = queries.ranker_feature_ablation(spark, sample_dir).where("objective = 'overall'")
+    found = {group: rest for group, *rest in rows_of(losses, "removed_group", "recall", "recall_lost")}
+    assert found.keys() == {"none", *BASIC_FEATURES} and found["none"][0] > 0.3
+    assert [recall + lost for recall, lost in found.values()] == pytest.approx([found["none"][0]] * 5)
+
+
+@pytest.mark.parametrize(("folder", "share"), [("sf0.01", 0.9), ("sf0.1", 0.95)])
 @pytest.mark.parametrize("query", [queries.rerank_boosted_trees, queries.rerank_neural])
-def test_reranking_holds_up_against_the_retrieval_order(spark, sample_dir, tmp_path, query):
+def test_reranking_holds_up_against_the_retrieval_order(spark, tmp_path, query, folder, share):
+    sample_dir = given_folder(folder)
     ranked = query(spark, sample_dir, str(tmp_path))
     retrieved = spark.read.parquet(f"{tmp_path}/ranker_dataset").where("fold = 'local_valid' AND rank <= 20")
     assert sum(map(len, assert_is_ranking(ranked, ["objective", "session"], 20).values())) == 3 * retrieved.count()
     labels = ranking.validation_labels(*read_tables(spark, sample_dir, "history_events", "followup_events"))
     unranked = overall(evaluation.recall_at_k(predictions.shared_lists(retrieved), labels))
-    assert overall(spark.read.parquet(f"{tmp_path}/metrics")) >= 0.9 * unranked
+    assert overall(spark.read.parquet(f"{tmp_path}/metrics")) >= share * unranked
 
 
 def test_the_recommender_beats_popularity_and_a_restart_reuses_it(spark, sample_dir, tmp_path, monkeypatch):
@@ -108,3 +133,24 @@ def test_the_recommender_gives_every_session_three_full_lists(spark, request, fo
     submitted = rows_of(queries.train_and_submit(spark, data_dir), "session", "session_type", "candidates")
     assert [row[:2] for row in submitted] == rows_of(predictions.required_lists(history))
     assert all(len(set(candidates.split(" "))) == 20 for _, _, candidates in submitted)
+
+
+def test_the_ranked_pool_beats_covisitation(spark, tmp_path):
+    data_dir = given_folder("sf0.1")
+    picks = shared_pool_submission(spark, data_dir, str(tmp_path))
+    names = {name for (sources,) in rows_of(picks.select("sources").distinct()) for name in sources.split(" ")}
+    assert names == {"history", "covis", "transition", "popular", "graph", "content", "item2vec"}
+    retrieved = spark.read.parquet(f"{tmp_path}/shared_pool").where("fold = 'local_valid' AND covis_rank <= 20")
+    labels = ranking.validation_labels(*read_tables(spark, data_dir, "history_events", "followup_events"))
+    ours, theirs = predictions.to_lists(picks.where("request = 'local_valid'")), predictions.shared_lists(retrieved)
+    assert overall(evaluation.recall_at_k(ours, labels)) > overall(evaluation.recall_at_k(theirs, labels))
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_the_ranked_pool_is_submitted_for_every_test_session(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    (sessions,) = read_tables(spark, data_dir, "test_sessions")
+    lists = predictions.to_lists(shared_pool_submission(spark, data_dir, str(tmp_path)).where("request = 'test'"))
+    sizes = rows_of(lists, "session", "objective", F.size(F.array_distinct("aids")))
+    assert sizes == [(*key, 20) for key in rows_of(predictions.required_lists(sessions))]
+    assert rows_of(read_submission(spark, f"{tmp_path}/submission")) == rows_of(predictions.to_submission(lists))
