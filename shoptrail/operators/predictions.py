@@ -105,12 +105,13 @@ def fill_with_popular(required: DataFrame, lists: DataFrame | None, popular: Dat
     )
 
 
-def blend(lists: DataFrame, k: int = 20) -> DataFrame:
+def blend(lists: DataFrame, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Fuse the runs' lists by reciprocal rank: ``objective, session, aid, score, n_runs, rank``.
 
-    Lists are shuffled while they are still arrays; a key brings together one short list per run.
+    Lists are shuffled while they are still arrays; a key brings together one short list per run. With ``by``,
+    they are fused separately for each value of those columns.
     """
-    keys = ["objective", "session"]
+    keys = [*by, "objective", "session"]
     scores = (
         to_ranking(lists.repartition(task_count(lists.sparkSession), *keys))
         .groupBy(*keys, "aid")

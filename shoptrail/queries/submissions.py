@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import evaluation, popularity, predictions
+from shoptrail.plans import ensemble
 from shoptrail.queries import sql_fragments as sql
+from shoptrail.runtime import scratch_dir
 from shoptrail.sources.tables import read_table, read_tables
 
 
@@ -86,6 +88,50 @@ QUALIFY rank <= 20
 """
 
 
+def ensemble_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose per objective the submissions whose blend has most hits on the training fold, and submit that blend."""
+    tables = read_tables(spark, data_dir, "submission_rows", "session_events", "history_events", "followup_events")
+    return ensemble.blend_best_runs(*tables, output_dir or scratch_dir(spark, "ensemble"))
+
+
+ENSEMBLE_SUBMISSION_SQL = f"""
+WITH {sql.SUBMITTED}, {sql.POPULAR}, {sql.LABELS}, {sql.OBJECTIVES},
+runs AS (SELECT DISTINCT run_name FROM submission_rows),
+everyone AS (SELECT coalesce(list(run_name ORDER BY run_name), []) AS names FROM runs),
+line_ups AS (
+    SELECT names FROM everyone UNION SELECT [run_name] FROM runs
+    UNION SELECT list_filter(names, lambda name: name <> run_name) FROM everyone, runs WHERE len(names) > 1),
+sessions AS (SELECT session, min(fold) AS fold FROM history_events GROUP BY session),
+required AS (SELECT * FROM line_ups, objectives, sessions),
+offers AS (
+    SELECT names, objective, session, aid,
+        row_number() OVER (PARTITION BY names, objective, session ORDER BY round(sum(1 / (60 + rank)), 9) DESC, aid)
+            AS place
+    FROM submitted JOIN line_ups ON list_contains(names, run_name) GROUP BY names, objective, session, aid
+    QUALIFY place <= 20
+    UNION ALL
+    SELECT names, objective, session, aid, 20 + rank FROM required JOIN popular USING (objective) WHERE rank <= 40),
+listed AS (
+    SELECT names, objective, session, aid,
+        row_number() OVER (PARTITION BY names, objective, session ORDER BY min(place)) AS rank
+    FROM offers GROUP BY names, objective, session, aid QUALIFY rank <= 20),
+lists AS (
+    SELECT names, objective, session, coalesce(string_agg(aid, ' ' ORDER BY rank), '') AS candidates,
+        count(is_label) FILTER (fold = 'ranker_train') AS hits
+    FROM required LEFT JOIN listed USING (names, objective, session)
+    LEFT JOIN (SELECT *, true AS is_label FROM labels) USING (objective, session, aid)
+    GROUP BY names, objective, session),
+chosen AS (
+    SELECT names, objective, sum(hits)::BIGINT AS chosen_hits,
+        first(sum(hits)::BIGINT) OVER (PARTITION BY objective ORDER BY len(names) DESC) AS all_runs_hits
+    FROM lists GROUP BY names, objective
+    QUALIFY row_number() OVER (PARTITION BY objective ORDER BY sum(hits) DESC, len(names), names) = 1)
+SELECT objective AS session_type, session, candidates, array_to_string(names, ',') AS members,
+    chosen_hits, all_runs_hits
+FROM lists JOIN chosen USING (names, objective)
+"""
+
+
 def submission_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much submissions agree, to choose diverse members for an ensemble."""
     lists = predictions.submitted_lists(read_table(spark, data_dir, "submission_rows"))
