@@ -59,8 +59,8 @@ def test_hostile_turns_come_back_identical(spark, template):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, -5, None, None)]
-    rows += [(None, 0, "assistant", long), (None, 1, "assistant", None), (None, None, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
+    rows += [(1, -5, None, None), (None, 0, "assistant", long), (None, 1, "assistant", None), (None, None, None, None)]
     assert read_back(format_chats(turns(spark, rows))) == {
         1: ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], []),
         None: ([("assistant", long), ("assistant", ""), ("", "")], [long, ""]),

@@ -73,7 +73,12 @@ def test_dense_texts_whose_links_the_pivots_miss(spark, limit_groups, similarity
 def test_a_large_group_and_a_common_passage_cost_few_comparisons(spark, limit_groups, monkeypatch):
     limit_groups(50)
     verified, links = [], jaccard_join._links
-    monkeypatch.setattr(jaccard_join, "_links", lambda pairs, *rest: verified.append(pairs.count()) or links(pairs, *rest))
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
     near_copies = [edited(prose(1, 120), seed, seed % 4) for seed in range(300)]
     with_passage = [f"{prose(2, 80)} {prose(seed, 25)}" for seed in range(10, 210)]
     assert_equals_brute_force(spark, list(enumerate(near_copies + with_passage)), Similarity(4, 0.85))

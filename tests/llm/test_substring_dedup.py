@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of repeated passages against a sequential version."""
 
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ def sequentially(rows, min_span_bytes=100):
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         flagged = [(chunk in seen or bool(seen.add(chunk)), chunk) for chunk in chunks_of(text)]
-        runs = [(repeats, "".join(chunk for _, chunk in run)) for repeats, run in groupby(flagged, lambda each: each[0])]
+        runs = [(repeats, "".join(chunk for _, chunk in run)) for repeats, run in groupby(flagged, itemgetter(0))]
         kept = "".join(run for repeats, run in runs if not repeats or len(run.encode()) < min_span_bytes)
         results.append((doc_id, len(text) - len(kept), kept))
     return results

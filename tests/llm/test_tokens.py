@@ -24,7 +24,8 @@ from tests.support import rows_of
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'<=_1aAsΣİé\u0301\u0338漢🙂", "'ll", "the", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'<=_1aAsΣİé\u0301\u0338漢🙂"]
+FRAGMENTS += ["'ll", "the", "\n\n", "<|endoftext|>"]
 
 
 @cache

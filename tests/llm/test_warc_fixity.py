@@ -59,7 +59,8 @@ def test_every_kind_of_damage_is_located(spark, tmp_path, suffix):
     few, at = many[:3], offsets_of(many)
     original = {"same": many, "flips": many, "cut": few, "gap": few, "longer": few[:2], "lost": few[:1]}
     flips = [*many[:7], flipped(many[7], 0), *many[8:140], flipped(many[140], 500), *many[141:]]
-    replica = {"same": many, "flips": flips, "cut": [few[0], few[1][:99]], "gap": few[::2], "longer": few, "new": few[:1]}
+    replica = {"same": many, "flips": flips, "cut": [few[0], few[1][:99]], "gap": few[::2]}
+    replica |= {"longer": few, "new": few[:1]}
     folders = [
         write(tmp_path / side, {f"{name}.{suffix}": parts for name, parts in contents.items()})
         for side, contents in [("original", original), ("replica", replica)]
