@@ -180,7 +180,7 @@ def split_sessions(events: DataFrame, shard: str = "shard") -> DataFrame:
 
 
 def cold_start_shares(sides: Mapping[str, DataFrame], log: DataFrame, item_vectors: DataFrame) -> DataFrame:
-    """Per named table and ``event_type``, the events whose item the log lacks, or a usable vector, as counts and shares.
+    """Per named table and ``event_type``, the events whose item is not in the log or has no usable vector.
 
     No source that relies on the one or the other can retrieve such an item. The types are the objectives,
     ``other`` and ``all``, each with a row even if it has no events. Events are counted per item before any join.

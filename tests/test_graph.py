@@ -57,7 +57,7 @@ def test_an_item_in_most_histories_and_those_it_leads_to_are_split(spark, limit_
     found = walks.two_hop_candidates(clicks(spark, {session: [aid] for session, aid in starts.items()}), ring)
     ends = [(1, 6, 9 / 16), (2, 4, 6 / 16), (3, 2, 1 / 16)]
     assert rows_of(found, "session", "rank", "aid", "score") == [
-        (session, rank, (aid + distance) % 60, score) for session, aid in starts.items() for rank, distance, score in ends
+        (session, rank, (aid + ahead) % 60, score) for session, aid in starts.items() for rank, ahead, score in ends
     ]
     assert n_split[-2:] == [3, 3]
 

@@ -119,8 +119,8 @@ def test_one_key_is_read_and_compacted_in_its_own_bucket_and_old_copies_expire(s
     assert rows_of(stored.read(one)) == [(7, 6)]
     assert len({re.search(r"_bucket=\d+", path)[0] for path in stored.read(one).inputFiles()}) == 1
 
-    folders = Counter(f"{path.parent.parent.name} {int(path.parent.name)}" for path in tmp_path.glob("*/*/_bucket=*"))
-    assert folders == {"updates 0": 8, "updates 4": 1, "updates 5": 1, "snapshots 1": 7, "snapshots 4": 1, "snapshots 5": 1}
+    for kind, n_buckets in {"updates": {0: 8, 4: 1, 5: 1}, "snapshots": {1: 7, 4: 1, 5: 1}}.items():
+        assert Counter(int(path.parent.name) for path in tmp_path.glob(f"{kind}/*/_bucket=*")) == n_buckets
     assert stored.expired_folders() == [f"updates/00000000/_bucket={bucket}" for bucket in range(8)]
     with pytest.raises(LookupError, match="expired"):
         stored.read_before("batch-1")
