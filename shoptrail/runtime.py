@@ -37,6 +37,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -48,7 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not _runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shoptrail-"))
+        if not configured:
+            configured = files.make_temporary_folder(spark, tempfile.gettempdir(), f"shoptrail-{uuid.uuid4().hex}")
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
@@ -79,8 +94,14 @@ def materialize_as_table(frame: DataFrame, options: Mapping[str, str] | None = N
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function like :func:`materialize_as_table` whose tables are removed at the end of the block."""
-    with files.temporary_folder(spark, checkpoint_root(spark), f"work-{uuid.uuid4().hex}") as folder:
+    """Gives a function like :func:`materialize_as_table` whose tables are removed at the end of the block.
+
+    Within the block, Spark also frees each job's shuffle files when that job ends, so disk use does not add up.
+    """
+    with (
+        defaulting(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}),
+        files.temporary_folder(spark, checkpoint_root(spark), f"work-{uuid.uuid4().hex}") as folder,
+    ):
         yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}", {})
 
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import schemas
-from shoptrail.runtime import task_count
+from shoptrail.runtime import defaulting, task_count
 from shoptrail.sources import files
 from shoptrail.sources.incremental import IncrementalTable
 
@@ -37,19 +35,6 @@ def store_batch(table: IncrementalTable, rows: DataFrame, batch_id: int) -> str:
     return update_id
 
 
-@contextmanager
-def _defaulting(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting stream copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamingJob(ABC):
     """A stream that maintains tables in ``output_dir``, where it also keeps its checkpoint.
 
@@ -73,7 +58,7 @@ class StreamingJob(ABC):
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self._writer(source).option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
         defaults = {_STATE_STORE_SETTING: _ROCKSDB, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _defaulting(source.sparkSession, defaults):
+        with defaulting(source.sparkSession, defaults):
             return writer.start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
