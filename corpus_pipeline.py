@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns of ``docs``, whatever else they hold, and an empty table passes through as an empty table.
-This module belongs to :mod:`shoptrail.llm`, whose operators define the results for odd rows.
+Every stage takes ``(spark, docs, sf_dir)`` and works on the whole texts, however long, of all that the stage
+before it kept. All but the last return the columns of ``docs`` unchanged, including extra ones of any name, and
+an empty table passes through as an empty table. This module belongs to :mod:`shoptrail.llm`.
 """
 
 from __future__ import annotations
@@ -23,28 +23,42 @@ from shoptrail.sources.tables import write_output
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not mostly in one of the corpus's labelled languages.
 
-    A row's own ``lang`` may be null or wrong: it only helps to train the model.
+    A row's own ``lang`` may be null or wrong: it only helps to train the model. Without any label, every text with
+    a letter stays. Ids and sources play no part, and repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: that of the largest id, null losing."""
+    """Of texts that differ at most in the case of A to Z, keep the row with the largest id.
+
+    Null text equals empty text, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep one row: that of the smallest id. Texts without words are not similar."""
+    """Of each group of similar texts, keep the row with the smallest id.
+
+    Null texts and those without words are similar to nothing and stay. A null id loses to any other, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that every source, null too, meets its target, and shuffle them."""
+    """Take each document up to twice, so that every source meets its target in words, and shuffle them.
+
+    A null source is a source, a null text has no words, ids may be null, and each repeated row counts.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2048 token ids with their document boundaries. A document that was taken twice is packed twice."""
+    """Sequences of 2048 token ids with their document boundaries.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the end id.
+    """
     return pack_sequences(docs, packing_vocabulary())
 
 
