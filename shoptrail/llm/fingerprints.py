@@ -40,6 +40,7 @@ class BottomK:
         """The sketch of a whole text of any length, which depends on nothing else in its row.
 
         A text with too few words is one shingle. A null text, or one without words, has an empty sketch.
+        Equal texts and repeated rows get equal sketches, whatever other columns there are; an empty table has none.
         """
 
         def shingle_hashes(hashes: Column) -> Column:
