@@ -30,7 +30,7 @@ from shoptrail.llm.batches import text_slices
 from shoptrail.llm.documents import KEY_TYPE, document_key, join_documents, whole_text
 from shoptrail.llm.shingles import Similarity, scramble
 from shoptrail.operators.graph import connected_components
-from shoptrail.operators.skew import find_hot_keys, max_group_rows, salted_join
+from shoptrail.operators.skew import find_hot_keys, max_group_rows, salted_join, sieve
 from shoptrail.runtime import Store, materialize_as_table, working_tables
 
 FURTHER_ORDERS = 2
@@ -127,14 +127,14 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
-def _pivot_candidates(postings: DataFrame, merit: Column) -> DataFrame:
+def _pivot_candidates(postings: DataFrame, merit: Column, store: Store) -> DataFrame:
     """Pair the sets of each prefix shingle with the one of greatest ``merit``."""
     pivots = postings.groupBy("shingle").agg(F.max_by(_as("other"), F.struct(merit, "node")).alias("other"))
-    joined = salted_join(postings.select("shingle", _as("one")), pivots, ["shingle"], spread_by="one")
+    joined = salted_join(postings.select("shingle", _as("one")), store(pivots), ["shingle"], spread_by="one")
     return _pairs(joined.where(_within_reach()))
 
 
-def _open_postings(postings: DataFrame) -> DataFrame:
+def _open_postings(postings: DataFrame, store: Store) -> DataFrame:
     """The postings that may still link two groups. ``is_outsider`` marks those outside their shingle's largest."""
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
     lists = (
@@ -146,18 +146,18 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         .withColumnsRenamed({"size": "least_size", "reach": "best_reach"})
     )
     return (
-        salted_join(postings, lists, ["shingle"], spread_by="node")
+        salted_join(postings, store(lists), ["shingle"], spread_by="node")
         .where("size <= best_reach AND least_size <= reach")
         .select(*postings.columns, "members", F.expr("`group` != largest.group AS is_outsider"))
     )
 
 
-def _remaining_candidates(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _remaining_candidates(postings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Every pair of open postings from different groups that neither positions nor bitmaps rule out."""
     side = max(1.0, _TILE_SHARE * max_group_rows(postings.sparkSession))
     grids = postings.where("is_outsider").groupBy("shingle").agg(F.ceil(F.count("*") / side).alias("n_rows"))
     placed = (
-        salted_join(postings, grids, ["shingle"], spread_by="node")
+        salted_join(postings, store(grids), ["shingle"], spread_by="node")
         .join(sets.select("node", "bitmap"), "node")
         .withColumn("n_columns", F.ceil(F.col("members") / side))
     )
@@ -204,13 +204,13 @@ def _connect(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame
 
     for attempt in itertools.count():
         merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("reach") / F.col("size")
-        groups = groups_after(_pivot_candidates(open_postings, merit))
-        open_postings = store(_open_postings(store(postings.join(groups, "node"))))
+        groups = groups_after(_pivot_candidates(open_postings, merit, store))
+        open_postings = store(_open_postings(store(postings.join(groups, "node")), store))
         before, n_pairs = n_pairs, open_postings.where("is_outsider").agg(F.sum("members")).first()[0]
         if not n_pairs:
             return groups
         if n_pairs <= few_pairs or 2 * n_pairs > before:
-            return groups_after(_remaining_candidates(open_postings, sets, similarity))
+            return groups_after(_remaining_candidates(open_postings, sets, similarity, store))
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,14 +227,15 @@ def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        suspects = texts.join(store(_screen(distinct)), "key").dropDuplicates(["key"]).select("node", "text")
+        wanted = store(_screen(distinct))
+        suspects = sieve(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted, "key").select("node", "text")
         schema = "node bigint, size bigint, shingles array<bigint>, prefixes array<array<int>>, bitmap array<bigint>"
         sets = store(suspects.mapInArrow(partial(_describe, similarity=similarity), schema))
 
         grouped = distinct.join(_connect(sets, similarity, store), "node", "left")
         grouped = store(grouped.select("digest", "first", "copies", F.coalesce("group", "node").alias("group")))
         groups = grouped.groupBy("group").agg(F.min("first")["key"].alias("first"), F.sum("copies").alias("group_size"))
-        named = salted_join(grouped.select("digest", "group"), groups, ["group"], spread_by="digest")
+        named = salted_join(grouped.select("digest", "group"), store(groups), ["group"], spread_by="digest")
         result = salted_join(rows, named, ["digest"], spread_by="key")
         return materialize_as_table(result.select("key", "size", "first", "group_size"))
 
