@@ -24,9 +24,10 @@ def whole_text() -> Column:
 def document_key(*more: Column) -> Column:
     """Identifies a document by its id together with a hash of its text and of ``more``.
 
-    The key is never null, and it tells apart different documents that share an id or have none.
+    The key is never null, and it tells apart different documents that share an id or have none. It has the same
+    type before and after being stored; a join would otherwise cast one side and shuffle it again.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *more).alias("content")).alias("key")
+    return F.struct(doc_id(), F.xxhash64(whole_text(), *more)).cast(KEY_TYPE).alias("key")
 
 
 def join_documents(docs: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:

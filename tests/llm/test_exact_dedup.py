@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from shoptrail.llm import queries
+from shoptrail.llm.documents import document_key, join_documents
 from shoptrail.llm.exact_dedup import ENTRY, drop_exact_copies, find_exact_copies, merge_runs
+from shoptrail.runtime import materialize_as_table
 from tests.llm.corpus import ODD_ROWS, documents, lowered, plain_rows, sql_rows
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 
 def brute_force(rows, choose):
@@ -49,6 +51,12 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert [row[0] for row in kept] == [row[0] for row in brute_force(ODD_ROWS, max) if row[3]]
 
 
+def test_fetching_the_kept_rows_shuffles_their_texts_once(spark):
+    docs = materialize_as_table(documents(spark, ODD_ROWS))
+    kept = materialize_as_table(docs.select(document_key())).hint("merge")
+    assert plan_of(join_documents(docs, kept, document_key())).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert rows_of(find_exact_copies(documents(spark, []))) == []
 
