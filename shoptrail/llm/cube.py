@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 _TOLERANCE = 1e-9
+_MAX_LANDINGS = 16
 
 
 def _undecided(chances: np.ndarray) -> np.ndarray:
@@ -40,11 +41,10 @@ def fly(chances: np.ndarray, sizes: np.ndarray, leave: int, random: np.random.Ge
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide the last few units, whose ``sizes`` ascend.
+def _approach(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Fly on with the largest unit first, so that small ones are left when no direction keeps both totals.
 
-    The flight goes on with the largest unit first, so that small ones are left when no direction keeps both
-    totals. Then the number of units is let go, and the very last unit goes to the nearer of 0 and 1.
+    Then the number of units is let go, and the very last unit goes to the nearer of 0 and 1.
     """
     chances = chances.copy()
     totals = np.stack([sizes / max(1, sizes.max()), np.ones(len(sizes))])
@@ -56,3 +56,18 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
                 break
             chances[units] = _step(chances[units], null_space[movable[-1]], random)
     return chances.round()
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide the last few units, whose ``sizes`` ascend.
+
+    A landing that ends on a large unit and so misses the total size is drawn again (Fuller, Biometrika 2009).
+    That shifts the chances of the units that are too large to be balanced.
+    """
+    landings = {}
+    for _ in range(_MAX_LANDINGS):
+        decided = _approach(chances, sizes, random)
+        landings.setdefault(abs((decided - chances) @ sizes), decided)
+        if min(landings) <= np.median(sizes) / 2:
+            break
+    return landings[min(landings)]

@@ -62,6 +62,11 @@ def test_the_flight_keeps_both_totals(sizes):
     assert set(cube.land(chances, sizes, np.random.default_rng(2))) == {0, 1}
 
 
+def test_one_very_large_unit_does_not_upset_the_total():
+    sizes, chances, draw = np.array([*range(100, 590, 10), 5000]), np.full(50, 0.3), np.random.default_rng(4)
+    assert max(abs((cube.land(chances, sizes, draw) - chances) @ sizes) for _ in range(50)) <= np.median(sizes) / 2
+
+
 def test_a_hot_source_flies_in_blocks_and_reruns_agree(spark, limit_groups):
     limit_groups(200)
     draw, mix = random.Random(3), Mix((3, 1, 2), budget=1.5, block_documents=128)
