@@ -21,7 +21,7 @@ from shoptrail.functions.kernels import Batches
 from shoptrail.llm.batches import flat_bytes, text_slices
 from shoptrail.llm.documents import KEY_TYPE, document_key, whole_text
 from shoptrail.operators.skew import salted_join
-from shoptrail.runtime import materialize_as_table, working_tables
+from shoptrail.runtime import Store, materialize_as_table, working_tables
 
 # The hash is shifted by one bit per byte, so it has forgotten a byte after as many bytes as it has bits.
 GEAR_WINDOW = 16
@@ -51,15 +51,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarray:
     """Where the chunks of some concatenated texts begin, and where the last ends. They average ``2 * radius`` bytes.
 
-    The start of a word beats any other place, and no cut falls inside a character or so near the edge of a
-    text that the next one could sway it.
+    The start of a word beats any other place, and also wins a tie, so that one word said over and over falls into
+    equal chunks. No cut lies inside a character, or so near the edge of a text that the next one could sway it.
     """
     # Entry i rates a cut after byte i; the lowest within the radius wins.
-    inside_word, inside_character = data[:-1] > 0x20, (data[1:] & 0xC0) == 0x80
-    ratings = (gear_hashes(data)[:-1] >> 1) | (inside_word.astype(np.uint16) << 15)
+    starts_word, inside_character = (data[:-1] <= 0x20) & (data[1:] > 0x20), (data[1:] & 0xC0) == 0x80
+    ratings = (gear_hashes(data)[:-1] >> 1) | ((~starts_word).astype(np.uint16) << 15)
     ratings[inside_character] = 0xFFFF
     lowest, middle = _sliding_minimum(ratings, radius), ratings[radius:-radius]
-    cuts = np.flatnonzero((middle < lowest[: len(middle)]) & (middle <= lowest[radius + 1 :])) + radius + 1
+    beats_earlier = middle < lowest[: len(middle)].astype(np.int32) + starts_word[radius:-radius]
+    cuts = np.flatnonzero(beats_earlier & (middle <= lowest[radius + 1 :])) + radius + 1
     texts = np.searchsorted(offsets, cuts, "right") - 1
     is_inner = (cuts - offsets[texts] >= radius + GEAR_WINDOW) & (offsets[texts + 1] - cuts > radius)
     return np.union1d(cuts[is_inner], offsets)
@@ -80,14 +81,15 @@ def _chunk_texts(batches: Batches, radius: int) -> Batches:
         yield pa.record_batch({"key": batch["key"], "chunks": lists})
 
 
-def _repeated_chunks(chunked: DataFrame) -> DataFrame:
+def _repeated_chunks(chunked: DataFrame, store: Store) -> DataFrame:
     """``key, repeats``: the byte ranges, in order, of each document's chunks that have an earlier occurrence."""
     chunks = chunked.select("key", F.inline("chunks")).select(
         "digest", "length", F.struct("key.doc_id", "key.content", "start").alias("place")
     )
     firsts = chunks.groupBy("digest", "length").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    repeated = store(firsts.where("copies > 1").drop("copies"))
     return (
-        salted_join(chunks, firsts.where("copies > 1").drop("copies"), ["digest", "length"], spread_by="place")
+        salted_join(chunks, repeated, ["digest", "length"], spread_by="place")
         .where("place > first")
         .groupBy(F.struct("place.doc_id", "place.content").alias("key"))
         .agg(F.sort_array(F.collect_set(F.struct("place.start", "length"))).alias("repeats"))
@@ -137,6 +139,6 @@ def remove_repeated_passages(docs: DataFrame, min_span_bytes: int = 100, radius:
     schema = f"key {KEY_TYPE}, chunks array<struct<digest: bigint, start: int, length: int>>"
     with working_tables(docs.sparkSession) as store:
         chunked = store(texts.mapInArrow(partial(_chunk_texts, radius=radius), schema))
-        repeats = materialize_as_table(_repeated_chunks(chunked))
+        repeats = materialize_as_table(_repeated_chunks(chunked, store))
     marked = texts.join(repeats, "key", "left").select("key.doc_id", "text", "repeats")
     return marked.mapInArrow(partial(_cut_texts, min_span_bytes=min_span_bytes), _RESULT_SCHEMA)

@@ -65,6 +65,12 @@ def test_planted_passages_go_from_all_but_their_first_document(spark, limit_grou
     assert [doc_id for doc_id, removed, _ in found if removed] == later
 
 
+def test_a_passage_of_one_repeated_word_goes_too(spark):
+    rows = [(doc_id, f"{prose(doc_id, 30)} {'again ' * 51}{prose(9 + doc_id, 30)}") for doc_id in (1, 2)]
+    _, row = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert row.text.count("again") < 12 and row.text.replace("again ", "") == rows[1][1].replace("again ", "")
+
+
 def test_spans_count_code_points_in_texts_without_spaces(spark):
     passage, one, other = (prose(seed, 60, "漢字かなカナ語文書🙂").replace(" ", "") for seed in range(3))
     text = other + passage + one[::-1] + passage
