@@ -108,14 +108,14 @@ def _renamed(frame: DataFrame, leaders: DataFrame, **spread_by: str) -> DataFram
     return renamed
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``aid, component, component_size``, where a component is named after its least ``aid``.
+def component_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, leader`` for a table of distinct ``node``. Connected nodes get the same leader, one among them.
 
     The undirected ``edges`` (``low, high``) are contracted until none is left. In each pass every node
     merges into a randomly ranked leader, which shrinks the graph by a constant factor whatever its shape
     (Boegeholz, Brand and Todor, ICDE 2020). Blocks of edges are bounded, so no hub overloads a task.
     """
-    edges, merges = materialize(edges), [nodes.selectExpr("aid AS node", "aid AS leader")]
+    edges, merges = materialize(edges), [nodes.selectExpr("node", "node AS leader")]
     for seed in itertools.count():
         n_blocks = math.ceil(edges.count() / max_group_rows(edges.sparkSession))
         if n_blocks == 0:
@@ -128,6 +128,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     members = merges.pop()
     while merges:
         members = materialize_as_table(_renamed(merges.pop(), members, leader="node"))
+    return members
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``aid, component, component_size`` under the edges ``low, high``. A component is named after its least item."""
+    members = component_leaders(nodes.selectExpr("aid AS node"), edges)
     names = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     named = salted_join(members, materialize_as_table(names), ["leader"], spread_by="node")
     return named.select(F.col("node").alias("aid"), "component", "component_size")
