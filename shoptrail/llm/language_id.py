@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import SLICE_BYTES, bounded_ranges, flat_bytes, offsets_of
 from shoptrail.llm.documents import whole_text
-from shoptrail.operators.ordering import top_k
 
 UNDETERMINED = "und"
 
@@ -34,8 +33,8 @@ _WINDOWS_PER_BATCH = 32
 class Training:
     """The shape of the network and how it is fitted.
 
-    The sample is bounded: at most ``max_per_language`` documents of a language and ``max_documents`` in all
-    each give one excerpt of ``excerpt_chars`` characters, from a random place.
+    The sample is bounded: about ``max_per_language`` distinct texts of a language, and at most ``max_documents``
+    in all, each give one excerpt of ``excerpt_chars`` characters, from a random place.
     """
 
     max_documents: int = 20_000
@@ -134,7 +133,7 @@ class LanguageModel:
 
         The score is the language's probability over the whole text, however long. Ties go to the language
         that sorts first. A text that is null or has no letter gets ``und`` and 0, as does every text if the
-        model knows no language.
+        model knows no language, as after fitting an empty table. Repeated rows get the same answer.
         """
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0)).cast(_PREDICTION_TYPE)
         if not self.languages:
@@ -187,17 +186,25 @@ def _train(texts: pa.Array, counts: np.ndarray, training: Training) -> Weights:
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``. Rows without a label or without a letter are left out.
 
-    The sample is drawn by a hash of the text, so neither row order nor any other column changes the model.
+    The sample is drawn by a hash of the text, so neither row order nor any other column changes the model, and
+    copies count once. Each language is thinned out by its own count, so its rows never have to meet in a task.
     """
     draw = F.xxhash64(F.lit(training.seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
-    excerpts = (
-        labelled.select(F.col("lang").cast("string"), whole_text())
-        .where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-        .select("lang", draw.alias("draw"), F.substring("text", start, training.excerpt_chars).alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), whole_text()).withColumn("draw", draw)
+    texts = texts.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"), F.min("draw").alias("least"))
+    # How many texts of its language are expected to come before a text. The first of each has exactly 0.
+    rank = (F.col("draw").cast("double") - F.col("least").cast("double")) / 2.0**64 * F.col("size")
+    start = F.pmod("draw", F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))) + 1
+    sample = (
+        texts.join(F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(training.max_documents)), "lang")
+        .where(rank < training.max_per_language)
+        .select(rank.alias("rank"), "draw", "lang", F.substring("text", start, training.excerpt_chars).alias("text"))
+        .distinct()
+        .orderBy("rank", "draw", "lang")
+        .limit(training.max_documents)
+        .toArrow()
     )
-    per_language = top_k(excerpts, ["lang"], ["draw"], training.max_per_language)
-    sample = per_language.orderBy("rank", "draw", "lang").limit(training.max_documents).toArrow()
     if not sample.num_rows:
         return LanguageModel((), None, training.window_bytes)
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -63,6 +63,12 @@ def test_the_sample_is_bounded_and_ignores_ids_and_layout(spark):
     np.testing.assert_array_equal(first.weights.output, second.weights.output)
 
 
+def test_copies_do_not_crowd_the_sample(spark):
+    training = Training(steps=5, max_per_language=10)
+    once, often = (fit_language_model(documents(spark, LABELLED * copies), training) for copies in (1, 20))
+    np.testing.assert_array_equal(once.weights.output, often.weights.output)
+
+
 def test_odd_rows(spark):
     model = fit_language_model(documents(spark, ODD_ROWS), QUICKLY)
     found = predictions(spark, model, ODD_ROWS)
