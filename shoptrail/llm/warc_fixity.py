@@ -82,13 +82,17 @@ def compare_trees(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """
     columns = ("file", "level", "position", "hash", "length", "records", "readable", "record_id", "uri")
     nodes = expected.select(*columns, F.lit("expected").alias("side")).union(actual.select(*columns, F.lit("actual")))
-    roots = compared = _side_by_side(nodes.where(F.col("level") == ROOT_LEVEL))
+    roots = materialize_as_table(_side_by_side(nodes.where(F.col("level") == ROOT_LEVEL)))
+    differing = roots.where("differs")
     for level in reversed(range(ROOT_LEVEL)):
-        differing = compared.where("differs").select("file", F.col("position").alias("parent"))
+        if differing.isEmpty():
+            break
+        parents = differing.select("file", F.col("position").alias("parent"))
         children = nodes.where(F.col("level") == level).withColumn("parent", _parent_position(level))
-        compared = _side_by_side(children.join(differing, ["file", "parent"], "left_semi"))
+        suspects = children.join(parents, ["file", "parent"], "left_semi")
+        differing = materialize_as_table(_side_by_side(suspects).where("differs"))
 
-    findings = _classify(materialize_as_table(compared.where("differs")))
+    findings = _classify(differing)
     intact = roots.where("NOT differs").withColumn("status", F.lit("intact"))
     either = {name: F.coalesce(f"expected.{name}", f"actual.{name}").alias(name) for name in columns[4:]}
     return intact.union(findings.select(intact.columns)).select(
