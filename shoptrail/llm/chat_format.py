@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.documents import whole_text
 from shoptrail.llm.expressions import concat_in_order, let
+from shoptrail.operators.skew import salted_join
 
 _ROLE_END = ": "
 _ROLE_END_ESCAPE = (_ROLE_END, r"\{colon}")
@@ -93,7 +94,7 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_role: str = "assistant", turns_per_part: int = 256
 ) -> DataFrame:
-    """``conv_id, part, text, loss_spans, n_turns, escaped_turns`` from rows of ``conv_id, turn, role, text``.
+    """``conv_id, part, n_parts, text, loss_spans, n_turns, escaped_turns`` from ``conv_id, turn, role, text``.
 
     A conversation comes in parts of ``turns_per_part`` turn numbers, so no task needs the whole of a huge one;
     its text is that of its parts in order. ``loss_spans`` has the ``start``, from 0, and the ``length`` of each
@@ -105,21 +106,28 @@ def format_chats(
     """
     number, role = F.col("turn").cast("long"), F.coalesce(F.col("role").cast("string"), F.lit(""))
     part = F.coalesce(F.floor(number / turns_per_part), F.lit(2**63 - 1))
-    rows = turns.select("conv_id", part.alias("part"), number.alias("turn"), role.alias("role"), whole_text())
+    # Structs join even where a field is null.
+    key = F.struct(F.struct("conv_id").alias("chat"), part.alias("part")).alias("key")
+    rows = turns.select(key, number.alias("turn"), role.alias("role"), whole_text())
+    parts = rows.select("key", "key.chat").distinct()
+    sizes = salted_join(parts, parts.groupBy("chat").agg(F.count("*").alias("n_parts")), ["chat"], spread_by="key")
+
     rendered = F.concat("form.head", "form.body", "form.tail")
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"), "role", "text")
     end = F.sum(F.length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     body_length = F.length("form.body").cast("long")
     span = F.struct((F.col("end") - F.length("form.tail") - body_length).alias("start"), body_length.alias("length"))
     return (
-        rows.repartition("conv_id", "part")
+        rows.repartition("key")
         .withColumn("form", template.render_turn(F.col("role"), F.col("text")))
         .withColumn("end", end)
-        .groupBy("conv_id", "part")
+        .groupBy("key")
         .agg(
             concat_in_order(rendered, "end").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),
             F.count("*").alias("n_turns"),
             F.count_if(F.col("form.level") > 0).alias("escaped_turns"),
         )
+        .join(sizes, "key")
+        .select("chat.conv_id", "key.part", "n_parts", "text", "loss_spans", "n_turns", "escaped_turns")
     )

@@ -54,7 +54,7 @@ def test_hostile_turns_come_back_identical(spark, template):
     formatted = format_chats(turns(spark, rows), template, turns_per_part=50)
     expected = {at: (chat, [text for role, text in chat if role == "assistant"]) for at, chat in chats.items()}
     assert read_back(formatted, template) == expected
-    assert formatted.agg(F.max("n_turns")).first()[0] == 50
+    assert rows_of(formatted.agg(F.max("n_turns"), F.max("n_parts"), F.min("n_parts"))) == [(50, 20, 3)]
 
 
 def test_odd_rows(spark):
