@@ -26,6 +26,9 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_TASK = 256 << 20
 TEXT_BYTES_PER_CALL = 4 << 20
 
+# An encoder needs its memory for words, so jobs that run one should hand it texts in small batches.
+ENCODING_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_CALL * 7 // 8)}
+
 _MAX_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_LIBRARY_CALL = 4096
 
@@ -138,6 +141,7 @@ class Encoder:
         ranges = bounded_ranges(flat_bytes(new)[1], _BYTES_PER_LIBRARY_CALL)
         self._word_ids = pa.concat_arrays([self._word_ids, *(self._tokenize(new[begin:end]) for begin, end in ranges)])
         self._words = pa.concat_arrays([self._words, new])
+        pa.default_memory_pool().release_unused()
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
