@@ -46,6 +46,9 @@ _WORD_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Letters that such tokenizers never split between, and spell out for their model one by one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+
 _SPACE, _VISIBLE, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8
 
 
@@ -118,8 +121,15 @@ class Encoder:
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = True
+        self._spelling = {ord(letter): self._spell(letter) for letter in f" {_PLAIN_LETTERS}"}
         self._forget()
 
+    def _spell(self, text: str) -> str:
+        """A text as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
     def _forget(self) -> None:
         self._words = self._word_ids = pa.array([], pa.large_binary())
 
@@ -129,6 +139,13 @@ class Encoder:
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return cut_bytes(np.array(encoding.ids, self._vocabulary.storage_type), offsets_of(counts))
 
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        """:meth:`_tokenize` for words of plain letters. They need no splitting, which takes most of the time."""
+        tokenize, texts = self._tokenizer.model.tokenize, words.cast(pa.large_string()).to_pylist()
+        tokens = [tokenize(text.translate(self._spelling)) for text in texts]
+        ids = np.array([token.id for word in tokens for token in word], self._vocabulary.storage_type)
+        return cut_bytes(ids, offsets_of(list(map(len, tokens))))
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of some distinct words."""
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
@@ -136,12 +153,15 @@ class Encoder:
         matches = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ranges = bounded_ranges(flat_bytes(new)[1], _BYTES_PER_LIBRARY_CALL)
-        self._word_ids = pa.concat_arrays([self._word_ids, *(self._tokenize(new[begin:end]) for begin, end in ranges)])
-        self._words = pa.concat_arrays([self._words, new])
-        pa.default_memory_pool().release_unused()
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), f"^ ?[{_PLAIN_LETTERS}]+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._vocabulary.word_by_word
+        known, known_ids = [self._words], [self._word_ids]
+        for applies, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize)):
+            rows = np.flatnonzero(applies & (places < 0))
+            places[rows] = sum(map(len, known)) + np.arange(len(rows))
+            known.append(new := words.take(rows))
+            known_ids += [tokenize(new[a:b]) for a, b in bounded_ranges(flat_bytes(new)[1], _BYTES_PER_LIBRARY_CALL)]
+        self._words, self._word_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
         return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,6 +170,7 @@ class Encoder:
         bounds = _word_starts(data, offsets) if self._vocabulary.word_by_word else offsets
         words = cut_bytes(data, bounds).dictionary_encode()
         packed, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        pa.default_memory_pool().release_unused()
         ids = packed.view(self._vocabulary.storage_type)
         text_offsets = word_offsets[np.searchsorted(bounds, offsets)] // ids.itemsize
         return np.insert(ids, text_offsets[1:], self._vocabulary.end_id), text_offsets + np.arange(len(offsets))

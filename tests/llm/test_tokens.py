@@ -66,6 +66,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     assert_encodes_like_the_tokenizer(texts, vocabulary(name))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_pair_of_latin_characters_is_encoded_like_the_tokenizer(name):
+    latin = list(map(chr, range(0x100)))
+    assert_encodes_like_the_tokenizer([" ".join(one + other for other in latin) for one in latin], vocabulary(name))
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_REMEMBERED_BYTES", 3000)
     for seed in [1, 1, 2, 3, 1]:
