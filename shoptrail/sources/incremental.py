@@ -90,7 +90,7 @@ class IncrementalTable(ABC):
     def read_update(self, update_id: str) -> DataFrame:
         """The rows of one committed update."""
         number = self.update_ids().index(update_id)
-        self._snapshot_within(number)
+        self._check_not_expired(number)
         return self._scan(self._buckets_in(f"updates/{number:08d}").values())
 
     @cached_property
@@ -117,15 +117,14 @@ class IncrementalTable(ABC):
         """How many updates each snapshot covers, beginning with the empty table."""
         return [0, *(int(name) for name in files.list_names(self._spark, f"{self._path}/_snapshots") if name.isdigit())]
 
-    def _snapshot_within(self, n_updates: int) -> int:
-        suitable = [count for count in self._snapshots()[-2:] if count <= n_updates]
-        if not suitable:
+    def _check_not_expired(self, n_updates: int) -> None:
+        if n_updates < self._snapshots()[-2:][0]:
             raise LookupError(f"{self._path} as of {n_updates} updates has expired")
-        return suitable[-1]
 
     def _layers(self, n_updates: int) -> list[Mapping[str, str]]:
         """The folders by bucket of the latest suitable snapshot, and then of each update after it."""
-        covered = self._snapshot_within(n_updates)
+        self._check_not_expired(n_updates)
+        covered = max(count for count in self._snapshots() if count <= n_updates)
         base = files.read_json(self._spark, f"{self._path}/_snapshots/{covered:08d}") if covered else {}
         return [base, *(self._buckets_in(f"updates/{number:08d}") for number in range(covered, n_updates))]
 
