@@ -29,8 +29,8 @@ from shoptrail.functions.kernels import Batches
 from shoptrail.llm.batches import text_slices
 from shoptrail.llm.documents import KEY_TYPE, document_key, join_documents, whole_text
 from shoptrail.llm.shingles import Similarity, scramble
-from shoptrail.operators.graph import connected_components
-from shoptrail.operators.skew import find_hot_keys, max_group_rows, salted_join, sieve
+from shoptrail.operators.graph import component_leaders
+from shoptrail.operators.skew import HotKeys, find_hot_keys, max_group_rows, salted_join, sieve
 from shoptrail.runtime import Store, materialize_as_table, working_tables
 
 FURTHER_ORDERS = 2
@@ -127,14 +127,14 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
 
 
-def _pivot_candidates(postings: DataFrame, merit: Column, store: Store) -> DataFrame:
+def _pivot_candidates(postings: DataFrame, merit: Column, hot: HotKeys, store: Store) -> DataFrame:
     """Pair the sets of each prefix shingle with the one of greatest ``merit``."""
     pivots = postings.groupBy("shingle").agg(F.max_by(_as("other"), F.struct(merit, "node")).alias("other"))
-    joined = salted_join(postings.select("shingle", _as("one")), store(pivots), ["shingle"], spread_by="one")
+    joined = salted_join(postings.select("shingle", _as("one")), store(pivots), ["shingle"], spread_by="one", hot=hot)
     return _pairs(joined.where(_within_reach()))
 
 
-def _open_postings(postings: DataFrame, store: Store) -> DataFrame:
+def _open_postings(postings: DataFrame, hot: HotKeys, store: Store) -> DataFrame:
     """The postings that may still link two groups. ``is_outsider`` marks those outside their shingle's largest."""
     extremes = [F.min("size").alias("size"), F.max("reach").alias("reach")]
     lists = (
@@ -146,18 +146,20 @@ def _open_postings(postings: DataFrame, store: Store) -> DataFrame:
         .withColumnsRenamed({"size": "least_size", "reach": "best_reach"})
     )
     return (
-        salted_join(postings, store(lists), ["shingle"], spread_by="node")
+        salted_join(postings, store(lists), ["shingle"], spread_by="node", hot=hot)
         .where("size <= best_reach AND least_size <= reach")
         .select(*postings.columns, "members", F.expr("`group` != largest.group AS is_outsider"))
     )
 
 
-def _remaining_candidates(postings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _remaining_candidates(
+    postings: DataFrame, sets: DataFrame, similarity: Similarity, hot: HotKeys, store: Store
+) -> DataFrame:
     """Every pair of open postings from different groups that neither positions nor bitmaps rule out."""
     side = max(1.0, _TILE_SHARE * max_group_rows(postings.sparkSession))
     grids = postings.where("is_outsider").groupBy("shingle").agg(F.ceil(F.count("*") / side).alias("n_rows"))
     placed = (
-        salted_join(postings, store(grids), ["shingle"], spread_by="node")
+        salted_join(postings, store(grids), ["shingle"], spread_by="node", hot=hot)
         .join(sets.select("node", "bitmap"), "node")
         .withColumn("n_columns", F.ceil(F.col("members") / side))
     )
@@ -193,24 +195,23 @@ def _links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
 
 def _connect(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """``node, group`` for every set. Pivots are tried for as long as they halve the pairs that are left."""
-    postings, nodes = store(_prefix_postings(sets, similarity, store)), sets.select(F.col("node").alias("aid"))
-    open_postings, links = postings.withColumn("group", F.col("node")), []
+    postings = store(_prefix_postings(sets, similarity, store))
+    hot, open_postings, links = find_hot_keys(postings, ["shingle"]), postings.withColumn("group", F.col("node")), []
     few_pairs, n_pairs = _FEW_PAIRS_PER_POSTING * postings.count(), math.inf
 
     def groups_after(candidates: DataFrame) -> DataFrame:
         links.append(store(_links(store(candidates), sets, similarity)))
-        components = connected_components(nodes, reduce(DataFrame.union, links))
-        return store(components.select("aid", "component").toDF("node", "group"))
+        return component_leaders(sets, reduce(DataFrame.union, links)).withColumnRenamed("leader", "group")
 
     for attempt in itertools.count():
         merit = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("reach") / F.col("size")
-        groups = groups_after(_pivot_candidates(open_postings, merit, store))
-        open_postings = store(_open_postings(store(postings.join(groups, "node")), store))
+        groups = groups_after(_pivot_candidates(open_postings, merit, hot, store))
+        open_postings = store(_open_postings(postings.join(groups, "node"), hot, store))
         before, n_pairs = n_pairs, open_postings.where("is_outsider").agg(F.sum("members")).first()[0]
         if not n_pairs:
             return groups
         if n_pairs <= few_pairs or 2 * n_pairs > before:
-            return groups_after(_remaining_candidates(open_postings, sets, similarity, store))
+            return groups_after(_remaining_candidates(open_postings, sets, similarity, hot, store))
 
 
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
