@@ -12,6 +12,9 @@ from shoptrail.functions.kernels import Batches
 # Kernels make several arrays per byte of text, so they take far less than an Arrow batch at once.
 SLICE_BYTES = 2 << 20
 
+# With this setting, neither side of a task holds many more texts than a kernel works on.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 4)}
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and the offsets at which its values begin and end."""

@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches
-from shoptrail.llm.batches import text_slices
+from shoptrail.llm.batches import SMALL_BATCHES, text_slices
 from shoptrail.llm.documents import KEY_TYPE, document_key, join_documents, whole_text
 from shoptrail.llm.shingles import Similarity, scramble
 from shoptrail.operators.graph import component_leaders
 from shoptrail.operators.skew import HotKeys, find_hot_keys, max_group_rows, salted_join, sieve
-from shoptrail.runtime import Store, materialize_as_table, working_tables
+from shoptrail.runtime import Store, defaulting, materialize_as_table, working_tables
 
 FURTHER_ORDERS = 2
 
@@ -217,7 +217,7 @@ def _connect(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame
 def _group_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``key, size, first, group_size`` for every row, where ``first`` is the key of its group's first document."""
     texts = docs.select(document_key(), whole_text())
-    with working_tables(docs.sparkSession) as store:
+    with defaulting(docs.sparkSession, SMALL_BATCHES), working_tables(docs.sparkSession) as store:
         schema = f"key {KEY_TYPE}, size bigint, digest binary, spare bigint, head array<bigint>"
         # Empty sets are similar to nothing, so each gets a digest of its own.
         digest = F.when(F.col("size") > 0, F.col("digest")).otherwise(F.to_json("key").cast("binary"))

@@ -16,16 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches
-from shoptrail.llm.batches import bounded_ranges, cut_bytes, flat_bytes, text_slices
+from shoptrail.llm.batches import SMALL_BATCHES, bounded_ranges, cut_bytes, flat_bytes, text_slices
 from shoptrail.llm.documents import doc_id, whole_text
-from shoptrail.llm.tokenizing import (
-    ENCODING_CONF,
-    ID_TYPE,
-    TEXT_BYTES_PER_CALL,
-    Encoder,
-    Vocabulary,
-    encoding_task_count,
-)
+from shoptrail.llm.tokenizing import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder, Vocabulary, encoding_task_count
 from shoptrail.runtime import defaulting, materialize_as_table
 
 _SEQUENCES_PER_BLOCK = 64
@@ -121,7 +114,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, length: int = 2048)
     texts = docs.select(doc_id(), whole_text())
     encode = partial(_encode_partition, vocabulary=vocabulary, block_tokens=_SEQUENCES_PER_BLOCK * length)
     encoded = texts.coalesce(encoding_task_count(texts)).mapInArrow(encode, _BLOCK_SCHEMA)
-    with defaulting(docs.sparkSession, ENCODING_CONF):
+    with defaulting(docs.sparkSession, SMALL_BATCHES):
         stored = materialize_as_table(encoded.withColumn("partition", F.spark_partition_id()), _BLOCK_TABLE_OPTIONS)
     blocks = _place_in_stream(stored)
     cut = partial(_cut_blocks, length=length, storage_type=vocabulary.storage_type)

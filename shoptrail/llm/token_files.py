@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches
-from shoptrail.llm.batches import bounded_ranges, cut_bytes, text_slices
+from shoptrail.llm.batches import SMALL_BATCHES, bounded_ranges, cut_bytes, text_slices
 from shoptrail.llm.documents import doc_id, whole_text
 from shoptrail.llm.storage import open_for_reading, open_for_writing
 from shoptrail.llm.tokenizing import (
-    ENCODING_CONF,
     ID_TYPE,
     TEXT_BYTES_PER_CALL,
     TEXT_BYTES_PER_TASK,
@@ -84,7 +83,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(encoding_task_count(texts, shard_text_bytes), *order).sortWithinPartitions(order)
     write = partial(_write_shard, folder_uri=files.to_uri(spark, folder), vocabulary=vocabulary)
-    with defaulting(spark, ENCODING_CONF):
+    with defaulting(spark, SMALL_BATCHES):
         totals = sorted(ordered.mapInArrow(write, "name string, n_docs bigint, n_tokens bigint").collect())
     bases = accumulate((shard.n_tokens for shard in totals), initial=0)
     shards = [{**shard.asDict(), "base": base} for shard, base in zip(totals, bases)]

@@ -26,9 +26,6 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_TASK = 256 << 20
 TEXT_BYTES_PER_CALL = 4 << 20
 
-# An encoder needs its memory for words, so jobs that run one should hand it texts in small batches.
-ENCODING_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BYTES_PER_CALL * 7 // 8)}
-
 _MAX_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_LIBRARY_CALL = 4096
 
