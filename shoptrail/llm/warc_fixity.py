@@ -33,7 +33,7 @@ def build_tree(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     Level 0 holds the rows of :func:`~shoptrail.llm.warc_records.hash_records`, with their offset as position.
     """
     records = hash_records(spark, folder, split_bytes).withColumnRenamed("offset", "position")
-    levels = [materialize_as_table(records).withColumns({"level": F.lit(0), "records": F.col("readable").cast("long")})]
+    levels = [records.withColumns({"level": F.lit(0), "records": F.col("readable").cast("long")})]
     child = F.concat_ws(":", "level", "position", F.hex("hash"), F.lit(""))
     for level in range(ROOT_LEVEL):
         children = levels[level].withColumn("parent", _parent_position(level))

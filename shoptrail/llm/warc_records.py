@@ -1,7 +1,8 @@
 """Finding and hashing the records of WARC files, plain or with one gzip member per record.
 
 A record's start is recognised from the bytes at that place alone. So any byte range of a file can be scanned
-by a task of its own, and damage to one record does not hide the next.
+by a task of its own, and damage to one record does not hide the next. What looks like a record inside another one,
+such as a downloaded archive, is that record's payload.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.kernels import Batches
 from shoptrail.llm.storage import open_for_reading
 from shoptrail.operators.blocks import map_records
-from shoptrail.runtime import task_count
+from shoptrail.runtime import materialize_as_table, task_count
 from shoptrail.sources import files
 
 SPLIT_BYTES = 128 << 20
@@ -37,6 +38,9 @@ _PROBE_BYTES = 1 << 10
 
 _SCHEMA = "file string, offset bigint, length bigint, hash binary, readable boolean, record_id string, uri string"
 
+# A split names itself by its ``first`` byte. A row's ``reach`` is the next record start at or after its end.
+_SCAN_SCHEMA = f"first bigint, reach bigint, has_inner_starts boolean, {_SCHEMA}"
+
 
 def _blocks(file: pa.NativeFile, begin: int, end: int) -> Iterator[bytes]:
     return (file.read_at(min(_BLOCK_BYTES, end - at), at) for at in range(begin, end, _BLOCK_BYTES))
@@ -64,11 +68,11 @@ def _header_fields(record: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def _read_member(file: pa.NativeFile, begin: int, limit: int) -> tuple[int, dict[str, str]] | None:
-    """The end and the header of a compressed record, if it inflates before ``limit`` with the right checksum."""
+def _read_member(file: pa.NativeFile, begin: int, next_start: int) -> tuple[int, dict[str, str]] | None:
+    """The end and the header of a compressed record, if it inflates with the right checksum."""
     inflater, header, end = zlib.decompressobj(wbits=31), b"", begin
     try:
-        for pending in _blocks(file, begin, limit):
+        for pending in chain(_blocks(file, begin, next_start), _blocks(file, next_start, file.size())):
             end += len(pending)
             while pending and not inflater.eof:
                 header = (header + inflater.decompress(pending, _BLOCK_BYTES))[:_MAX_HEADER_BYTES]
@@ -80,14 +84,14 @@ def _read_member(file: pa.NativeFile, begin: int, limit: int) -> tuple[int, dict
     return None
 
 
-def _read_plain(file: pa.NativeFile, begin: int, limit: int) -> tuple[int, dict[str, str]] | None:
-    """The end and the header of a plain record, if it ends before ``limit`` where its header says."""
-    header = file.read_at(min(_MAX_HEADER_BYTES, limit - begin), begin).partition(_BLANK_LINE)[0]
+def _read_plain(file: pa.NativeFile, begin: int, next_start: int) -> tuple[int, dict[str, str]] | None:
+    """The end and the header of a plain record, if it ends where its header says."""
+    header = file.read_at(min(_MAX_HEADER_BYTES, next_start - begin), begin).partition(_BLANK_LINE)[0]
     fields = _header_fields(header)
     if not _VERSION_LINE.match(header) or not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
     end = begin + len(header) + int(fields["content-length"]) + 2 * len(_BLANK_LINE)
-    is_closed = end <= limit and file.read_at(len(_BLANK_LINE), end - len(_BLANK_LINE)) == _BLANK_LINE
+    is_closed = end <= file.size() and file.read_at(len(_BLANK_LINE), end - len(_BLANK_LINE)) == _BLANK_LINE
     return (end, fields) if is_closed else None
 
 
@@ -101,13 +105,18 @@ def _hash_range(file: pa.NativeFile, begin: int, end: int) -> bytes:
 def _scan_split(file: pa.NativeFile, name: str, first: int, split_bytes: int) -> Iterator[tuple]:
     compressed = name.endswith(".gz")
     starts = chain([0] if first == 0 else [], _record_starts(file, max(first, 1), compressed), [file.size()])
-    for begin, limit in takewhile(lambda bounds: bounds[0] < first + split_bytes, pairwise(starts)):
-        end, fields = (_read_member if compressed else _read_plain)(file, begin, limit) or (begin, {})
+    covered = 0
+    for begin, next_start in takewhile(lambda bounds: bounds[0] < first + split_bytes, pairwise(starts)):
+        end, fields = (_read_member if compressed else _read_plain)(file, begin, next_start) or (begin, {})
+        reach = next_start if end <= next_start else next(_record_starts(file, end, compressed), file.size())
+        if reach <= covered:
+            continue
+        covered, place = reach, (first, reach, end > next_start, name)
         if end > begin:
             names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-            yield name, begin, end - begin, _hash_range(file, begin, end), True, *names
-        if limit > end:
-            yield name, end, limit - end, _hash_range(file, end, limit), False, None, None
+            yield *place, begin, end - begin, _hash_range(file, begin, end), True, *names
+        if reach > end:
+            yield *place, end, reach - end, _hash_range(file, end, reach), False, None, None
 
 
 def _scan_splits(batches: Batches, folder_uri: str, split_bytes: int) -> Iterator[tuple]:
@@ -117,12 +126,23 @@ def _scan_splits(batches: Batches, folder_uri: str, split_bytes: int) -> Iterato
                 yield from _scan_split(file, split["file"], split["first"], split_bytes)
 
 
+def _without_payloads(scanned: DataFrame, split_bytes: int) -> DataFrame:
+    """Drop what a split has found inside a record that begins in an earlier one."""
+    enclosing = scanned.where(F.col("has_inner_starts") & (F.col("reach") > F.col("first") + split_bytes))
+    if enclosing.isEmpty():
+        return scanned
+    entered = F.explode(F.sequence(F.col("first") + split_bytes, F.col("reach") - 1, F.lit(split_bytes)))
+    covers = enclosing.withColumn("first", entered).groupBy("file", "first").agg(F.max("reach").alias("covered"))
+    return materialize_as_table(scanned.join(covers, ["file", "first"], "left").where("reach > coalesce(covered, 0)"))
+
+
 def hash_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """``file, offset, length, hash, readable, record_id, uri`` for the ``.warc`` and ``.warc.gz`` files in a folder.
 
     ``file`` is relative to the folder, and ``hash`` is the SHA-256 of the stored bytes. Whatever does not read as
     a record gets a row that is not ``readable``, so every byte lies in exactly one row. Records of any size are
-    streamed, and header fields that a record lacks are null. Empty files and folders give no rows.
+    streamed, and header fields that a record lacks are null. Empty files and folders give no rows. The archive is
+    read once, and the result is a stored table.
     """
     uri = files.to_uri(spark, folder).rstrip("/")
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
@@ -130,4 +150,5 @@ def hash_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
     name = F.substr(path, F.lit(len(unquote(urlsplit(uri).path)) + 2)).alias("file")
     firsts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("first")
     splits = listing.where("length > 0").select(name, firsts).repartition(task_count(spark), "file", "first")
-    return map_records(splits, partial(_scan_splits, folder_uri=uri, split_bytes=split_bytes), _SCHEMA)
+    scanned = map_records(splits, partial(_scan_splits, folder_uri=uri, split_bytes=split_bytes), _SCAN_SCHEMA)
+    return _without_payloads(materialize_as_table(scanned), split_bytes).drop("first", "reach", "has_inner_starts")

@@ -53,6 +53,23 @@ def test_records_are_found_however_a_file_is_split(spark, tmp_path, name):
         assert rows_of(hash_records(spark, folder, split_bytes).drop("uri")) == expected
 
 
+def download(archive, compressed):
+    """A record whose payload is an archive. It is stored as it is, which gzip does with bytes that it cannot shrink."""
+    plain = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(archive), archive)
+    return gzip.compress(plain, compresslevel=0, mtime=0) if compressed else plain
+
+
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_an_archive_inside_a_record_is_only_its_payload(spark, tmp_path, name):
+    inner = records(6, name.endswith(".gz"))
+    outer = download(b"".join(inner), name.endswith(".gz"))
+    parts = [inner[0], outer, inner[1], outer, b"junk", outer]
+    folder = write(tmp_path / "archive", {name: parts})
+    expected = [(offset, len(part), len(part) > 4) for offset, part in zip(offsets_of(parts), parts)]
+    for split_bytes in (1 << 30, 5000, 700):
+        assert rows_of(hash_records(spark, folder, split_bytes), "offset", "length", "readable") == expected
+
+
 @pytest.mark.parametrize("suffix", ["warc", "warc.gz"])
 def test_every_kind_of_damage_is_located(spark, tmp_path, suffix):
     many = records(150, suffix.endswith("gz"))
