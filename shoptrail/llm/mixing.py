@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from shoptrail.llm import cube
 from shoptrail.llm.documents import WORD_PATTERN, document_key, join_documents, whole_text
 from shoptrail.operators.ordering import with_ordinal
-from shoptrail.operators.skew import salted_join
-from shoptrail.runtime import materialize_as_table
+from shoptrail.operators.skew import max_group_rows, salted_join
+from shoptrail.runtime import materialize_as_table, task_count
 
 # A block leaves at most this many documents undecided, and so many are left to a source's landing.
 _LANDING_DOCUMENTS = 64
@@ -118,6 +118,19 @@ def _draw_copies(docs: DataFrame, mix: Mix) -> DataFrame:
         most_blocks = math.ceil(most_blocks / fan_in)
 
 
+def _each_lane(count: str, n_lanes: int) -> Column:
+    """A generator of the lanes over which the numbers from 1 to ``count`` are dealt.
+
+    One row may be repeated billions of times. Its lanes go to many tasks before they are filled.
+    """
+    return F.explode(F.sequence(F.lit(1), F.least(count, F.lit(n_lanes)))).alias("lane")
+
+
+def _each_in_lane(count: str, n_lanes: int) -> Column:
+    """A generator of the numbers of one ``lane``."""
+    return F.explode(F.sequence("lane", count, F.lit(n_lanes)))
+
+
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies, source`` for every row, with sizes in words.
 
@@ -126,8 +139,11 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     has size 0, and a source without words gives nothing. Ids may be null or shared. Repeated rows all count
     and share their copies evenly. An empty table gives no rows, and other columns are ignored.
     """
-    rows = _draw_copies(docs, mix).withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
-    return rows.withColumn("copies", F.expr("(copies + row) DIV rows")).selectExpr(
+    n_lanes = max_group_rows(docs.sparkSession)
+    lanes, is_hot = _draw_copies(docs, mix).select("*", _each_lane("rows", n_lanes)), F.col("rows") > n_lanes
+    spread = lanes.where(is_hot).repartition(task_count(docs.sparkSession), "draw", "lane")
+    rows = lanes.where(~is_hot).union(spread).withColumn("row", _each_in_lane("rows", n_lanes))
+    return rows.withColumn("copies", F.expr("(copies + row - 1) DIV rows")).selectExpr(
         "key.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source.name AS source"
     )
 
@@ -135,11 +151,12 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each document as often as :func:`plan_mix` takes it, with all its columns, in a seeded random order."""
     taken = _draw_copies(docs, mix).where("copies > 0").select("key", "draw", "copies")
+    n_lanes = max_group_rows(docs.sparkSession)
     return (
         join_documents(docs, taken, document_key(_source()))
-        .select("document", "draw", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-        .select("document", F.xxhash64("draw", "copy").alias("place"))
-        .repartition("place")
-        .sortWithinPartitions("place")
+        .select("document", "draw", "copies", _each_lane("copies", n_lanes))
+        .repartition(F.xxhash64("draw", "lane"))
+        .withColumn("copy", _each_in_lane("copies", n_lanes))
+        .sortWithinPartitions(F.xxhash64("draw", "copy"))
         .select("document.*")
     )

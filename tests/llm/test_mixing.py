@@ -6,6 +6,7 @@ from itertools import cycle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm import cube, queries
 from shoptrail.llm.mixing import Mix, mix_sources, plan_mix
@@ -76,6 +77,17 @@ def test_a_hot_source_flies_in_blocks_and_reruns_agree(spark, limit_groups):
     assert rows_of(plan_mix(documents(spark, rows[::-1], 7), mix)) == in_order(plan)
 
 
+def test_a_row_with_very_many_repeats_is_shared_among_tasks(spark, limit_groups):
+    limit_groups(70)
+    repeated = (None, "same old words", None, "web")
+    docs = documents(spark, [repeated] * 1000 + [(at, f"text number {at}", None, "web") for at in range(20)])
+    mix = Mix([1], budget=1.5)
+    plan = plan_mix(docs, mix).withColumn("task", F.spark_partition_id()).where("doc_id IS NULL").collect()
+    assert Counter(row.copies for row in plan) == {1: 500, 2: 500}
+    assert max(Counter(row.task for row in plan).values()) < 1000 / 3
+    assert Counter(plain_rows(mix_sources(docs, mix)))[repeated] == 1500
+
+
 def test_odd_rows_are_taken_as_planned(spark):
     docs = documents(spark, ODD_ROWS)
     plan, mixed = plan_mix(docs, queries.TRAINING_MIX).collect(), plain_rows(mix_sources(docs, queries.TRAINING_MIX))
