@@ -70,6 +70,13 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def calls_of(monkeypatch, module, name):
+    """A list that gains the positional arguments of every later call of a module's function."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args, **kwargs: calls.append(args) or function(*args, **kwargs))
+    return calls
+
+
 def database(data_dir):
     """A DuckDB connection with a view for every input table of a data folder."""
     connection = duckdb.connect()
