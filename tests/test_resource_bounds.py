@@ -1,15 +1,41 @@
 """Large inputs are cut so that neither a task's memory nor the disk fills up, and results do not depend on the cuts."""
 
+import time
+from contextlib import ExitStack
+from pathlib import Path
+
 import numpy as np
+import pytest
 
+from shoptrail import runtime
+from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity
-from tests.support import calls_of, rows_of, table
+from tests.support import calls_of, clicks, rows_of, table
 
 
 def random_vectors(spark, n_rows, seed=0):
     return table(spark, list(enumerate(np.random.default_rng(seed).normal(size=(n_rows, 8)).tolist())), dense.VECTORS)
 
 
+@pytest.fixture
+def log(spark):
+    """200 sessions of 10 clicks among 150 items."""
+    return clicks(spark, dict(enumerate(np.random.default_rng(1).integers(150, size=(200, 10)).tolist())))
+
+
+def shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def shuffle_bytes_left_by(spark, job):
+    """The size of the shuffle files that remain after a job, once Spark has had a moment to remove them."""
+    earlier = shuffle_files(spark)
+    job()
+    time.sleep(1)
+    return sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
+
+
 def test_search_shuffles_no_more_copies_of_items_than_of_queries(spark, limit_groups, monkeypatch):
     limit_groups(100)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
@@ -17,3 +43,15 @@ def test_search_shuffles_no_more_copies_of_items_than_of_queries(spark, limit_gr
     assert rows_of(similarity.exact_neighbors(items, items, 1), "query", "aid") == [(n, n) for n in range(400)]
     ((queries, copies, *_),) = tiles
     assert copies.count() <= queries.count()
+
+
+def test_factorizing_leaves_no_routed_factors_on_disk(spark, log):
+    assert shuffle_bytes_left_by(spark, lambda: Factors.fit(log, rank=16, sweeps=1)) == 0
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    with ExitStack() as later:
+        with runtime.freeing_shuffles(spark):
+            later.enter_context(runtime.freeing_shuffles(spark))
+        assert spark.conf.get(runtime.FREE_SHUFFLES_SETTING, None) == "true"
+    assert spark.conf.get(runtime.FREE_SHUFFLES_SETTING, None) is None
