@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail import runtime
+from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity
 from tests.support import calls_of, clicks, rows_of, table
@@ -55,3 +56,17 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
             later.enter_context(runtime.freeing_shuffles(spark))
         assert spark.conf.get(runtime.FREE_SHUFFLES_SETTING, None) == "true"
     assert spark.conf.get(runtime.FREE_SHUFFLES_SETTING, None) is None
+
+
+@pytest.mark.parametrize("trainable", [False, True], ids=["fixed encoder", "learned encoder"])
+def test_training_in_passes_learns_what_one_pass_does(spark, log, limit_groups, monkeypatch, trainable):
+    def learned():
+        vectors, encoder = sequence.train(log, sequence.Encoder.over([-1, -2], 8, trainable), 2, 42, block_events=250)
+        return [vector for _, vector in rows_of(vectors)] + [encoder.scales]
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    at_once, routings = learned(), calls_of(monkeypatch, sequence, "map_block_pairs")
+    limit_groups(150)
+    np.testing.assert_allclose(learned(), at_once, atol=1e-4)
+    blocks_per_pass = [n_blocks for _, _, n_blocks, *_ in routings]
+    assert sum(blocks_per_pass) == 8 and max(blocks_per_pass) <= 4
