@@ -7,10 +7,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from shoptrail import runtime
+from shoptrail import runtime, schemas
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
-from shoptrail.operators import dense, similarity
+from shoptrail.operators import dense, similarity, walks
 from tests.support import calls_of, clicks, rows_of, table
 
 
@@ -70,3 +70,12 @@ def test_training_in_passes_learns_what_one_pass_does(spark, log, limit_groups,
     np.testing.assert_allclose(learned(), at_once, atol=1e-4)
     blocks_per_pass = [n_blocks for _, _, n_blocks, *_ in routings]
     assert sum(blocks_per_pass) == 8 and max(blocks_per_pass) <= 4
+
+
+def test_a_long_walk_in_passes_ends_where_one_pass_does(spark, log, monkeypatch):
+    ring = table(spark, [(n, (n + step) % 150, step) for n in range(150) for step in (1, 7)], schemas.COVISITATION)
+    at_once = rows_of(walks.random_walk_candidates(log, ring, k=5))
+    monkeypatch.setattr(walks, "_STARTS_PER_PASS", 700)
+    passes = calls_of(monkeypatch, walks, "top_k")
+    np.testing.assert_allclose(rows_of(walks.random_walk_candidates(log, ring, k=5)), at_once, rtol=1e-12)
+    assert len(passes) == 3 and len(at_once) == 200 * 5
