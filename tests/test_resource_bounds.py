@@ -79,3 +79,12 @@ def test_a_long_walk_in_passes_ends_where_one_pass_does(spark, log, monkeypatch)
     passes = calls_of(monkeypatch, walks, "top_k")
     np.testing.assert_allclose(rows_of(walks.random_walk_candidates(log, ring, k=5)), at_once, rtol=1e-12)
     assert len(passes) == 3 and len(at_once) == 200 * 5
+
+
+def test_shards_return_only_items_that_can_be_among_the_exact_best(spark, limit_groups, monkeypatch):
+    queries, items = random_vectors(spark, 30, seed=2), random_vectors(spark, 600)
+    expected = rows_of(similarity.exact_neighbors(queries, items, 5))
+    limit_groups(50)
+    merges = calls_of(monkeypatch, similarity, "top_k")
+    assert rows_of(similarity.VectorIndex.build(items).exact_neighbors(queries, 5)) == expected
+    assert merges[-1][0].count() < 3 * len(expected)
