@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import runtime, schemas
 from shoptrail.models import sequence
@@ -24,6 +25,11 @@ def log(spark):
     return clicks(spark, dict(enumerate(np.random.default_rng(1).integers(150, size=(200, 10)).tolist())))
 
 
+def most_rows_in_a_task(frame):
+    tasks = runtime.materialize(frame).groupBy(F.spark_partition_id()).count()
+    return max(n_rows for _, n_rows in tasks.collect())
+
+
 def shuffle_files(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
@@ -88,3 +94,12 @@ def test_shards_return_only_items_that_can_be_among_the_exact_best(spark, limit_
     merges = calls_of(monkeypatch, similarity, "top_k")
     assert rows_of(similarity.VectorIndex.build(items).exact_neighbors(queries, 5)) == expected
     assert merges[-1][0].count() < 3 * len(expected)
+
+
+def test_many_sessions_over_few_items_are_averaged_in_blocks_of_bounded_size(spark, limit_groups, monkeypatch):
+    limit_groups(400)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    items, entries = random_vectors(spark, 5), spark.range(1000).selectExpr("id target", "id % 5 source", "2 weight")
+    means, vectors = dense.Averaging(entries).of(items, "double"), dict(items.collect())
+    assert rows_of(means, "id", "vector") == [(session, vectors[session % 5]) for session in range(1000)]
+    assert most_rows_in_a_task(means) <= 150
