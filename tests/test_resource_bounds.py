@@ -1,14 +1,17 @@
 """Large inputs are cut so that neither a task's memory nor the disk fills up, and results do not depend on the cuts."""
 
 import time
+import tracemalloc
 from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import runtime, schemas
+from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity, walks
@@ -103,3 +106,18 @@ def test_many_sessions_over_few_items_are_averaged_in_blocks_of_bounded_size(spa
     means, vectors = dense.Averaging(entries).of(items, "double"), dict(items.collect())
     assert rows_of(means, "id", "vector") == [(session, vectors[session % 5]) for session in range(1000)]
     assert most_rows_in_a_task(means) <= 150
+
+
+def test_a_large_block_of_queries_is_searched_without_a_copy_of_it():
+    asked, stored = np.random.default_rng(3).normal(size=(100_000, 32)), np.eye(32)
+    probes = {"cells": to_lists(np.zeros((len(asked), 1), int)), "floor": np.full(len(asked), -np.inf)}
+    queries = pa.table({"id": np.arange(len(asked)), "vector": to_lists(asked), **probes})
+    items = pa.table({"id": np.arange(32), "vector": to_lists(stored), "cell": np.zeros(32, int)})
+    tracemalloc.start()
+    try:
+        found = similarity._search_shard(queries, items, 1, cosine=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["aid"].to_pylist() == asked.argmax(axis=1).tolist()
+    assert peak < asked.nbytes / 2
