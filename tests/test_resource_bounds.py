@@ -15,6 +15,7 @@ from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity, walks
+from shoptrail.plans import pooling
 from tests.support import calls_of, clicks, rows_of, table
 
 
@@ -121,3 +122,7 @@ def test_a_large_block_of_queries_is_searched_without_a_copy_of_it():
         tracemalloc.stop()
     assert found["aid"].to_pylist() == asked.argmax(axis=1).tolist()
     assert peak < asked.nbytes / 2
+
+
+def test_pooling_leaves_no_shuffles_of_its_sources_on_disk(spark, log):
+    assert shuffle_bytes_left_by(spark, lambda: pooling.describe_pool(pooling.counting_sources(log), log, log)) == 0
