@@ -4,6 +4,7 @@ import time
 import tracemalloc
 from contextlib import ExitStack
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity, walks
 from shoptrail.plans import pooling
+from shoptrail.queries import vectors as vector_queries
 from tests.support import calls_of, clicks, rows_of, table
 
 
@@ -47,6 +49,18 @@ def shuffle_bytes_left_by(spark, job):
     return sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
 
 
+def noting_overlaps(steps, result):
+    """A slow stand-in for a job, which notes in ``steps`` when it starts and ends."""
+
+    def job(*args, **kwargs):
+        steps.append("start")
+        time.sleep(0.2)
+        steps.append("end")
+        return result
+
+    return job
+
+
 def test_search_shuffles_no_more_copies_of_items_than_of_queries(spark, limit_groups, monkeypatch):
     limit_groups(100)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
@@ -126,3 +140,12 @@ def test_a_large_block_of_queries_is_searched_without_a_copy_of_it():
 
 def test_pooling_leaves_no_shuffles_of_its_sources_on_disk(spark, log):
     assert shuffle_bytes_left_by(spark, lambda: pooling.describe_pool(pooling.counting_sources(log), log, log)) == 0
+
+
+def test_vector_models_are_compared_after_training_one_at_a_time(spark, empty_dir, monkeypatch):
+    steps, found = [], table(spark, [], "session long, aid long, score double, rank long")
+    monkeypatch.setattr(vector_queries.embeddings, "nearest_items", lambda *_: found)
+    for model in (vector_queries.Item2Vec, vector_queries.TwoTower, Factors):
+        monkeypatch.setattr(model, "fit", noting_overlaps(steps, SimpleNamespace(recommend=lambda _: found)))
+    assert vector_queries.vector_recall_by_depth(spark, empty_dir).count() == 15
+    assert steps == ["start", "end"] * 3
