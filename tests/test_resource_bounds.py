@@ -149,3 +149,12 @@ def test_vector_models_are_compared_after_training_one_at_a_time(spark, empty_di
         monkeypatch.setattr(model, "fit", noting_overlaps(steps, SimpleNamespace(recommend=lambda _: found)))
     assert vector_queries.vector_recall_by_depth(spark, empty_dir).count() == 15
     assert steps == ["start", "end"] * 3
+
+
+def test_the_sources_of_a_pool_are_fitted_one_at_a_time(log, monkeypatch):
+    steps = []
+    monkeypatch.setattr(pooling, "counting_sources", noting_overlaps(steps, {"covis": None}))
+    monkeypatch.setattr(pooling.Item2Vec, "fit", noting_overlaps(steps, SimpleNamespace(vectors=None)))
+    monkeypatch.setattr(pooling, "vector_source", lambda *_: None)
+    assert list(pooling.fit_sources(log)) == ["covis", "item2vec"]
+    assert steps == ["start", "end"] * 2
