@@ -16,7 +16,7 @@ from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import dense, similarity, walks
-from shoptrail.plans import pooling
+from shoptrail.plans import pooling, recommender
 from shoptrail.queries import vectors as vector_queries
 from tests.support import calls_of, clicks, rows_of, table
 
@@ -158,3 +158,17 @@ def test_the_sources_of_a_pool_are_fitted_one_at_a_time(log, monkeypatch):
     monkeypatch.setattr(pooling, "vector_source", lambda *_: None)
     assert list(pooling.fit_sources(log)) == ["covis", "item2vec"]
     assert steps == ["start", "end"] * 2
+
+
+def test_every_stage_of_the_recommender_frees_its_shuffles(spark, empty_dir, tmp_path, monkeypatch):
+    shuffled = []
+
+    def stage(*args, **kwargs):
+        shuffled.append(spark.range(100).repartition(2))
+        shuffled[-1].collect()
+
+    monkeypatch.setattr(recommender.Stages, "run", stage)
+    monkeypatch.setattr(recommender, "read_submission", lambda *_: None)
+    path = f"{empty_dir}/session_events.parquet"
+    assert shuffle_bytes_left_by(spark, lambda: recommender.train_and_submit(spark, path, path, str(tmp_path))) == 0
+    assert len(shuffled) >= 4
