@@ -15,10 +15,10 @@ from shoptrail import runtime, schemas
 from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
-from shoptrail.operators import dense, similarity, walks
+from shoptrail.operators import candidates, dense, evaluation, similarity, skew, walks
 from shoptrail.plans import pooling, recommender
 from shoptrail.queries import vectors as vector_queries
-from tests.support import calls_of, clicks, rows_of, table
+from tests.support import calls_of, clicks, plan_of, rows_of, table
 
 
 def random_vectors(spark, n_rows, seed=0):
@@ -31,6 +31,13 @@ def log(spark):
     return clicks(spark, dict(enumerate(np.random.default_rng(1).integers(150, size=(200, 10)).tolist())))
 
 
+@pytest.fixture
+def limit_tasks(spark):
+    """Lowers the number of rows that one task may hold."""
+    yield lambda rows: spark.conf.set(skew.MAX_TASK_ROWS_SETTING, str(rows))
+    spark.conf.unset(skew.MAX_TASK_ROWS_SETTING)
+
+
 def most_rows_in_a_task(frame):
     tasks = runtime.materialize(frame).groupBy(F.spark_partition_id()).count()
     return max(n_rows for _, n_rows in tasks.collect())
@@ -172,3 +179,13 @@ def test_every_stage_of_the_recommender_frees_its_shuffles(spark, empty_dir, tmp
     path = f"{empty_dir}/session_events.parquet"
     assert shuffle_bytes_left_by(spark, lambda: recommender.train_and_submit(spark, path, path, str(tmp_path))) == 0
     assert len(shuffled) >= 4
+
+
+def test_a_pool_is_merged_and_judged_in_tasks_of_bounded_size(spark, limit_tasks):
+    limit_tasks(100)
+    offers = spark.range(2000).selectExpr("id div 10 session", "id % 10 aid", "1 score", "id % 10 + 1 rank")
+    sources, truth = {"all": offers, "even": offers.where("aid % 2 = 0")}, clicks(spark, {1: [0, 0, 1, 8, 77]})
+    assert most_rows_in_a_task(candidates.candidate_pool(sources)) <= 100
+    rates = evaluation.hit_rate_by_depth(sources, truth, [5])
+    assert rows_of(rates) == [("all", 5, 4, 2, 0.5), ("even", 5, 4, 1, 0.25), ("pool", 5, 4, 2, 0.5)]
+    assert "Join" not in plan_of(rates)
