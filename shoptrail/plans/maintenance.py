@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import covisitation, features, feed
+from shoptrail.operators.skew import per_key
+from shoptrail.runtime import working_tables
 from shoptrail.sources.incremental import SumTable, UpsertTable
 from shoptrail.sources.tables import write_output
 
@@ -29,7 +31,7 @@ class EventStore:
 
     def load(self, events: DataFrame, update_id: str = INITIAL_LOAD) -> None:
         """Add the events of a log that the store does not have yet, without their copies."""
-        distinct = events.select(*feed.EVENT_COLUMNS, "locale").distinct()
+        distinct = per_key(events.select(*feed.EVENT_COLUMNS, "locale"), feed.EVENT_KEY, lambda rows: rows.distinct())
         self.table.commit(update_id, distinct.join(self.table.read(), list(feed.EVENT_KEY), "left_anti"))
 
     def merge(self, update_id: str, deliveries: DataFrame) -> None:
@@ -52,10 +54,15 @@ class SessionFeatureStore:
         self.table = UpsertTable(spark, f"{output_dir}/session_feature", schema, ["session"])
 
     def _refresh(self, update_id: str) -> None:
-        if update_id not in self.table.update_ids():
-            touched = self.events.table.read(self.events.table.read_update(update_id)).groupBy("session")
+        def summarize(events: DataFrame) -> DataFrame:
             measures = features.session_measures(F.count("*"), F.countDistinct("aid"))
-            self.table.commit(update_id, touched.agg(*measures, (F.count("feed_id") > 0).alias("refreshed")))
+            return events.groupBy("session").agg(*measures, (F.count("feed_id") > 0).alias("refreshed"))
+
+        if update_id not in self.table.update_ids():
+            touched = self.events.table.read(self.events.table.read_update(update_id))
+            with working_tables(touched.sparkSession) as store:
+                touched = store(touched.select("session", "aid", "ts", "type", "feed_id"))
+                self.table.commit(update_id, per_key(touched, ["session"], summarize))
 
     def load(self, events: DataFrame, update_id: str = INITIAL_LOAD) -> None:
         """Add the new events of a log, and compute the features of their sessions."""

@@ -26,13 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import in_tasks, lookup_join, tasks_for
 from shoptrail.runtime import task_count
 from shoptrail.sources import files
 from shoptrail.sources.tables import empty_table, write_output
 
 UPDATES_PER_SNAPSHOT = 16
 
+# By default, updates of up to 100,000 keys count as small.
+_ROWS_PER_CHANGED_KEY = 10
+
 
 class IncrementalTable(ABC):
     """A table at ``path`` whose updates combine by the columns ``keys``, which are never null."""
@@ -154,7 +157,10 @@ class UpsertTable(IncrementalTable):
         dated = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(updates)))
         is_latest = F.col("_age") == F.min("_age").over(Window.partitionBy(*self._keys))
         latest = dated.withColumn("_is_latest", is_latest).where("_is_latest").select(base.columns)
-        return base.join(dated, self._keys, "left_anti").unionByName(latest if updates[1:] else updates[0])
+        # Few changed keys are broadcast. For many, both sides are sorted, in tasks that the larger one sizes.
+        n_tasks = tasks_for(base.union(dated.drop("_age"))) if tasks_for(dated, _ROWS_PER_CHANGED_KEY) > 1 else 1
+        changed = in_tasks(dated, self._keys, n_tasks)
+        return base.join(changed, self._keys, "left_anti").unionByName(latest if updates[1:] else updates[0])
 
 
 class SumTable(IncrementalTable):

@@ -16,7 +16,7 @@ from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.operators import candidates, dense, evaluation, similarity, skew, walks
-from shoptrail.plans import pooling, recommender
+from shoptrail.plans import maintenance, pooling, recommender
 from shoptrail.queries import vectors as vector_queries
 from tests.support import calls_of, clicks, plan_of, rows_of, table
 
@@ -189,3 +189,15 @@ def test_a_pool_is_merged_and_judged_in_tasks_of_bounded_size(spark, limit_tasks
     rates = evaluation.hit_rate_by_depth(sources, truth, [5])
     assert rows_of(rates) == [("all", 5, 4, 2, 0.5), ("even", 5, 4, 1, 0.25), ("pool", 5, 4, 2, 0.5)]
     assert "Join" not in plan_of(rates)
+
+
+def test_stored_features_are_computed_in_tasks_of_bounded_size(spark, log, limit_tasks, tmp_path, monkeypatch):
+    limit_tasks(100)
+    store = maintenance.SessionFeatureStore(spark, str(tmp_path))
+    events, sessions = (calls_of(monkeypatch, each, "commit") for each in (store.events.table, store.table))
+    store.load(log.union(log).withColumn("locale", F.lit("NL")))
+    assert rows_of(store.read().drop("refreshed")) == rows_of(maintenance.features.session_features(log))
+    assert most_rows_in_a_task(events[0][1]) <= 100
+    assert "ENSURE_REQUIREMENTS" not in plan_of(sessions[0][1])
+    store.table.commit("again", store.read().where("session < 50").withColumn("refreshed", F.lit(True)))
+    assert rows_of(store.read(), "session", "refreshed") == [(session, session < 50) for session in range(200)]
