@@ -15,7 +15,7 @@ from shoptrail import runtime, schemas
 from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
-from shoptrail.operators import candidates, dense, evaluation, similarity, skew, walks
+from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, walks
 from shoptrail.plans import maintenance, pooling, recommender
 from shoptrail.queries import vectors as vector_queries
 from tests.support import calls_of, clicks, plan_of, rows_of, table
@@ -196,8 +196,17 @@ def test_stored_features_are_computed_in_tasks_of_bounded_size(spark, log, limit
     store = maintenance.SessionFeatureStore(spark, str(tmp_path))
     events, sessions = (calls_of(monkeypatch, each, "commit") for each in (store.events.table, store.table))
     store.load(log.union(log).withColumn("locale", F.lit("NL")))
-    assert rows_of(store.read().drop("refreshed")) == rows_of(maintenance.features.session_features(log))
+    assert rows_of(store.read().drop("refreshed")) == rows_of(features.session_features(log))
     assert most_rows_in_a_task(events[0][1]) <= 100
     assert "ENSURE_REQUIREMENTS" not in plan_of(sessions[0][1])
     store.table.commit("again", store.read().where("session < 50").withColumn("refreshed", F.lit(True)))
     assert rows_of(store.read(), "session", "refreshed") == [(session, session < 50) for session in range(200)]
+
+
+@pytest.mark.parametrize("describe", [features.session_item_features, features.event_features])
+def test_session_windows_run_in_tasks_of_bounded_size(log, limit_tasks, describe):
+    expected = rows_of(describe(log))
+    limit_tasks(100)
+    assert rows_of(describe(log)) == expected
+    assert most_rows_in_a_task(describe(log)) <= 200
+    assert plan_of(describe(log)).count("Exchange") == 1
