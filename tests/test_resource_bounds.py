@@ -210,3 +210,14 @@ def test_session_windows_run_in_tasks_of_bounded_size(log, limit_tasks, describe
     assert rows_of(describe(log)) == expected
     assert most_rows_in_a_task(describe(log)) <= 200
     assert plan_of(describe(log)).count("Exchange") == 1
+
+
+def test_a_backtest_counts_and_labels_in_tasks_of_bounded_size(spark, log, limit_tasks, limit_groups, monkeypatch):
+    events = log.withColumn("ts", F.col("seq") * 40_000_000).union(clicks(spark, {999: [7] * 80}))
+    expected = rows_of(evaluation.popularity_backtest(events))
+    limit_tasks(100)
+    limit_groups(50)
+    labelled = calls_of(monkeypatch, evaluation, "_possible_hits")
+    ranked = calls_of(monkeypatch, evaluation.popularity, "top_k")
+    assert rows_of(evaluation.popularity_backtest(events)) == expected
+    assert max(most_rows_in_a_task(labelled[0][0]), most_rows_in_a_task(ranked[0][0])) <= 200
