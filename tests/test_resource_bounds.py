@@ -221,3 +221,12 @@ def test_a_backtest_counts_and_labels_in_tasks_of_bounded_size(spark, log, limit
     ranked = calls_of(monkeypatch, evaluation.popularity, "top_k")
     assert rows_of(evaluation.popularity_backtest(events)) == expected
     assert max(most_rows_in_a_task(labelled[0][0]), most_rows_in_a_task(ranked[0][0])) <= 200
+
+
+def test_transitions_are_counted_in_tasks_of_bounded_size(spark, log, limit_tasks, limit_groups):
+    events = log.union(clicks(spark, {session: [7, 7, 8] for session in range(200, 260)}))
+    expected = rows_of(candidates.transitions(events))
+    limit_tasks(100)
+    limit_groups(50)
+    assert rows_of(candidates.transitions(events)) == expected
+    assert most_rows_in_a_task(candidates.transitions(events)) <= 200
