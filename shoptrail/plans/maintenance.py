@@ -21,6 +21,9 @@ INITIAL_LOAD = "initial"
 
 _RANGE = "until"
 
+# A cell of the matrix takes a fraction of the memory of an event.
+_ROWS_PER_CELL = 0.4
+
 
 class EventStore:
     """One row per ``session`` and ``seq``, into which deliveries of the feed are merged."""
@@ -114,15 +117,16 @@ class CovisitationStore:
             if update_id not in applied:
                 added = self.weights.read_update(update_id)
                 earlier = self.weights.read_before(update_id, added)
-                self.matrix.commit(update_id, covisitation.matrix_increments(earlier, added))
+                self.matrix.commit(update_id, covisitation.matrix_increments(earlier, added), is_grouped=True)
 
     def growth(self, update_id: str) -> DataFrame:
         """``aid_x, aid_y, score_before, score`` for the cells that one update raised."""
+
+        def grown(cells: DataFrame) -> DataFrame:
+            totals = [F.sum(name).alias(name) for name in ("score_before", "score")]
+            return cells.groupBy("aid_x", "aid_y").agg(*totals).where(F.col("score") > F.col("score_before"))
+
         raised = self.matrix.read_update(update_id)
         before = self.matrix.read_before(update_id, raised).withColumn("score_before", F.col("score"))
-        return (
-            before.unionByName(raised.withColumn("score_before", F.lit(0)))
-            .groupBy("aid_x", "aid_y")
-            .agg(F.sum("score_before").alias("score_before"), F.sum("score").alias("score"))
-            .where(F.col("score") > F.col("score_before"))
-        )
+        cells = before.unionByName(raised.withColumn("score_before", F.lit(0)))
+        return per_key(cells, ["aid_x"], grown, _ROWS_PER_CELL)

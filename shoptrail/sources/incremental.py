@@ -54,14 +54,17 @@ class IncrementalTable(ABC):
         markers = files.list_names(self._spark, f"{self._path}/_updates")
         return [unquote(marker.partition("-")[2]) for marker in markers]
 
-    def commit(self, update_id: str, rows: DataFrame) -> bool:
-        """Apply an update unless one of that id is already committed. Returns whether it was applied."""
+    def commit(self, update_id: str, rows: DataFrame, is_grouped: bool = False) -> bool:
+        """Apply an update unless one of that id is already committed. Returns whether it was applied.
+
+        ``is_grouped`` says that each task of ``rows`` holds few buckets, so that they are written without a shuffle.
+        """
         committed = self.update_ids()
         if update_id in committed:
             return False
         if len(committed) - self._snapshots()[-1] >= UPDATES_PER_SNAPSHOT:
             self.snapshot()
-        self._write(rows, f"updates/{len(committed):08d}")
+        self._write(rows, f"updates/{len(committed):08d}", is_grouped)
         files.write_text(self._spark, f"{self._path}/_updates/{len(committed):08d}-{quote(update_id, safe='')}", "")
         return True
 
@@ -105,9 +108,9 @@ class IncrementalTable(ABC):
         key = F.col(self._keys[0]).cast(self._schema[self._keys[0]].dataType)
         return F.pmod(F.xxhash64(key), F.lit(files.read_json(self._spark, path)))
 
-    def _write(self, rows: DataFrame, parent: str) -> dict[str, str]:
-        bucketed = rows.to(self._schema).withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
-        write_output(bucketed, self._path, parent, ["_bucket"])
+    def _write(self, rows: DataFrame, parent: str, is_grouped: bool = False) -> dict[str, str]:
+        bucketed = rows.to(self._schema).withColumn("_bucket", self._bucket)
+        write_output(bucketed if is_grouped else bucketed.hint("rebalance", "_bucket"), self._path, parent, ["_bucket"])
         folders = self._buckets_in(parent)
         self._written.update(folders.values())
         return folders

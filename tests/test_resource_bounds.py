@@ -18,7 +18,8 @@ from shoptrail.models.factors import Factors
 from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, walks
 from shoptrail.plans import maintenance, pooling, recommender
 from shoptrail.queries import vectors as vector_queries
-from tests.support import calls_of, clicks, plan_of, rows_of, table
+from shoptrail.sources import incremental
+from tests.support import calls_of, cells_of, clicks, paired_matrix, plan_of, rows_of, table
 
 
 def random_vectors(spark, n_rows, seed=0):
@@ -230,3 +231,14 @@ def test_transitions_are_counted_in_tasks_of_bounded_size(spark, log, limit_task
     limit_groups(50)
     assert rows_of(candidates.transitions(events)) == expected
     assert most_rows_in_a_task(candidates.transitions(events)) <= 200
+
+
+def test_matrix_cells_are_stored_without_a_shuffle_of_their_own(spark, log, limit_tasks, tmp_path, monkeypatch):
+    limit_tasks(400)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    store = maintenance.CovisitationStore(spark, str(tmp_path))
+    writes = calls_of(monkeypatch, incremental, "write_output")
+    store.add("all", log)
+    assert "REBALANCE" not in plan_of(writes[-1][0])
+    assert len(list(tmp_path.glob("matrix/updates/*/*/*.parquet"))) == 3 * runtime.task_count(spark)
+    assert cells_of(store.growth("all")) == paired_matrix(rows_of(log))
