@@ -15,7 +15,8 @@ from shoptrail import runtime, schemas
 from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
-from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, walks
+from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, top_products, walks
+from shoptrail.operators.covisitation import Covisitation
 from shoptrail.plans import maintenance, pooling, recommender
 from shoptrail.queries import vectors as vector_queries
 from shoptrail.sources import incremental
@@ -242,3 +243,12 @@ def test_matrix_cells_are_stored_without_a_shuffle_of_their_own(spark, log, limi
     assert "REBALANCE" not in plan_of(writes[-1][0])
     assert len(list(tmp_path.glob("matrix/updates/*/*/*.parquet"))) == 3 * runtime.task_count(spark)
     assert cells_of(store.growth("all")) == paired_matrix(rows_of(log))
+
+
+def test_histories_read_their_matrix_rows_in_tasks_of_bounded_size(log, limit_tasks, monkeypatch):
+    model = Covisitation.fit(log)
+    expected = rows_of(model.recommend(log, 5))
+    limit_tasks(1000)
+    reads = calls_of(monkeypatch, top_products, "_find_contenders")
+    assert rows_of(model.recommend(log, 5)) == expected
+    assert most_rows_in_a_task(reads[0][0]) <= 150
