@@ -87,7 +87,7 @@ class CovisitationStore:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.weights = SumTable(spark, f"{output_dir}/weights", schemas.SESSION_ITEM_WEIGHTS, ["session", "aid"])
-        self.matrix = SumTable(spark, f"{output_dir}/matrix", schemas.COVISITATION, ["aid_x", "aid_y"])
+        self.matrix = SumTable(spark, f"{output_dir}/matrix", schemas.COVISITATION, ["aid_x", "aid_y"], is_grouped=True)
 
     def add(self, update_id: str, events: DataFrame) -> None:
         """Add events, of new or of known sessions. The matrix then equals one built from all of them."""
@@ -117,7 +117,7 @@ class CovisitationStore:
             if update_id not in applied:
                 added = self.weights.read_update(update_id)
                 earlier = self.weights.read_before(update_id, added)
-                self.matrix.commit(update_id, covisitation.matrix_increments(earlier, added), is_grouped=True)
+                self.matrix.commit(update_id, covisitation.matrix_increments(earlier, added))
 
     def growth(self, update_id: str) -> DataFrame:
         """``aid_x, aid_y, score_before, score`` for the cells that one update raised."""

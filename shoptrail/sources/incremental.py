@@ -38,10 +38,15 @@ _ROWS_PER_CHANGED_KEY = 10
 
 
 class IncrementalTable(ABC):
-    """A table at ``path`` whose updates combine by the columns ``keys``, which are never null."""
+    """A table at ``path`` whose updates combine by the columns ``keys``, which are never null.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._spark, self._path, self._keys = spark, path, list(keys)
+    ``is_grouped`` says that each task of an update holds few buckets, so that it is written without a shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], is_grouped: bool = False
+    ) -> None:
+        self._spark, self._path, self._keys, self._is_grouped = spark, path, list(keys), is_grouped
         self._schema = StructType.fromDDL(schema)
         self._written: set[str] = set()
 
@@ -54,17 +59,14 @@ class IncrementalTable(ABC):
         markers = files.list_names(self._spark, f"{self._path}/_updates")
         return [unquote(marker.partition("-")[2]) for marker in markers]
 
-    def commit(self, update_id: str, rows: DataFrame, is_grouped: bool = False) -> bool:
-        """Apply an update unless one of that id is already committed. Returns whether it was applied.
-
-        ``is_grouped`` says that each task of ``rows`` holds few buckets, so that they are written without a shuffle.
-        """
+    def commit(self, update_id: str, rows: DataFrame) -> bool:
+        """Apply an update unless one of that id is already committed. Returns whether it was applied."""
         committed = self.update_ids()
         if update_id in committed:
             return False
         if len(committed) - self._snapshots()[-1] >= UPDATES_PER_SNAPSHOT:
             self.snapshot()
-        self._write(rows, f"updates/{len(committed):08d}", is_grouped)
+        self._write(rows, f"updates/{len(committed):08d}", self._is_grouped)
         files.write_text(self._spark, f"{self._path}/_updates/{len(committed):08d}-{quote(update_id, safe='')}", "")
         return True
 
