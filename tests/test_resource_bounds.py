@@ -5,6 +5,7 @@ import tracemalloc
 from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -252,3 +253,29 @@ def test_histories_read_their_matrix_rows_in_tasks_of_bounded_size(log, limit_ta
     reads = calls_of(monkeypatch, top_products, "_find_contenders")
     assert rows_of(model.recommend(log, 5)) == expected
     assert most_rows_in_a_task(reads[0][0]) <= 150
+
+
+def test_many_queries_are_searched_in_passes_about_as_large_as_the_index(spark, limit_groups, monkeypatch):
+    queries, items = random_vectors(spark, 150, seed=2), random_vectors(spark, 400)
+    expected = rows_of(similarity.VectorIndex.build(items).neighbors(queries, 5, recall=0.99))
+    limit_groups(80)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    searches = calls_of(monkeypatch, similarity, "_search")
+    assert rows_of(similarity.VectorIndex.build(items).neighbors(queries, 5, recall=0.99)) == expected
+    _, *routed = (probes.count() for probes, *_ in searches)
+    assert max(routed) <= 1.1 * items.count() < sum(routed)
+
+
+def test_training_keeps_one_table_of_means_however_many_passes_it_takes(spark, log, limit_groups, monkeypatch):
+    limit_groups(150)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    root, train_blocks, n_tables = Path(urlparse(runtime.checkpoint_root(spark)).path), sequence._train_blocks, []
+
+    def counting_tables(*args):
+        n_tables.append(len(list(root.glob("work-*/*/_SUCCESS"))))
+        return train_blocks(*args)
+
+    monkeypatch.setattr(sequence, "_train_blocks", counting_tables)
+    vectors, _ = sequence.train(log, sequence.Encoder.over([-1], 8), 1, 42, block_events=125)
+    assert len(n_tables) >= 3 and max(n_tables) == 1
+    assert vectors.count() == 150 and not list(root.glob("work-*"))
