@@ -16,6 +16,7 @@ from shoptrail import runtime, schemas
 from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
+from shoptrail.models.two_tower import TwoTower
 from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, top_products, walks
 from shoptrail.operators.covisitation import Covisitation
 from shoptrail.plans import maintenance, pooling, recommender
@@ -279,3 +280,9 @@ def test_training_keeps_one_table_of_means_however_many_passes_it_takes(spark, l
     vectors, _ = sequence.train(log, sequence.Encoder.over([-1], 8), 1, 42, block_events=125)
     assert len(n_tables) >= 3 and max(n_tables) == 1
     assert vectors.count() == 150 and not list(root.glob("work-*"))
+
+
+def test_encoding_histories_leaves_no_routed_vectors_on_disk_for_the_search(spark, log, monkeypatch):
+    model = TwoTower(random_vectors(spark, 150), sequence.Encoder.over([-1, -2], 8))
+    monkeypatch.setattr("shoptrail.models.two_tower.best_matches", lambda encoded, *_: encoded)
+    assert shuffle_bytes_left_by(spark, lambda: model.recommend(log)) == 0
