@@ -1,6 +1,7 @@
 """Rankers, their experiments, and the whole recommender."""
 
 import random
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.models.rankers import BASIC_FEATURES, BoostedTrees, NeuralNetwork, Ranker, fit_scorers
-from shoptrail.operators import evaluation, popularity, predictions
+from shoptrail.operators import evaluation, popularity, predictions, skew
 from shoptrail.plans import ranking, recommender
 from shoptrail.queries import ranking as queries
 from shoptrail.queries.pools import shared_pool_submission
+from shoptrail.runtime import defaulting
 from shoptrail.sources.submissions import read_as_run, read_submission
 from shoptrail.sources.tables import read_tables
 from tests.support import assert_is_ranking, given_folder, rows_of, table
@@ -49,6 +51,22 @@ def test_each_objective_learns_its_own_rule_without_seeing_validation_labels(spa
     assert rows_of(ranked) == rows_of(Ranker.fit(dataset.where(~is_valid), learner).rank(dataset.where(is_valid), 1))
 
 
+def test_no_more_models_train_at_once_than_the_cores_can_hold_rows_for(spark, planted, monkeypatch):
+    running, crowds = set(), []
+
+    def fit(rows, objective):
+        running.add(objective)
+        time.sleep(0.3)
+        crowds.append(len(running))
+        running.remove(objective)
+        return objective
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    with defaulting(spark, {skew.MAX_TASK_ROWS_SETTING: "1000"}):
+        assert fit_scorers(planted[0], [(SimpleNamespace(fit=fit), name) for name in "abcdef"]) == list("abcdef")
+    assert max(crowds) == 2
+
+
 def test_without_training_rows_the_retrieval_order_stays(planted, tmp_path):
     dataset, labels = planted
     ranking.train_ranker(ranking.in_fold(dataset, "local_valid"), SMALL_TREES, str(tmp_path))
