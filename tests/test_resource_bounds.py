@@ -286,3 +286,14 @@ def test_encoding_histories_leaves_no_routed_vectors_on_disk_for_the_search(spar
     model = TwoTower(random_vectors(spark, 150), sequence.Encoder.over([-1, -2], 8))
     monkeypatch.setattr("shoptrail.models.two_tower.best_matches", lambda encoded, *_: encoded)
     assert shuffle_bytes_left_by(spark, lambda: model.recommend(log)) == 0
+
+
+def test_matrix_cells_that_no_history_looks_up_are_not_shuffled(spark, monkeypatch):
+    # The two rows rank the same items in opposite order, so the best of each has to be looked up in the other.
+    cells = [(row, aid, 10**6 // place) for aid in range(1, 900) for row, place in enumerate([aid, 900 - aid])]
+    model = Covisitation.from_matrix(table(spark, cells, schemas.COVISITATION))
+    joins = calls_of(monkeypatch, top_products, "salted_join")
+    best = 10**6 + 10**6 // 899
+    assert rows_of(model.recommend(clicks(spark, {5: [0, 1]}), 2)) == [(5, 1, best, 1), (5, 899, best, 2)]
+    ((wanted, offered, _),) = joins
+    assert offered.count() == wanted.count() == 2
