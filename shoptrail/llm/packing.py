@@ -8,7 +8,6 @@ two blocks are shuffled, and only the very last one needs padding.
 from __future__ import annotations
 
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.kernels import Batches
-from shoptrail.llm.batches import SMALL_BATCHES, bounded_ranges, cut_bytes, flat_bytes, text_slices
+from shoptrail.llm.batches import SMALL_BATCHES, bounded_ranges, cut_bytes, flat_bytes, release_memory, text_slices
 from shoptrail.llm.documents import doc_id, whole_text
 from shoptrail.llm.tokenizing import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder, Vocabulary, encoding_task_count
 from shoptrail.runtime import defaulting, materialize_as_table
@@ -47,13 +46,19 @@ def _encode_partition(batches: Batches, vocabulary: Vocabulary, block_tokens: in
         }
         yield pa.record_batch(columns)
         before += len(ids)
+    del encoder
+    release_memory()
 
 
 def _place_in_stream(blocks: DataFrame) -> DataFrame:
-    """Make ``before`` count the ids of all earlier partitions too. The bases are one row per partition."""
-    totals = sorted(blocks.groupBy("partition").agg(F.sum("n_tokens")).collect())
-    bases = zip((partition for partition, _ in totals), accumulate((total for _, total in totals), initial=0))
-    table = blocks.sparkSession.createDataFrame(list(bases), "partition int, base bigint")
+    """Make ``before`` count the ids of all earlier partitions too. The bases are one row per partition.
+
+    They go to Spark as Arrow, since for a list of rows every executor would start a second set of Python workers.
+    """
+    totals = blocks.groupBy("partition").agg(F.sum("n_tokens").alias("size")).toArrow().sort_by("partition")
+    sizes = totals["size"].to_numpy()
+    bases = {"partition": totals["partition"].to_numpy(), "base": sizes.cumsum() - sizes}
+    table = blocks.sparkSession.createDataFrame(pa.table(bases))
     return blocks.join(F.broadcast(table), "partition").withColumn("before", F.col("base") + F.col("before"))
 
 
@@ -87,6 +92,7 @@ def _cut_blocks(batches: Batches, length: int, storage_type: np.dtype, whole: bo
         for row in range(len(batch)):
             windows = _cut_block(batch.slice(row, 1), length, storage_type)
             yield windows.filter((windows["n_tokens"].to_numpy() == length) == whole)
+        release_memory()
 
 
 def _join_fragments(fragments: DataFrame, length: int, pad_id: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import bounded_ranges, cut_bytes, flat_bytes, offsets_of
+from shoptrail.llm.batches import bounded_ranges, cut_bytes, flat_bytes, offsets_of, release_memory
 from shoptrail.operators.blocks import block_count
 
 # In DataFrames, ids travel as binary values of little-endian unsigned 32-bit integers.
@@ -128,7 +128,7 @@ class Encoder:
         return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
 
     def _forget(self) -> None:
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._words = self._word_ids = pa.chunked_array([[]], pa.large_binary())
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = words.cast(pa.large_string()).to_pylist()
@@ -144,22 +144,25 @@ class Encoder:
         return cut_bytes(ids, offsets_of(list(map(len, tokens))))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The packed ids of some distinct words."""
+        """The packed ids of some distinct words. New ones are remembered as one more chunk, so none is held twice."""
         if self._words.nbytes + self._word_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         matches = pc.index_in(self._words, value_set=words)
+        known_ids = self._word_ids.filter(matches.is_valid()).combine_chunks()
         places = np.full(len(words), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        places[matches.drop_null().to_numpy()] = np.arange(len(known_ids))
         is_plain = pc.match_substring_regex(words.cast(pa.large_string()), f"^ ?[{_PLAIN_LETTERS}]+$")
         is_plain = is_plain.to_numpy(zero_copy_only=False) & self._vocabulary.word_by_word
-        known, known_ids = [self._words], [self._word_ids]
         for applies, tokenize in ((is_plain, self._tokenize_plain), (~is_plain, self._tokenize)):
             rows = np.flatnonzero(applies & (places < 0))
-            places[rows] = sum(map(len, known)) + np.arange(len(rows))
-            known.append(new := words.take(rows))
-            known_ids += [tokenize(new[a:b]) for a, b in bounded_ranges(flat_bytes(new)[1], _BYTES_PER_LIBRARY_CALL)]
-        self._words, self._word_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
-        return self._word_ids.take(places)
+            if len(rows):
+                places[rows], new = len(known_ids) + np.arange(len(rows)), words.take(rows)
+                ranges = bounded_ranges(flat_bytes(new)[1], _BYTES_PER_LIBRARY_CALL)
+                new_ids = pa.concat_arrays([tokenize(new[begin:end]) for begin, end in ranges])
+                self._words = pa.chunked_array([*self._words.chunks, new])
+                self._word_ids = pa.chunked_array([*self._word_ids.chunks, new_ids])
+                known_ids = pa.concat_arrays([known_ids, new_ids])
+        return known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by the end id, and the offsets of the texts in them."""
@@ -167,7 +170,7 @@ class Encoder:
         bounds = _word_starts(data, offsets) if self._vocabulary.word_by_word else offsets
         words = cut_bytes(data, bounds).dictionary_encode()
         packed, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ids = packed.view(self._vocabulary.storage_type)
         text_offsets = word_offsets[np.searchsorted(bounds, offsets)] // ids.itemsize
         return np.insert(ids, text_offsets[1:], self._vocabulary.end_id), text_offsets + np.arange(len(offsets))

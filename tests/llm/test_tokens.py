@@ -20,7 +20,7 @@ from shoptrail.llm.packing import pack_sequences
 from shoptrail.llm.token_files import read_token_files, write_token_files
 from shoptrail.llm.tokenizing import ID_TYPE, Encoder, Vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, prose, sql_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -78,6 +78,20 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert_encodes_like_the_tokenizer([prose(seed, 80)], vocabulary())
 
 
+def test_meeting_a_new_word_does_not_copy_the_remembered_ones():
+    practised = Encoder(vocabulary())
+    practised.encode(pa.array([" ".join(f"{number:0100d}" for number in range(5000))]))
+    remembered, allocated = (practised._words, practised._word_ids), pa.total_allocated_bytes()
+    ids, _ = practised.encode(pa.array([text := f"new {7:0100d}"]))
+    assert tuple(ids) == ids_of(text, vocabulary())
+    assert pa.total_allocated_bytes() - allocated < sum(part.nbytes for part in remembered) / 10
+
+
+def test_packing_starts_no_python_workers_for_pickled_rows(spark):
+    sequences = pack_sequences(documents(spark, [(1, "some words")]), vocabulary())
+    assert "ExistingRDD" not in plan_of(sequences)
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts_and_wide_ids(tmp_path):
     changed = Tokenizer.from_str(vocabulary().definition)
     changed.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
