@@ -37,6 +37,13 @@ def test_look_up_finds_the_index_or_says_that_there_is_none(known, wanted):
     assert kernels.look_up(longs(ordered), longs(wanted)).tolist() == expected
 
 
+@repeatable
+@given(st.lists(IDS | st.sampled_from([255, 256, 2**16 - 1, 2**16, 2**32])))
+def test_descending_order_keeps_ties_in_place_however_far_apart_the_scores_lie(scores):
+    expected = sorted(range(len(scores)), key=lambda index: -scores[index])
+    assert kernels.descending_order(longs(scores)).tolist() == expected
+
+
 @repeatable
 @given(st.lists(st.tuples(IDS, IDS)))
 def test_groups_hold_each_row_once_in_key_order(keys):

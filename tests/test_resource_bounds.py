@@ -17,9 +17,9 @@ from shoptrail.functions.vectors import to_lists
 from shoptrail.models import sequence
 from shoptrail.models.factors import Factors
 from shoptrail.models.two_tower import TwoTower
-from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, top_products, walks
+from shoptrail.operators import candidates, dense, evaluation, features, similarity, skew, sparse, top_products, walks
 from shoptrail.operators.covisitation import Covisitation
-from shoptrail.plans import maintenance, pooling, recommender
+from shoptrail.plans import maintenance, pooling, ranking, recommender
 from shoptrail.queries import vectors as vector_queries
 from shoptrail.sources import incremental
 from tests.support import calls_of, cells_of, clicks, paired_matrix, plan_of, rows_of, table
@@ -297,3 +297,40 @@ def test_matrix_cells_that_no_history_looks_up_are_not_shuffled(spark, monkeypat
     assert rows_of(model.recommend(clicks(spark, {5: [0, 1]}), 2)) == [(5, 1, best, 1), (5, 899, best, 2)]
     ((wanted, offered, _),) = joins
     assert offered.count() == wanted.count() == 2
+
+
+def stored_candidates(events, history, folder):
+    dataset = ranking.write_ranker_dataset(events, history.withColumn("fold", F.lit("a")), history, str(folder))
+    return rows_of(dataset, "session", "aid", "score", "rank")
+
+
+def test_the_ranker_dataset_sums_only_the_matrix_rows_that_its_histories_read(spark, log, tmp_path, monkeypatch):
+    history = clicks(spark, {1: [3, 4, 3], 2: [9], 3: [1000]})
+    expected = rows_of(Covisitation.fit(log).recommend(history))
+    reads = calls_of(monkeypatch, top_products, "lookup_join")
+    assert stored_candidates(log, history.withColumn("aid", F.col("aid").cast("int")), tmp_path) == expected
+    ((summed, *_),) = reads
+    assert rows_of(summed, "row") == [(3,), (4,), (9,)]
+
+
+def test_a_best_seller_costs_the_ranker_dataset_no_second_pass(spark, log, limit_groups, tmp_path, monkeypatch):
+    events = log.union(clicks(spark, {session: [7] for session in range(300)}))
+    history = clicks(spark, {1: [7], 2: [7, 8], 3: [9]})
+    expected = rows_of(Covisitation.fit(events).recommend(history))
+    limit_groups(100)
+    packed = calls_of(monkeypatch, sparse, "pack_long_rows")
+    assert stored_candidates(events, history, tmp_path) == expected
+    (cells,) = packed[0]
+    assert rows_of(cells.select("row").distinct()) == [(7,)]
+    assert "collect_list" not in plan_of(cells)
+
+
+def test_many_looked_up_cells_are_summed_and_ranked_in_one_shuffle(spark, limit_tasks):
+    cells = [(row, aid, 10**6 // place) for aid in range(1, 900) for row, place in enumerate([aid, 900 - aid])]
+    model = Covisitation.from_matrix(table(spark, cells, schemas.COVISITATION))
+    history = clicks(spark, {session: [0, 1] for session in range(20)})
+    few = model.recommend(history, 2)
+    limit_tasks(20)
+    many = model.recommend(history, 2)
+    assert plan_of(many).count("Exchange") == plan_of(few).count("Exchange") - 1
+    assert rows_of(many) == rows_of(few)
